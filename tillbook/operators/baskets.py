@@ -15,6 +15,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.sqltext import PERIOD
 from tillbook.operators.sales import period_lines
 
 
@@ -92,3 +93,39 @@ def _triples(basket_items, singles, pairs) -> DataFrame:
            .join(pairs.select(F.col("material_a").alias("m1"), F.col("material_b").alias("m3")),
                  ["m1", "m3"], "left_semi"))
     return abc.groupBy("m1", "m2", "m3").agg(F.count(F.lit(1)).alias("support"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the default period.
+
+_BASKETS = f"""SELECT DISTINCT billnum, material FROM bills_item
+               WHERE calday {PERIOD} AND billnum IS NOT NULL AND material IS NOT NULL"""
+
+MATERIAL_PAIR_COOCCURRENCE_SQL = f"""
+WITH b AS ({_BASKETS}),
+n AS (SELECT COUNT(DISTINCT billnum) AS n FROM b),
+s AS (SELECT material, COUNT(*) AS c FROM b GROUP BY 1),
+p AS (SELECT x.material AS material_a, y.material AS material_b, COUNT(*) AS support
+      FROM b x JOIN b y ON x.billnum = y.billnum AND x.material < y.material GROUP BY 1, 2
+      HAVING COUNT(*) >= 5)
+SELECT p.material_a, p.material_b, p.support, p.support / sa.c AS confidence,
+       p.support * n.n / (sa.c * sb.c) AS lift
+FROM p JOIN s sa ON p.material_a = sa.material JOIN s sb ON p.material_b = sb.material, n
+"""
+
+FREQUENT_ITEMSETS_SQL = f"""
+WITH b AS ({_BASKETS}),
+t AS (SELECT greatest(1, ceil(0.002 * COUNT(DISTINCT billnum) - 1e-9)) AS k FROM b),
+s1 AS (SELECT material AS m1, COUNT(*) AS support FROM b GROUP BY 1 HAVING COUNT(*) >= (SELECT k FROM t)),
+bf AS (SELECT * FROM b WHERE material IN (SELECT m1 FROM s1)),
+s2 AS (SELECT x.material AS m1, y.material AS m2, COUNT(*) AS support
+       FROM bf x JOIN bf y ON x.billnum = y.billnum AND x.material < y.material
+       GROUP BY 1, 2 HAVING COUNT(*) >= (SELECT k FROM t)),
+s3 AS (SELECT x.material AS m1, y.material AS m2, z.material AS m3, COUNT(*) AS support
+       FROM bf x JOIN bf y ON x.billnum = y.billnum AND x.material < y.material
+                 JOIN bf z ON x.billnum = z.billnum AND y.material < z.material
+       WHERE (x.material, y.material) IN (SELECT (m1, m2) FROM s2)
+       GROUP BY 1, 2, 3 HAVING COUNT(*) >= (SELECT k FROM t))
+SELECT [m1]::BIGINT[] AS items, 1 AS item_count, support FROM s1
+UNION ALL SELECT [m1, m2]::BIGINT[], 2, support FROM s2
+UNION ALL SELECT [m1, m2, m3]::BIGINT[], 3, support FROM s3
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import in_period
 from tillbook.functions.money import coupon_discount, round_money
+from tillbook.functions.sqltext import PERIOD, div_half_up, surviving_coupons_sql
 
 # Survivor order: coupon calday, billnum, billitem, material, coupon plant,
 # discount, all ascending with NULLs last; promo_type breaks the last ties.
@@ -161,3 +162,74 @@ def duplicate_promotions(promos: DataFrame) -> DataFrame:
             .agg(F.sum("n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("terms"))
             .where(F.col("n_rows") >= 2)
             .select("promo_id", "n_rows", "terms", (F.col("terms") > 1).alias("conflicting")))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the default period.
+
+_SURVIVORS = surviving_coupons_sql()
+
+COUPON_DISCOUNTS_SQL = f"""
+WITH s AS ({_SURVIVORS})
+SELECT coupon_num, plant, calday, billnum, billitem, material, promo_type,
+       disc13::DOUBLE / 1e13 AS discount
+FROM s
+"""
+
+COUPONS_BY_STORE_SQL = f"""
+WITH s AS ({_SURVIVORS})
+SELECT plant, COUNT(material) AS promo_materials,
+       {div_half_up('SUM(disc13)', '10000000000000', 2)}::DECIMAL(17,2) AS coupon_discount
+FROM s GROUP BY plant
+"""
+
+COUPON_LINE_MATCHES_SQL = f"""
+WITH pc AS (SELECT promo_id, COUNT(*) AS n FROM promos WHERE promo_id IS NOT NULL GROUP BY 1),
+     lc AS (SELECT billnum, material, COUNT(*) AS n FROM bills_item
+            WHERE billnum IS NOT NULL AND material IS NOT NULL GROUP BY 1, 2)
+SELECT c.coupon_num, c.plant, c.calday, c.coupon_promo, c.material, c.billnum,
+       COALESCE(pc.n, 0) AS promo_rows, COALESCE(lc.n, 0) AS line_rows,
+       COALESCE(pc.n, 0) * COALESCE(lc.n, 0) AS joined_rows
+FROM coupons c
+LEFT JOIN pc ON c.coupon_promo = pc.promo_id
+LEFT JOIN lc ON c.billnum = lc.billnum AND c.material = lc.material
+WHERE c.calday {PERIOD}
+"""
+
+COUPON_MATCH_AUDIT_SQL = f"""
+WITH m AS ({COUPON_LINE_MATCHES_SQL})
+SELECT CASE WHEN promo_rows = 0 THEN 'no_promotion' WHEN line_rows = 0 THEN 'no_line'
+            WHEN joined_rows = 1 THEN 'single' ELSE 'fan_out' END AS outcome,
+       COUNT(*) AS coupons, COUNT(DISTINCT coupon_num) AS distinct_numbers
+FROM m GROUP BY 1
+"""
+
+PROMO_PERFORMANCE_SQL = f"""
+WITH s AS ({_SURVIVORS})
+SELECT promo_id, COUNT(*) AS coupons, COUNT(DISTINCT plant) AS stores,
+       {div_half_up('SUM(disc13)', '10000000000000', 2)}::DECIMAL(17,2) AS coupon_discount
+FROM s GROUP BY promo_id
+"""
+
+PROMO_TYPE_SUMMARY_SQL = f"""
+WITH s AS ({_SURVIVORS}),
+     t AS (SELECT promo_type, MIN(text) AS type_text FROM promo_types
+           WHERE promo_type IS NOT NULL GROUP BY 1)
+SELECT s.promo_type, t.type_text, COUNT(*) AS coupons,
+       {div_half_up('SUM(disc13)', '10000000000000', 2)}::DECIMAL(17,2) AS coupon_discount
+FROM s LEFT JOIN t ON s.promo_type = t.promo_type
+GROUP BY s.promo_type, t.type_text
+"""
+
+DUPLICATE_COUPON_NUMBERS_SQL = """
+SELECT coupon_num, COUNT(*) AS n_rows, COUNT(DISTINCT billnum) AS receipts,
+       COUNT(DISTINCT plant) AS plants,
+       COUNT(DISTINCT (plant, calday, coupon_num, coupon_promo, material, billnum)) = 1 AS identical
+FROM coupons GROUP BY coupon_num HAVING COUNT(*) >= 2
+"""
+
+DUPLICATE_PROMOTIONS_SQL = """
+SELECT promo_id, COUNT(*) AS n_rows,
+       COUNT(DISTINCT (promo_type, material, promo_size)) AS terms,
+       COUNT(DISTINCT (promo_type, material, promo_size)) > 1 AS conflicting
+FROM promos WHERE promo_id IS NOT NULL GROUP BY promo_id HAVING COUNT(*) >= 2
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY, count_dec, ratio
+from tillbook.functions.sqltext import PERIOD, cents, div_half_up, readings_sql, surviving_coupons_sql
 from tillbook.operators.coupons import coupons_by_store
 from tillbook.operators.sales import sales_by_store
 from tillbook.operators.traffic import traffic_by_store
@@ -75,3 +76,37 @@ def build_mart(items: DataFrame, heads: DataFrame, traffic: DataFrame, coupons:
     coupon_totals = coupons_by_store(coupons, promos, items, start, end).select(
         "plant", "promo_materials", "coupon_discount_exact")
     return store_metrics(stores, sales, visitors, coupon_totals, strict)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for 2021-01-01..2021-02-28.
+
+STORE_MART_SQL = f"""
+WITH sales AS (
+  SELECT h.plant, SUM(l.rpa_sat) AS turnover, SUM(l.qty) AS sold, COUNT(DISTINCT l.billnum) AS bills
+  FROM bills_item l JOIN bills_head h ON l.billnum = h.billnum
+  WHERE l.calday {PERIOD} GROUP BY h.plant),
+visits AS (
+  SELECT plant, SUM(quantity) AS traffic FROM ({readings_sql()}) WHERE day {PERIOD} GROUP BY plant),
+cpn AS (
+  SELECT plant, COUNT(material) AS promo_materials, SUM(disc13) AS disc13
+  FROM ({surviving_coupons_sql()}) GROUP BY plant)
+SELECT s.plant, s.txt AS plant_txt,
+  sa.turnover::DECIMAL(17,2) AS turnover,
+  {div_half_up('c.disc13', '10000000000000', 2)}::DECIMAL(17,2) AS coupon_discount,
+  {div_half_up(cents('sa.turnover') + ' * 100000000000 - c.disc13', '10000000000000', 2)}::DECIMAL(17,2)
+    AS turnover_after_discount,
+  sa.sold::INTEGER AS sold_materials, sa.bills::INTEGER AS bills_num, v.traffic::INTEGER AS traffic,
+  c.promo_materials::INTEGER AS promo_materials,
+  {div_half_up('c.promo_materials * 100', 'sa.sold', 1)}::DECIMAL(17,2) AS promo_materials_percent,
+  {div_half_up('sa.sold', 'sa.bills', 2)}::DECIMAL(17,2) AS materials_avg,
+  {div_half_up('sa.bills * 100', 'v.traffic', 2)}::DECIMAL(17,2) AS plant_cr,
+  {div_half_up(cents('sa.turnover'), 'sa.bills * 100', 1)}::DECIMAL(17,2) AS bill_avg,
+  CASE WHEN v.traffic = 0 THEN 0::DECIMAL(17,2)
+       ELSE {div_half_up(cents('sa.turnover'), 'v.traffic * 100', 1)}::DECIMAL(17,2) END
+    AS revenue_per_client_avg
+FROM stores s
+LEFT JOIN sales sa ON s.plant = sa.plant
+LEFT JOIN visits v ON s.plant = v.plant
+LEFT JOIN cpn c ON s.plant = c.plant
+ORDER BY s.plant NULLS LAST
+"""

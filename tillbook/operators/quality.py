@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import in_period, month_key, parse_day_first
 from tillbook.functions.money import WIDE_MONEY
+from tillbook.functions.sqltext import PERIOD, day_first, readings_sql
 from tillbook.operators.traffic import readings
 
 ITEM_COLUMNS = ["billnum", "billitem", "material", "qty", "netval", "tax", "rpa_sat", "calday"]
@@ -175,3 +176,99 @@ def stores_without_activity(stores, items, heads, traffic, coupons, start, end)
     cols = [F.coalesce(c, F.lit(False)).alias(c) for c in ("has_sales", "has_traffic", "has_coupons")]
     out = flags.select("plant", *cols)
     return out.where(~(F.col("has_sales") & F.col("has_traffic") & F.col("has_coupons")))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the default period.
+
+DUPLICATE_RECEIPT_HEADS_SQL = """
+SELECT billnum, COUNT(*) AS heads,
+       COUNT(DISTINCT COALESCE(plant, chr(0) || 'null')) AS plants,
+       COUNT(DISTINCT COALESCE(calday, DATE '0001-01-01')) AS days,
+       COUNT(DISTINCT COALESCE(plant, chr(0) || 'null')) > 1
+         OR COUNT(DISTINCT COALESCE(calday, DATE '0001-01-01')) > 1 AS conflicting
+FROM bills_head WHERE billnum IS NOT NULL GROUP BY billnum HAVING COUNT(*) >= 2
+"""
+
+ORPHAN_RECEIPT_LINES_SQL = """
+SELECT billnum, COUNT(*) AS lines, SUM(rpa_sat)::DECIMAL(27,2) AS turnover,
+       MIN(calday) AS first_day, MAX(calday) AS last_day
+FROM bills_item
+WHERE billnum IS NOT NULL AND billnum NOT IN (SELECT billnum FROM bills_head WHERE billnum IS NOT NULL)
+GROUP BY billnum
+"""
+
+RECEIPTS_WITHOUT_LINES_SQL = """
+SELECT DISTINCT billnum, plant, calday FROM bills_head
+WHERE billnum IS NOT NULL AND billnum NOT IN (SELECT billnum FROM bills_item WHERE billnum IS NOT NULL)
+"""
+
+REPEATED_RECEIPT_LINES_SQL = """
+SELECT billnum, billitem, material, qty, netval, tax, rpa_sat, calday, COUNT(*) AS copies
+FROM bills_item GROUP BY ALL HAVING COUNT(*) >= 2
+"""
+
+LATE_RECEIPT_LINES_SQL = """
+SELECT i.billnum, i.billitem, i.material, i.calday AS line_day, h.calday AS head_day,
+       (i.calday - h.calday)::INTEGER AS days_late,
+       strftime(i.calday, '%Y-%m') <> strftime(h.calday, '%Y-%m') AS month_change
+FROM bills_item i JOIN bills_head h ON i.billnum = h.billnum
+WHERE i.calday IS NOT NULL AND h.calday IS NOT NULL AND i.calday <> h.calday
+"""
+
+RECEIPTS_SPANNING_MONTHS_SQL = """
+SELECT billnum, MIN(calday) AS first_day, MAX(calday) AS last_day,
+       COUNT(DISTINCT strftime(calday, '%Y-%m')) AS months, COUNT(*) AS lines
+FROM bills_item WHERE billnum IS NOT NULL AND calday IS NOT NULL
+GROUP BY billnum HAVING COUNT(DISTINCT strftime(calday, '%Y-%m')) >= 2
+"""
+
+UNKNOWN_STORE_ACTIVITY_SQL = """
+WITH codes AS (
+  SELECT plant FROM bills_head WHERE plant IS NOT NULL
+  UNION SELECT rtrim(plant) FROM traffic WHERE plant IS NOT NULL
+  UNION SELECT plant FROM coupons WHERE plant IS NOT NULL),
+unknown AS (SELECT plant FROM codes WHERE plant NOT IN (SELECT plant FROM stores WHERE plant IS NOT NULL))
+SELECT u.plant,
+  (SELECT COUNT(DISTINCT billnum) FROM bills_head h WHERE h.plant = u.plant) AS receipts,
+  (SELECT COUNT(*) FROM traffic t WHERE rtrim(t.plant) = u.plant) AS readings,
+  (SELECT SUM(quantity)::BIGINT FROM traffic t WHERE rtrim(t.plant) = u.plant) AS visitors,
+  (SELECT COUNT(*) FROM coupons c WHERE c.plant = u.plant) AS coupons
+FROM unknown u
+"""
+
+LINE_AMOUNT_CONSISTENCY_SQL = """
+SELECT billnum, billitem, material, netval, tax, rpa_sat,
+       CASE WHEN netval IS NULL OR tax IS NULL OR rpa_sat IS NULL THEN 'missing' ELSE 'mismatch' END AS issue
+FROM bills_item
+WHERE netval IS NULL OR tax IS NULL OR rpa_sat IS NULL OR rpa_sat <> netval + tax
+"""
+
+SCHEMA_CONFORMANCE_REPORT_SQL = f"""
+SELECT 'stores' AS table_name, 'plant' AS column_name, COUNT(plant) AS checked,
+       COUNT(*) FILTER (WHERE length(plant) > 4) AS violations FROM stores
+UNION ALL SELECT 'bills_head', 'plant', COUNT(plant), COUNT(*) FILTER (WHERE length(plant) > 4) FROM bills_head
+UNION ALL SELECT 'coupons', 'plant', COUNT(plant), COUNT(*) FILTER (WHERE length(plant) > 4) FROM coupons
+UNION ALL SELECT 'coupons', 'coupon_num', COUNT(coupon_num), COUNT(*) FILTER (WHERE length(coupon_num) > 20) FROM coupons
+UNION ALL SELECT 'promos', 'promo_name', COUNT(promo_name), COUNT(*) FILTER (WHERE length(promo_name) > 20) FROM promos
+UNION ALL SELECT 'promos', 'promo_type', COUNT(promo_type), COUNT(*) FILTER (WHERE length(promo_type) > 4) FROM promos
+UNION ALL SELECT 'promo_types', 'promo_type', COUNT(promo_type), COUNT(*) FILTER (WHERE length(promo_type) > 4) FROM promo_types
+UNION ALL SELECT 'traffic', 'plant', COUNT(plant), COUNT(*) FILTER (WHERE length(rtrim(plant)) > 4) FROM traffic
+UNION ALL SELECT 'traffic', 'frame_id', COUNT(frame_id), COUNT(*) FILTER (WHERE length(rtrim(frame_id)) > 10) FROM traffic
+UNION ALL SELECT 'traffic', 'time', COUNT(time), COUNT(*) FILTER (WHERE length(time) > 6) FROM traffic
+UNION ALL SELECT 'traffic', 'date', COUNT(date),
+          COUNT(*) FILTER (WHERE date IS NOT NULL AND {day_first('date')} IS NULL) FROM traffic
+"""
+
+STORES_WITHOUT_ACTIVITY_SQL = f"""
+WITH known AS (SELECT DISTINCT plant FROM stores WHERE plant IS NOT NULL),
+sold AS (SELECT DISTINCT h.plant FROM bills_item i JOIN bills_head h ON i.billnum = h.billnum
+         WHERE i.calday {PERIOD}),
+visited AS (SELECT DISTINCT plant FROM ({readings_sql()}) WHERE day {PERIOD}),
+redeemed AS (SELECT DISTINCT plant FROM coupons WHERE calday {PERIOD}),
+flags AS (
+  SELECT k.plant, k.plant IN (SELECT plant FROM sold WHERE plant IS NOT NULL) AS has_sales,
+         k.plant IN (SELECT plant FROM visited WHERE plant IS NOT NULL) AS has_traffic,
+         k.plant IN (SELECT plant FROM redeemed WHERE plant IS NOT NULL) AS has_coupons
+  FROM known k)
+SELECT * FROM flags WHERE NOT (has_sales AND has_traffic AND has_coupons)
+"""

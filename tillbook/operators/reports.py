@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY, WIDE_MONEY, count_dec, ratio
+from tillbook.functions.sqltext import PERIOD, cents, div_half_up, readings_sql
 from tillbook.operators.sales import period_lines, receipt_totals, receipts_with_store
 from tillbook.operators.traffic import period_readings
 
@@ -216,3 +217,109 @@ def store_daily_conversion(stores, items, heads, traffic, start, end) -> DataFra
                     F.coalesce("bills_num", F.lit(0)).cast("bigint").alias("bills_num"),
                     F.col("traffic").cast("bigint").alias("traffic")).withColumn("plant_cr", cr)
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the default period.
+
+_PAIRS = f"""SELECT l.*, h.plant FROM bills_item l JOIN bills_head h ON l.billnum = h.billnum
+             WHERE l.calday {PERIOD}"""
+
+TOP_MATERIALS_PER_STORE_SQL = f"""
+WITH per AS (SELECT plant, material, SUM(rpa_sat)::DECIMAL(27,2) AS turnover,
+                    SUM(qty)::BIGINT AS sold_materials
+             FROM ({_PAIRS}) WHERE plant IS NOT NULL AND material IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY plant ORDER BY turnover DESC NULLS LAST, material)
+             AS rank_no FROM per)
+SELECT plant, rank_no::INTEGER AS rank_no, material, turnover, sold_materials FROM r WHERE rank_no <= 10
+"""
+
+MATERIAL_SALES_RANKING_SQL = f"""
+WITH per AS (SELECT material, SUM(rpa_sat)::DECIMAL(27,2) AS turnover, SUM(qty)::BIGINT AS sold_materials,
+                    COUNT(DISTINCT billnum) AS bills_num
+             FROM bills_item WHERE calday {PERIOD} AND material IS NOT NULL GROUP BY 1)
+SELECT material, turnover, sold_materials, bills_num,
+       CASE WHEN SUM(turnover) OVER () <> 0 THEN turnover::DOUBLE / (SUM(turnover) OVER ())::DOUBLE END AS share,
+       dense_rank() OVER (ORDER BY turnover DESC NULLS LAST)::INTEGER AS turnover_rank
+FROM per
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH r AS (SELECT billnum, COUNT(*) AS lines, SUM(rpa_sat) AS value FROM bills_item
+           WHERE calday {PERIOD} AND billnum IS NOT NULL GROUP BY 1)
+SELECT lines, COUNT(*) AS receipts,
+       {div_half_up(cents('SUM(value)'), 'COUNT(value) * 100', 2)}::DECIMAL(17,2) AS avg_value
+FROM r GROUP BY lines
+"""
+
+BILL_VALUE_QUANTILES_SQL = f"""
+WITH v AS (SELECT billnum, SUM(rpa_sat) AS value FROM bills_item
+           WHERE calday {PERIOD} AND billnum IS NOT NULL GROUP BY 1 HAVING SUM(rpa_sat) IS NOT NULL),
+s AS (SELECT DISTINCT billnum, plant FROM bills_head WHERE billnum IS NOT NULL AND plant IS NOT NULL),
+r AS (SELECT s.plant, v.value, row_number() OVER (PARTITION BY s.plant ORDER BY v.value) AS rk,
+             COUNT(*) OVER (PARTITION BY s.plant) AS n
+      FROM v JOIN s ON v.billnum = s.billnum)
+SELECT plant, MAX(n) AS receipts,
+       MAX(CASE WHEN rk = ceil(0.5 * n) THEN value END)::DECIMAL(27,2) AS p50,
+       MAX(CASE WHEN rk = ceil(0.9 * n) THEN value END)::DECIMAL(27,2) AS p90,
+       MAX(value)::DECIMAL(27,2) AS max_value
+FROM r GROUP BY plant
+"""
+
+STORE_WEEKLY_TREND_SQL = f"""
+WITH w AS (SELECT plant, date_trunc('week', calday)::DATE AS week, SUM(rpa_sat)::DECIMAL(27,2) AS turnover
+           FROM ({_PAIRS}) WHERE plant IS NOT NULL GROUP BY 1, 2)
+SELECT a.plant, a.week, a.turnover, b.turnover AS prev_turnover,
+       {div_half_up(cents('a.turnover - b.turnover') + ' * 100', cents('b.turnover'), 1)}::DECIMAL(17,2)
+         AS change_pct
+FROM w a LEFT JOIN w b ON a.plant = b.plant AND b.week = a.week - INTERVAL 7 DAY
+"""
+
+MONTH_TO_DATE_TURNOVER_SQL = f"""
+WITH d AS (SELECT plant, calday, SUM(rpa_sat)::DECIMAL(27,2) AS turnover
+           FROM ({_PAIRS}) WHERE plant IS NOT NULL GROUP BY 1, 2)
+SELECT plant, calday, turnover,
+       SUM(turnover) OVER (PARTITION BY plant, date_trunc('month', calday) ORDER BY calday
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::DECIMAL(27,2) AS mtd_turnover
+FROM d
+"""
+
+MATERIAL_UNIT_PRICE_CHANGES_SQL = f"""
+WITH d AS (SELECT material, calday,
+                  {div_half_up(cents('SUM(rpa_sat)'), 'SUM(qty) * 100', 2)}::DECIMAL(17,2) AS unit_price
+           FROM bills_item
+           WHERE material IS NOT NULL AND calday IS NOT NULL AND rpa_sat IS NOT NULL AND qty > 0
+           GROUP BY 1, 2)
+SELECT material, calday, unit_price,
+       lag(unit_price) OVER (PARTITION BY material ORDER BY calday) AS prev_unit_price,
+       (unit_price - lag(unit_price) OVER (PARTITION BY material ORDER BY calday))::DECIMAL(17,2)
+         AS price_change
+FROM d
+"""
+
+RETURNS_BY_STORE_SQL = f"""
+SELECT plant, COUNT(*) AS return_lines, (-SUM(qty))::BIGINT AS returned_units,
+       (-SUM(rpa_sat))::DECIMAL(27,2) AS returned_value, COUNT(DISTINCT billnum) AS receipts
+FROM ({_PAIRS}) WHERE qty < 0 AND plant IS NOT NULL GROUP BY plant
+"""
+
+STORE_CONVERSION_RANKING_SQL = f"""
+WITH k AS (SELECT DISTINCT plant FROM stores WHERE plant IS NOT NULL),
+b AS (SELECT plant, COUNT(DISTINCT billnum) AS bills_num FROM ({_PAIRS}) GROUP BY 1),
+t AS (SELECT plant, SUM(quantity)::BIGINT AS traffic FROM ({readings_sql()}) WHERE day {PERIOD} GROUP BY 1),
+j AS (SELECT k.plant, COALESCE(b.bills_num, 0) AS bills_num, t.traffic,
+             {div_half_up('COALESCE(b.bills_num, 0) * 100', 't.traffic', 2)}::DECIMAL(17,2) AS plant_cr
+      FROM k LEFT JOIN b ON k.plant = b.plant LEFT JOIN t ON k.plant = t.plant)
+SELECT *, row_number() OVER (ORDER BY plant_cr DESC NULLS LAST, plant)::INTEGER AS cr_rank FROM j
+"""
+
+STORE_DAILY_CONVERSION_SQL = f"""
+WITH k AS (SELECT DISTINCT plant FROM stores WHERE plant IS NOT NULL),
+b AS (SELECT plant, calday AS day, COUNT(DISTINCT billnum) AS bills_num FROM ({_PAIRS})
+      WHERE plant IN (SELECT plant FROM k) GROUP BY 1, 2),
+t AS (SELECT plant, day, SUM(quantity)::BIGINT AS traffic FROM ({readings_sql()})
+      WHERE day {PERIOD} AND plant IN (SELECT plant FROM k) GROUP BY 1, 2)
+SELECT COALESCE(b.plant, t.plant) AS plant, COALESCE(b.day, t.day) AS day,
+       COALESCE(b.bills_num, 0) AS bills_num, t.traffic,
+       {div_half_up('COALESCE(b.bills_num, 0) * 100', 't.traffic', 2)}::DECIMAL(17,2) AS plant_cr
+FROM b FULL JOIN t ON b.plant = t.plant AND b.day = t.day
+"""

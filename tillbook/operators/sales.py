@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import in_period
 from tillbook.functions.money import WIDE_MONEY
+from tillbook.functions.sqltext import PERIOD
 
 LINE_COLUMNS = ["billnum", "billitem", "material", "qty", "rpa_sat", "calday"]
 
@@ -75,3 +76,28 @@ def receipts_by_store(items: DataFrame, heads: DataFrame, start, end) -> DataFra
             .join(heads.select("billnum", "plant"), "billnum")
             .groupBy("plant")
             .agg(F.count_distinct("billnum").alias("bills_num")))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the default period.
+
+SALES_BY_STORE_SQL = f"""
+SELECT h.plant, SUM(l.rpa_sat)::DECIMAL(27,2) AS turnover, SUM(l.qty)::BIGINT AS sold_materials,
+       COUNT(DISTINCT l.billnum) AS bills_num
+FROM bills_item l JOIN bills_head h ON l.billnum = h.billnum
+WHERE l.calday {PERIOD}
+GROUP BY h.plant
+"""
+
+RECEIPT_LINES_WITH_STORE_SQL = f"""
+SELECT l.billnum, l.billitem, l.material, l.qty, l.rpa_sat, l.calday, h.plant
+FROM bills_item l JOIN bills_head h ON l.billnum = h.billnum
+WHERE l.calday {PERIOD}
+"""
+
+STORE_DAILY_SALES_SQL = f"""
+SELECT h.plant, l.calday, SUM(l.rpa_sat)::DECIMAL(27,2) AS turnover,
+       SUM(l.qty)::BIGINT AS sold_materials, COUNT(DISTINCT l.billnum) AS bills_num
+FROM bills_item l JOIN bills_head h ON l.billnum = h.billnum
+WHERE l.calday {PERIOD} AND h.plant IS NOT NULL
+GROUP BY h.plant, l.calday
+"""

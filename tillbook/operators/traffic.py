@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import as_date, in_period, parse_day_first
+from tillbook.functions.sqltext import PERIOD, day_first, readings_sql
 
 
 def readings(traffic: DataFrame) -> DataFrame:
@@ -93,3 +94,48 @@ def duplicate_readings(traffic: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2)
             .select(*cols, "copies",
                     (F.col("quantity").cast("bigint") * (F.col("copies") - 1)).alias("extra_visitors")))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the default period.
+
+_READINGS = readings_sql()
+
+TRAFFIC_BY_STORE_SQL = f"""
+WITH r AS ({_READINGS})
+SELECT plant, SUM(quantity)::BIGINT AS traffic FROM r WHERE day {PERIOD} GROUP BY plant
+"""
+
+TRAFFIC_MONTH_SLICE_SQL = f"""
+WITH r AS ({_READINGS})
+SELECT plant, day AS date, time, frame_id, quantity FROM r
+WHERE day >= DATE '2021-02-01' AND day < DATE '2021-03-01'
+"""
+
+TRAFFIC_DATE_PARSE_SQL = f"""
+SELECT date AS date_text, {day_first('date')} AS parsed, COUNT(*) AS readings
+FROM traffic WHERE date IS NOT NULL GROUP BY date
+"""
+
+HOURLY_TRAFFIC_PROFILE_SQL = f"""
+WITH r AS ({_READINGS})
+SELECT plant, CAST(substr(time, 1, 2) AS INTEGER) AS hour, COUNT(*) AS readings,
+       SUM(quantity)::BIGINT AS visitors
+FROM r
+WHERE day {PERIOD} AND regexp_full_match(time, '[0-9]{{6}}') AND CAST(substr(time, 1, 2) AS INTEGER) <= 23
+GROUP BY 1, 2
+"""
+
+COUNTER_COVERAGE_SQL = f"""
+WITH r AS ({_READINGS})
+SELECT frame_id, COUNT(DISTINCT plant) AS plants,
+       COUNT(DISTINCT CASE WHEN day {PERIOD} THEN day END) AS days_reported,
+       59 - COUNT(DISTINCT CASE WHEN day {PERIOD} THEN day END) AS days_missing,
+       SUM(CASE WHEN day {PERIOD} THEN quantity END)::BIGINT AS visitors
+FROM r GROUP BY frame_id
+"""
+
+TRAFFIC_DUPLICATE_READINGS_SQL = """
+SELECT plant, date, time, frame_id, quantity, COUNT(*) AS copies,
+       (quantity * (COUNT(*) - 1))::BIGINT AS extra_visitors
+FROM traffic GROUP BY plant, date, time, frame_id, quantity HAVING COUNT(*) >= 2
+"""

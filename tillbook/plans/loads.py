@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import csvline
 from tillbook.functions.dates import (CATCH_ALL, as_date, month_key, months_between_bounds,
                                       parse_day_first, partition_key, window_months)
+from tillbook.functions.sqltext import day_first, readings_sql
 from tillbook.plans import storage
 from tillbook.schemas import TABLES, TableSpec
 
@@ -228,3 +229,59 @@ def stored(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
 def months_of_table(table: str) -> list[str]:
     spec = TABLES[table]
     return months_between_bounds(spec.bounds) + ([CATCH_ALL] if spec.catch_all else [])
+
+
+# Reference SQL (DuckDB, source tables as views under their names) for the
+# default windows: what each load stores or reports.
+
+LOAD_BILLS_ITEM_MONTHS_SQL = """
+SELECT * FROM bills_item WHERE calday >= DATE '2021-01-01' AND calday < DATE '2021-03-01'
+"""
+
+LOAD_BILLS_HEAD_MONTHS_SQL = """
+SELECT * FROM bills_head WHERE calday >= DATE '2021-01-01' AND calday < DATE '2021-03-01'
+"""
+
+LOAD_TRAFFIC_MONTHS_SQL = f"""
+WITH r AS ({readings_sql()})
+SELECT plant, day AS date, time, frame_id, quantity FROM r
+WHERE day >= DATE '2021-01-01' AND day < DATE '2021-03-01'
+"""
+
+LOAD_WINDOW_SLICE_SQL = """
+SELECT *, strftime(calday, '%Y-%m') AS month FROM bills_item
+WHERE calday >= DATE '2021-01-01' AND calday < DATE '2021-02-01'
+"""
+
+ROWS_LOADED_BY_MONTH_SQL = f"""
+WITH m(month) AS (VALUES ('2021-01'), ('2021-02'), ('2021-03')),
+d AS (SELECT 'bills_item' AS table_name, strftime(calday, '%Y-%m') AS month FROM bills_item
+      UNION ALL SELECT 'bills_head', strftime(calday, '%Y-%m') FROM bills_head
+      UNION ALL SELECT 'traffic', strftime({day_first('date')}, '%Y-%m') FROM traffic),
+t(table_name) AS (VALUES ('bills_item'), ('bills_head'), ('traffic'))
+SELECT t.table_name, m.month,
+       (SELECT COUNT(*) FROM d WHERE d.table_name = t.table_name AND d.month = m.month) AS n_rows
+FROM t, m
+"""
+
+MONTHLY_PARTITION_LAYOUT_SQL = f"""
+WITH d AS (SELECT 'bills_item' AS table_name, calday AS day FROM bills_item
+           UNION ALL SELECT 'bills_head', calday FROM bills_head
+           UNION ALL SELECT 'traffic', {day_first('date')} FROM traffic)
+SELECT table_name,
+       CASE WHEN day >= DATE '2021-01-01' AND day < DATE '2021-03-01' THEN strftime(day, '%Y-%m')
+            ELSE 'def' END AS month_key,
+       COUNT(*) AS n_rows
+FROM d GROUP BY 1, 2
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'bills_item' AS table_name, COUNT(*) AS n_rows FROM bills_item
+UNION ALL SELECT 'bills_head', COUNT(*) FROM bills_head
+UNION ALL SELECT 'traffic', COUNT(*) FROM traffic
+UNION ALL SELECT 'coupons', COUNT(*) FROM coupons
+UNION ALL SELECT 'promos', COUNT(*) FROM promos
+UNION ALL SELECT 'promo_types', COUNT(*) FROM promo_types
+UNION ALL SELECT 'stores', COUNT(*) FROM stores
+UNION ALL SELECT 'feed_lines', COUNT(*) FROM feed_lines
+"""

@@ -93,3 +93,15 @@ def file_ingest(spark: SparkSession, folder: str, work: str | None = None) -> Da
     drain(start_file_ingest(table_stream(spark, folder, "feed_lines", FEED_LINES), work))
     good, _ = ingested(spark, work)
     return good.select(*[F.col(c).cast(COUPONS[c].dataType) for c in COUPON_COLUMNS])
+
+
+# Reference SQL (DuckDB, tables as views under their names): the result once
+# every coupon has arrived.
+
+STREAM_COUPON_FIRST_REDEMPTION_SQL = """
+SELECT coupon_num, plant, calday, coupon_promo, material, billnum, redemptions FROM (
+  SELECT *, row_number() OVER (PARTITION BY coupon_num ORDER BY calday NULLS LAST, billnum NULLS LAST,
+                               material NULLS LAST, plant NULLS LAST, coupon_promo NULLS LAST) AS rn,
+         COUNT(*) OVER (PARTITION BY coupon_num) AS redemptions
+  FROM coupons WHERE coupon_num IS NOT NULL) WHERE rn = 1
+"""

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillbook import DEFAULT_PERIOD_END, DEFAULT_PERIOD_START
 from tillbook.functions.dates import in_period, partition_key
 from tillbook.functions.money import WIDE_MONEY
+from tillbook.operators.sales import SALES_BY_STORE_SQL
 from tillbook.schemas import BILLS_HEAD, BILLS_ITEM, JAN_FEB_2021
 from tillbook.streaming.common import drain, read_latest, start_update_stream, table_stream, work_folder
 
@@ -93,3 +94,15 @@ def current_totals(spark: SparkSession, work: str) -> DataFrame:
     lines = read_latest(spark, f"{work}/lines", ["billnum"], ["turnover", "sold_materials"])
     heads = read_latest(spark, f"{work}/heads", ["billnum", "plant"], ["heads"])
     return totals_from_states(lines, heads)
+
+
+# Reference SQL (DuckDB, tables as views under their names): the results once
+# every row has arrived.
+
+STREAM_RECEIPT_LINES_TO_MONTHS_SQL = """
+SELECT *, CASE WHEN calday >= DATE '2021-01-01' AND calday < DATE '2021-03-01'
+               THEN strftime(calday, '%Y-%m') ELSE 'def' END AS month_key
+FROM bills_item
+"""
+
+STREAM_STORE_SALES_TOTALS_SQL = SALES_BY_STORE_SQL

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.sqltext import readings_sql
 from tillbook.operators.traffic import readings
 from tillbook.schemas import TRAFFIC_SOURCE
 from tillbook.streaming.common import drain, read_latest, start_update_stream, table_stream, work_folder
@@ -42,3 +43,12 @@ def traffic_by_store_day(spark: SparkSession, folder: str, work: str | None = No
     work = work_folder(spark, "stream-traffic", work)
     drain(run(spark, table_stream(spark, folder, "traffic", TRAFFIC_SOURCE), work))
     return result(spark, work)
+
+
+# Reference SQL (DuckDB, tables as views under their names): the result once
+# every reading has arrived.
+
+STREAM_TRAFFIC_BY_STORE_DAY_SQL = f"""
+SELECT plant, day, COUNT(*) AS readings, SUM(quantity)::BIGINT AS visitors
+FROM ({readings_sql()}) WHERE day IS NOT NULL GROUP BY 1, 2
+"""
