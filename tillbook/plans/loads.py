@@ -20,7 +20,7 @@ library replaces did, together with its own figures.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +78,7 @@ def _check_months(spec: TableSpec, months: list[str]) -> None:
         raise LoadError(f"{spec.name}: months {outside} lie outside the table's partitions")
 
 
-def _violations(staged: DataFrame, spec: TableSpec) -> DataFrame:
+def violations(staged: DataFrame, spec: TableSpec) -> DataFrame:
     """Per check, how many staged rows fail it."""
     d = F.col(spec.date_column)
     wrong_month = d.isNull() | (month_key(d) != F.col(storage.PARTITION_COLUMN))
@@ -89,10 +89,14 @@ def _violations(staged: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def load_months(spark: SparkSession, source: DataFrame, table: str, warehouse: str,
-                start=None, end=None) -> LoadResult:
+                start=None, end=None, bounds: tuple[str, str] | None = None) -> LoadResult:
     """Replace the months of ``table`` that the window ``[start, end)``
-    covers with the source's rows, and return the table's size."""
-    spec = TABLES[table]
+    covers with the source's rows, and return the table's size.
+
+    ``bounds`` overrides the table's monthly partition range; a window month
+    outside it fails the job before anything is written.
+    """
+    spec = TABLES[table] if bounds is None else replace(TABLES[table], bounds=bounds)
     start = as_date(start or spec.bounds[0])
     end = as_date(end or spec.bounds[1])
     target = f"{warehouse}/{table}"
@@ -109,7 +113,7 @@ def load_months(spark: SparkSession, source: DataFrame, table: str, warehouse: s
     loaded = {m: int(obs.get.get(m, 0) or 0) for m in months}
 
     staged = storage.read_table(spark, staged_path, spec.schema, partitioned=True)
-    bad = _violations(staged, spec).first().asDict()
+    bad = violations(staged, spec).first().asDict()
     failing = {k: v for k, v in bad.items() if v}
     if failing:
         raise LoadError(f"{table}: staged rows refused before publishing: {failing}")
