@@ -101,7 +101,7 @@ def as_multiset(rows):
 
 @pytest.fixture(scope="module")
 def folder(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+    return os.path.join(data_dir, os.environ.get("REFERENCE_SQL_SCALE", "sf0.01"))
 
 
 @pytest.fixture(scope="module")

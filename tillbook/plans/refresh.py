@@ -17,7 +17,6 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import (DEFAULT_PERIOD_END, DEFAULT_PERIOD_START, DEFAULT_WINDOW_END,
@@ -47,21 +46,18 @@ class RefreshReport:
     skipped: list[str] = field(default_factory=list)
 
 
-def _marker(run_folder: str, step: str) -> str:
-    return f"{run_folder}/{step}"
-
-
-def _finished(spark: SparkSession, run_folder: str, step: str) -> dict | None:
-    try:
-        rows = spark.read.json(_marker(run_folder, step)).collect()
-    except AnalysisException:
-        return None
-    return json.loads(rows[0]["report"]) if rows else None
+def _log_step(spark: SparkSession, run_folder: str, step: str, report: dict) -> None:
+    """Append one row to the run's step log; each append commits atomically."""
+    spark.createDataFrame([(step, json.dumps(report))], "step string, report string") \
+        .coalesce(1).write.mode("append").json(run_folder)
 
 
-def _finish(spark: SparkSession, run_folder: str, step: str, report: dict) -> None:
-    spark.createDataFrame([(step, json.dumps(report))], "step string, report string") \
-        .coalesce(1).write.mode("overwrite").json(_marker(run_folder, step))
+def _finished_steps(spark: SparkSession, run_folder: str) -> dict[str, dict]:
+    """Steps the run has finished, with what each reported.  The log is
+    created when a run starts, so reading it never meets a missing folder."""
+    _log_step(spark, run_folder, "_started", {})
+    rows = spark.read.schema("step string, report string").json(run_folder).collect()
+    return {r["step"]: json.loads(r["report"]) for r in rows if r["step"] != "_started"}
 
 
 def seed_warehouse(spark: SparkSession, source, warehouse: str, tables: list[str]) -> None:
@@ -93,12 +89,13 @@ def refresh_warehouse(spark: SparkSession, facts, feed_lines: DataFrame, warehou
     run_id = run_id or f"{ws:%Y%m%d}-{we:%Y%m%d}-{ps:%Y%m%d}-{pe:%Y%m%d}"
     run_folder = f"{warehouse}/_runs/{run_id}"
     report = RefreshReport()
+    finished = _finished_steps(spark, run_folder)
 
     def step(name, work):
-        done = _finished(spark, run_folder, name)
+        done = finished.get(name)
         if done is None:
             done = work()
-            _finish(spark, run_folder, name, done)
+            _log_step(spark, run_folder, name, done)
         else:
             report.skipped.append(name)
         if "count" in done:
