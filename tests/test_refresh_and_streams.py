@@ -1,9 +1,7 @@
 import datetime as dt
-import os
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from retail_cases import write_folder
 from tillbook.plans import jobs, refresh

@@ -16,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import in_period
+from tillbook.functions.dates import in_period, prune_partitions
 from tillbook.functions.money import coupon_discount, round_money
 from tillbook.functions.sqltext import PERIOD, div_half_up, surviving_coupons_sql
+from tillbook.schemas import TABLES
 
 # Survivor order: coupon calday, billnum, billitem, material, coupon plant,
 # discount, all ascending with NULLs last; promo_type breaks the last ties.
@@ -26,7 +27,8 @@ SURVIVOR_ORDER = ["calday", "billnum", "billitem", "material", "plant", "discoun
 
 
 def period_coupons(coupons: DataFrame, start, end) -> DataFrame:
-    return coupons.where(in_period(F.col("calday"), start, end))
+    coupons = prune_partitions(coupons, "calday", start, end, TABLES["coupons"].bounds)
+    return coupons.where(in_period(F.col("calday"), start, end)).drop("month")
 
 
 def matched_rows(coupons: DataFrame, promos: DataFrame, items: DataFrame, start, end) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import as_date, in_period, parse_day_first
+from tillbook.functions.dates import as_date, in_period, parse_day_first, prune_partitions
 from tillbook.functions.sqltext import PERIOD, day_first, readings_sql
+from tillbook.schemas import TABLES
 
 
 def readings(traffic: DataFrame) -> DataFrame:
@@ -23,7 +24,9 @@ def readings(traffic: DataFrame) -> DataFrame:
 
 
 def period_readings(traffic: DataFrame, start, end) -> DataFrame:
-    """Readings whose parsed day lies in the closed period."""
+    """Readings whose parsed day lies in the closed period (a stored table is
+    pruned to the period's month partitions first)."""
+    traffic = prune_partitions(traffic, "date", start, end, TABLES["traffic"].bounds)
     return readings(traffic).where(in_period(F.col("day"), start, end))
 
 

@@ -78,14 +78,20 @@ def _check_months(spec: TableSpec, months: list[str]) -> None:
         raise LoadError(f"{spec.name}: months {outside} lie outside the table's partitions")
 
 
-def violations(staged: DataFrame, spec: TableSpec) -> DataFrame:
-    """Per check, how many staged rows fail it."""
+def violation_checks(spec: TableSpec) -> list:
+    """Aggregates counting staged rows that a check refuses: a row outside
+    its partition's month, or text longer than its declared length."""
     d = F.col(spec.date_column)
     wrong_month = d.isNull() | (month_key(d) != F.col(storage.PARTITION_COLUMN))
     checks = [F.count_if(wrong_month).alias("outside_month")]
     for col, limit in spec.text_limits.items():
         checks.append(F.count_if(F.length(col) > limit).alias(f"{col}_too_long"))
-    return staged.agg(*checks)
+    return checks
+
+
+def violations(staged: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per check, how many staged rows fail it."""
+    return staged.agg(*violation_checks(spec))
 
 
 def load_months(spark: SparkSession, source: DataFrame, table: str, warehouse: str,
@@ -106,18 +112,20 @@ def load_months(spark: SparkSession, source: DataFrame, table: str, warehouse: s
         return LoadResult(table, target, storage.read_table(spark, target, spec.schema, True).count())
 
     rows = window_slice(normalize_source(source, spec), spec.date_column, months)
-    obs = Observation(f"{table}_months")
-    counted = rows.observe(obs, *[F.count_if(F.col(storage.PARTITION_COLUMN) == m).alias(m)
-                                  for m in months])
+    # Rows per month and the checks on staged rows are measured while the
+    # rows are staged, so no second pass over them is needed.
+    obs = Observation(f"{table}_staging")
+    checks = [F.count_if(F.col(storage.PARTITION_COLUMN) == m).alias(m) for m in months]
+    checks += violation_checks(spec)
+    counted = rows.observe(obs, *checks)
     staged_path = storage.stage(counted, warehouse, table, [storage.PARTITION_COLUMN])
-    loaded = {m: int(obs.get.get(m, 0) or 0) for m in months}
-
-    staged = storage.read_table(spark, staged_path, spec.schema, partitioned=True)
-    bad = violations(staged, spec).first().asDict()
-    failing = {k: v for k, v in bad.items() if v}
+    figures = obs.get
+    loaded = {m: int(figures.get(m, 0) or 0) for m in months}
+    failing = {k: v for k, v in figures.items() if k not in loaded and v}
     if failing:
         raise LoadError(f"{table}: staged rows refused before publishing: {failing}")
 
+    staged = storage.read_table(spark, staged_path, spec.schema, partitioned=True)
     storage.replace_partitions(staged, target, [storage.PARTITION_COLUMN])
     for m, n in loaded.items():
         if n == 0:
@@ -222,12 +230,16 @@ def load_full(spark: SparkSession, feed_lines: DataFrame, file_name: str, wareho
     return LoadResult(table, target, total, rejected=rejected)
 
 
-def stored(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
-    """A stored table's rows in its declared columns, partition column dropped."""
+def stored(spark: SparkSession, warehouse: str, table: str, keep_partition: bool = False) -> DataFrame:
+    """A stored table's rows in its declared columns; the partition column is
+    dropped unless ``keep_partition``."""
     spec = TABLES[table]
     partitioned = spec.date_column is not None
     df = storage.read_table(spark, f"{warehouse}/{table}", spec.schema, partitioned)
-    return df.select(*[f.name for f in spec.schema.fields])
+    names = [f.name for f in spec.schema.fields]
+    if partitioned and keep_partition:
+        names.append(storage.PARTITION_COLUMN)
+    return df.select(*names)
 
 
 def months_of_table(table: str) -> list[str]:

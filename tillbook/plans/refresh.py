@@ -124,8 +124,9 @@ def refresh_warehouse(spark: SparkSession, facts, feed_lines: DataFrame, warehou
 
 
 def warehouse_inputs(spark: SparkSession, warehouse: str) -> MartInputs:
-    """The mart's inputs read from the stored tables."""
-    t = {name: loads.stored(spark, warehouse, name)
+    """The mart's inputs read from the stored tables; month-partitioned
+    tables keep their partition column so period filters prune partitions."""
+    t = {name: loads.stored(spark, warehouse, name, keep_partition=True)
          for name in ("bills_item", "bills_head", "traffic", "coupons", "promos", "stores")}
     return MartInputs(t["bills_item"], t["bills_head"], t["traffic"], t["coupons"],
                       t["promos"], t["stores"])
