@@ -4,13 +4,16 @@ Distinct counts use mergeable HyperLogLog sketches (``hll_sketch_agg``), so a
 store-day sketch can be stored and rolled up later; groups whose estimate is
 small are recounted exactly, which keeps small counts exact at little cost.
 Quantiles use Spark's rank-bounded ``percentile_approx``.  Heavy products
-are found with a per-partition lossy count: each task keeps only products
-above ``eps`` of its own lines, so at most ``1/eps`` rows per task reach the
-shuffle, and every count is low by at most ``eps`` of all lines.
+are found with lossy counting in every task (bounded memory, counts low by
+at most ``eps`` of the task's lines); only the surviving products of each
+task reach the shuffle, and every merged count is low by at most ``eps`` of
+all lines.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,20 +66,33 @@ def bill_value_quantiles(items, heads, start, end, accuracy: int = 10000) -> Dat
 
 
 def _lossy_counts(eps: float):
+    """Lossy counting over one task's Arrow batches.
+
+    Each tracked product keeps its count since it was (last) tracked and
+    ``delta``, a bound on the lines it had before.  After every batch the
+    products with ``count + delta <= eps * n`` are dropped, so a product
+    not tracked has at most ``eps * n`` lines so far and the table holds
+    only O(1/eps * log(eps * n)) products besides the current batch's.  The
+    emitted counts are low by at most ``eps`` of the task's lines.
+    """
     import pandas as pd
 
     def run(batches):
-        counts = None
+        counts = pd.Series(dtype="float64")
+        deltas = pd.Series(dtype="float64")
         lines = 0
         for pdf in batches:
             vc = pdf["material"].value_counts()
+            untracked_bound = math.floor(eps * lines)
+            counts = counts.add(vc, fill_value=0)
+            deltas = deltas.reindex(counts.index).fillna(untracked_bound)
             lines += int(len(pdf))
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None:
+            keep = (counts + deltas) > eps * lines
+            counts, deltas = counts[keep], deltas[keep]
+        if lines == 0:
             return
-        kept = counts[counts > eps * lines]
-        yield pd.DataFrame({"material": kept.index.astype("int64"),
-                            "lines": kept.values.astype("int64"),
+        yield pd.DataFrame({"material": counts.index.astype("int64"),
+                            "lines": counts.values.astype("int64"),
                             "partition_lines": 0})
         yield pd.DataFrame({"material": pd.Series([None], dtype="Int64"),
                             "lines": pd.Series([0], dtype="int64"),
