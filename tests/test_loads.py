@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 from decimal import Decimal as D
 
 import pytest
@@ -187,3 +188,18 @@ def test_coupon_reload_drops_old_months(spark, scratch):
     got = [tuple(r) for r in loads.stored(spark, scratch, "coupons").collect()]
     assert res.total_rows == 1
     assert got == [("M001", dt.date(2021, 1, 5), "C1", "P1", 7, 1)]
+
+
+def test_stored_facts_are_bucketed_by_receipt(spark, scratch, capsys):
+    """A month holds one file per bucket, and aggregating or joining stored
+    receipts on their number needs no shuffle."""
+    loads.load_months(spark, fresh(spark), "bills_item", scratch, "2021-01-01", "2021-03-01",
+                      bounds=JAN_MAR)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = [f for f in os.listdir(f"{scratch}/bills_item/month=2021-01") if f.endswith(".parquet")]
+    assert 0 < len(files) <= buckets
+    totals = loads.stored(spark, scratch, "bills_item").groupBy("billnum").agg(F.sum("qty"))
+    totals.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan
+    assert sorted(tuple(r) for r in totals.collect()) == [(10, 2), (11, 1)]

@@ -108,8 +108,9 @@ def load_months(spark: SparkSession, source: DataFrame, table: str, warehouse: s
     target = f"{warehouse}/{table}"
     months = window_months(start, end)
     _check_months(spec, months)
+    name = fact_table(spark, spec, target)
     if not months:
-        return LoadResult(table, target, storage.read_table(spark, target, spec.schema, True).count())
+        return LoadResult(table, target, spark.table(name).count())
 
     rows = window_slice(normalize_source(source, spec), spec.date_column, months)
     # Rows per month and the checks on staged rows are measured while the
@@ -126,14 +127,19 @@ def load_months(spark: SparkSession, source: DataFrame, table: str, warehouse: s
         raise LoadError(f"{table}: staged rows refused before publishing: {failing}")
 
     staged = storage.read_table(spark, staged_path, spec.schema, partitioned=True)
-    storage.replace_partitions(staged, target, [storage.PARTITION_COLUMN])
+    storage.insert_bucketed(spark, staged, name, spec.bucket_column)
     for m, n in loaded.items():
         if n == 0:
-            storage.clear_partition(spark, target, spec.schema, m)
-    total = storage.read_table(spark, target, spec.schema, True).count()
+            storage.empty_bucketed_partition(spark, name, m)
+    total = spark.table(name).count()
     return LoadResult(table, target, total, loaded)
 
 
+def fact_table(spark: SparkSession, spec: TableSpec, target: str) -> str:
+    """The catalog name of a month-partitioned fact table kept at ``target``."""
+    return storage.bucketed_table(spark, target, spec.name, spec.schema, spec.bucket_column)
+
+
 def rows_by_month(source: DataFrame, table: str, start, end) -> DataFrame:
     """Rows each monthly load of the window would stage, zero-filled:
     table_name, month, n_rows."""
@@ -170,7 +176,9 @@ def write_partitioned(source: DataFrame, table: str, target: str) -> None:
     src = normalize_source_lenient(source, spec)
     tagged = src.withColumn(storage.PARTITION_COLUMN,
                             partition_key(F.col(spec.date_column), spec.bounds))
-    storage.write_table(tagged, target, [storage.PARTITION_COLUMN])
+    spark = source.sparkSession
+    storage.insert_bucketed(spark, tagged, fact_table(spark, spec, target), spec.bucket_column,
+                            whole_table=True)
 
 
 # ---------------------------------------------------------------- CSV loads
@@ -223,10 +231,12 @@ def load_full(spark: SparkSession, feed_lines: DataFrame, file_name: str, wareho
     good = staged.where(F.col("reason").isNull()).select(*names)
     if partitioned:
         good = good.withColumn(storage.PARTITION_COLUMN, month_key(F.col(spec.date_column)))
-        storage.write_table(good, target, [storage.PARTITION_COLUMN])
+        name = fact_table(spark, spec, target)
+        storage.insert_bucketed(spark, good, name, spec.bucket_column, whole_table=True)
+        total = spark.table(name).count()
     else:
         storage.write_table(good, target)
-    total = storage.read_table(spark, target, spec.schema, partitioned).count()
+        total = storage.read_table(spark, target, spec.schema).count()
     return LoadResult(table, target, total, rejected=rejected)
 
 
@@ -235,7 +245,10 @@ def stored(spark: SparkSession, warehouse: str, table: str, keep_partition: bool
     dropped unless ``keep_partition``."""
     spec = TABLES[table]
     partitioned = spec.date_column is not None
-    df = storage.read_table(spark, f"{warehouse}/{table}", spec.schema, partitioned)
+    if partitioned:
+        df = spark.table(fact_table(spark, spec, f"{warehouse}/{table}"))
+    else:
+        df = storage.read_table(spark, f"{warehouse}/{table}", spec.schema)
     names = [f.name for f in spec.schema.fields]
     if partitioned and keep_partition:
         names.append(storage.PARTITION_COLUMN)

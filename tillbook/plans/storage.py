@@ -5,10 +5,20 @@ sub-folder per month plus ``month=def`` for everything outside its bounds.
 Jobs never write a published table directly from a source: they stage the
 full result in a fresh folder first, check it there, and only then replace
 the published rows, so a failed check leaves the old contents in place.
+
+Fact tables are also bucketed by their join key (``billnum`` for receipts
+and coupons, ``frame_id`` for counter readings).  Bucketing lives in the
+session catalog, so such a table is a catalog table over its folder: every
+month holds one file per bucket, and a query that aggregates or joins on
+the key reads the buckets in place instead of shuffling the table.  The
+bucket count is fixed when the table is first registered, from the
+session's ``spark.sql.shuffle.partitions``, so joins and aggregations that
+follow use the same partitioning.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -65,3 +75,70 @@ def stage(df: DataFrame, warehouse: str, label: str,
     path = f"{warehouse}/_staging/{label}-{uuid.uuid4().hex[:12]}"
     write_table(df, path, partition_by)
     return path
+
+
+def catalog_name(path: str, label: str) -> str:
+    """Catalog name of the table kept at ``path``: the label and a digest of
+    the path, so tables of different warehouses never share a name."""
+    return f"{label}_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
+
+
+def bucketed_table(spark: SparkSession, path: str, label: str, schema: T.StructType,
+                   bucket_column: str) -> str:
+    """Register (once per catalog) the month-partitioned table at ``path``,
+    bucketed and sorted by ``bucket_column``, and return its name.  Months
+    already stored in the folder are picked up."""
+    name = catalog_name(path, label)
+    if spark.catalog.tableExists(name):
+        return name
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"""
+        CREATE TABLE IF NOT EXISTS {name} ({cols}, `{PARTITION_COLUMN}` STRING)
+        USING parquet
+        OPTIONS (compression 'zstd', 'parquet.compression.codec.zstd.level' '1')
+        PARTITIONED BY ({PARTITION_COLUMN})
+        CLUSTERED BY ({bucket_column}) SORTED BY ({bucket_column}) INTO {buckets} BUCKETS
+        LOCATION '{path}'""")
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    except Exception as err:
+        if "FileNotFoundException" not in str(err) and "does not exist" not in str(err):
+            raise
+    return name
+
+
+def bucket_count(spark: SparkSession, name: str) -> int:
+    row = (spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+           .where("col_name = 'Num Buckets'").first())
+    return int(row["data_type"])
+
+
+def insert_bucketed(spark: SparkSession, df: DataFrame, name: str, bucket_column: str,
+                    whole_table: bool = False) -> None:
+    """Publish ``df`` into a bucketed table: replace only the months ``df``
+    has rows for, or every month when ``whole_table``.  Rows are first
+    hash-partitioned into the table's buckets, so each task writes one file
+    per month."""
+    columns = spark.table(name).columns
+    rows = df.select(*columns).repartition(bucket_count(spark, name), bucket_column)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "static" if whole_table else "dynamic")
+    try:
+        rows.write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
+
+
+def empty_bucketed_partition(spark: SparkSession, name: str, value: str) -> None:
+    """Make one month of a bucketed table empty."""
+    table = spark.table(name)
+    columns = [c for c in table.columns if c != PARTITION_COLUMN]
+    view = f"empty_{uuid.uuid4().hex[:12]}"
+    spark.createDataFrame([], table.select(*columns).schema).createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION_COLUMN} = '{value}') "
+                  f"SELECT {', '.join(columns)} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
