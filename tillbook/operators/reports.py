@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY, WIDE_MONEY, count_dec, ratio
 from tillbook.functions.sqltext import PERIOD, cents, div_half_up, readings_sql
+from tillbook.operators.ranking import dense_rank_desc
 from tillbook.operators.sales import period_lines, receipt_totals, receipts_with_store
 from tillbook.operators.traffic import period_readings
+from tillbook.session import cut_lineage
 
 
 def top_materials_per_store(items, heads, start, end, k: int = 10) -> DataFrame:
@@ -33,19 +35,24 @@ def top_materials_per_store(items, heads, start, end, k: int = 10) -> DataFrame:
 
 
 def material_sales_ranking(items, start, end) -> DataFrame:
-    """All products by turnover, with units, receipts and turnover share."""
+    """All products by turnover, with units, receipts and turnover share.
+
+    The per-product totals are written once to the shared checkpoint folder;
+    the grand total and the rank are computed from them, the rank without
+    gathering all products in one task (``dense_rank_desc``)."""
     lines = period_lines(items, start, end)
-    per_material = (lines.where(F.col("material").isNotNull())
-                    .groupBy("material")
-                    .agg(F.sum("rpa_sat").cast(WIDE_MONEY).alias("turnover"),
-                         F.sum("qty").alias("sold_materials"),
-                         F.count_distinct("billnum").alias("bills_num")))
-    # One row per product reaches the ranking window, never the lines.
-    total = F.sum("turnover").over(Window.partitionBy())
-    share = F.when(total != 0, F.col("turnover").cast("double") / total.cast("double"))
-    rank = F.dense_rank().over(Window.orderBy(F.desc_nulls_last("turnover")))
-    return per_material.select("material", "turnover", "sold_materials", "bills_num",
-                               share.alias("share"), rank.cast("int").alias("turnover_rank"))
+    per_material = cut_lineage(
+        lines.where(F.col("material").isNotNull())
+        .groupBy("material")
+        .agg(F.sum("rpa_sat").cast(WIDE_MONEY).alias("turnover"),
+             F.sum("qty").alias("sold_materials"),
+             F.count_distinct("billnum").alias("bills_num")))
+    total = per_material.agg(F.sum("turnover").alias("t")).first()["t"]
+    total_col = F.lit(total).cast("double")
+    share = F.when(total_col != 0, F.col("turnover").cast("double") / total_col)
+    ranked = dense_rank_desc(per_material, "turnover", "turnover_rank")
+    return ranked.select("material", "turnover", "sold_materials", "bills_num",
+                         share.alias("share"), "turnover_rank")
 
 
 def basket_size_distribution(items, start, end) -> DataFrame:

@@ -45,3 +45,12 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path if os.path.isabs(path) else None
+
+
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and return a frame that
+    reads it back, so later jobs over it do not recompute its plan."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint(eager=True)
