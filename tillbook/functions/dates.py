@@ -121,3 +121,20 @@ def prune_partitions(df, date_column: str, start, end, bounds: tuple[str, str]):
     if "month" not in df.columns:
         return df
     return df.where(F.col("month").isin(partitions_for_period(start, end, bounds)))
+
+
+MONTH_TAG = "mart_month"
+
+
+def tag_months(df, date_column: str, months: list[str] | None):
+    """With ``months``, add ``mart_month`` (``yyyy-MM`` of the date) and keep
+    only rows of those months; without, return ``df`` unchanged."""
+    if months is None:
+        return df
+    tag = month_key(F.col(date_column))
+    return df.withColumn(MONTH_TAG, tag).where(tag.isin(list(months)))
+
+
+def month_group(months: list[str] | None) -> tuple[str, ...]:
+    """Extra grouping columns of a month-split aggregate."""
+    return (MONTH_TAG,) if months is not None else ()

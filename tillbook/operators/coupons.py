@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import in_period, prune_partitions
+from tillbook.functions.dates import in_period, month_group, prune_partitions, tag_months
 from tillbook.functions.money import coupon_discount, round_money
 from tillbook.functions.sqltext import PERIOD, div_half_up, surviving_coupons_sql
 from tillbook.schemas import TABLES
@@ -51,26 +51,29 @@ def _nulls_last_key(cols: list[str]) -> Column:
     return F.struct(*parts)
 
 
-def first_per_group(rows: DataFrame, key: str, order: list[str], payload: list[str]) -> DataFrame:
-    """One row per ``key`` value (NULL is one group): the first by ``order``,
-    ascending with NULLs last, carrying ``payload`` columns."""
+def first_per_group(rows: DataFrame, keys: list[str], order: list[str],
+                    payload: list[str]) -> DataFrame:
+    """One row per ``keys`` value (NULL is a value like any other): the
+    first by ``order``, ascending with NULLs last, carrying ``payload``."""
     extra = [c for c in payload if c not in order]
     ranked = _nulls_last_key(order)
     best = F.min(F.struct(ranked.alias("k"), F.struct(*[F.col(c) for c in extra]).alias("p")))
-    picked = rows.groupBy(key).agg(best.alias("_best"))
+    picked = rows.groupBy(*keys).agg(best.alias("_best"))
     cols = [F.col(f"_best.k.{c}").alias(c) if c in order else F.col(f"_best.p.{c}").alias(c)
             for c in payload]
-    return picked.select(F.col(key), *cols)
+    return picked.select(*[F.col(k) for k in keys], *cols)
 
 
-def surviving_coupons(coupons: DataFrame, promos: DataFrame, items: DataFrame, start, end) -> DataFrame:
+def surviving_coupons(coupons: DataFrame, promos: DataFrame, items: DataFrame, start, end,
+                      months: list[str] | None = None) -> DataFrame:
     """One matched row per coupon number with its discount: coupon_num,
     plant, calday, billnum, billitem, material, promo_id, promo_type,
-    discount (exact decimal)."""
-    rows = matched_rows(coupons, promos, items, start, end)
+    discount (exact decimal).  With ``months``, one per coupon number and
+    month of the coupon's date, for those months only."""
+    rows = tag_months(matched_rows(coupons, promos, items, start, end), "calday", months)
     payload = ["plant", "calday", "billnum", "billitem", "material", "promo_id",
                "promo_type", "discount"]
-    return first_per_group(rows, "coupon_num", SURVIVOR_ORDER, payload)
+    return first_per_group(rows, [*month_group(months), "coupon_num"], SURVIVOR_ORDER, payload)
 
 
 def coupon_discounts(coupons, promos, items, start, end) -> DataFrame:
@@ -79,13 +82,15 @@ def coupon_discounts(coupons, promos, items, start, end) -> DataFrame:
                     "promo_type", F.col("discount").cast("double").alias("discount"))
 
 
-def coupons_by_store(coupons, promos, items, start, end) -> DataFrame:
-    """Surviving coupons and their exact discount total per coupon store."""
-    s = surviving_coupons(coupons, promos, items, start, end)
-    return (s.groupBy("plant")
+def coupons_by_store(coupons, promos, items, start, end, months: list[str] | None = None) -> DataFrame:
+    """Surviving coupons and their exact discount total per coupon store
+    (with ``months``, per coupon month and store)."""
+    s = surviving_coupons(coupons, promos, items, start, end, months)
+    by = month_group(months)
+    return (s.groupBy(*by, "plant")
              .agg(F.count("material").alias("promo_materials"),
                   F.sum("discount").alias("coupon_discount_exact"))
-             .select("plant", "promo_materials", "coupon_discount_exact",
+             .select(*by, "plant", "promo_materials", "coupon_discount_exact",
                      round_money(F.col("coupon_discount_exact")).alias("coupon_discount")))
 
 

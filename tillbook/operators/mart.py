@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import MONTH_TAG, month_range
 from tillbook.functions.money import MONEY, count_dec, ratio
 from tillbook.functions.sqltext import PERIOD, cents, div_half_up, readings_sql, surviving_coupons_sql
 from tillbook.operators.coupons import coupons_by_store
@@ -33,18 +34,21 @@ def _divide(strict: bool):
 
 
 def store_metrics(stores: DataFrame, sales: DataFrame, visitors: DataFrame,
-                  coupon_totals: DataFrame, strict: bool = False) -> DataFrame:
+                  coupon_totals: DataFrame, strict: bool = False,
+                  by: tuple[str, ...] = ()) -> DataFrame:
     """Join the store-keyed aggregates to the stores and compute the ratios.
 
     ``strict`` divides with ``/`` so a zero divisor under a non-NULL
     numerator raises, as the stored table's host would; the default gives
-    NULL instead.
+    NULL instead.  ``by`` names extra key columns (such as the month) that
+    ``stores`` and every aggregate carry; they lead the output.
     """
     div = _divide(strict)
-    j = (stores.select("plant", F.col("txt").alias("plant_txt"))
-         .join(sales, "plant", "left")
-         .join(visitors, "plant", "left")
-         .join(coupon_totals, "plant", "left"))
+    keys = [*by, "plant"]
+    j = (stores.select(*by, "plant", F.col("txt").alias("plant_txt"))
+         .join(sales, keys, "left")
+         .join(visitors, keys, "left")
+         .join(coupon_totals, keys, "left"))
     turnover = F.col("turnover")
     sold = F.col("sold_materials")
     bills = F.col("bills_num")
@@ -52,7 +56,7 @@ def store_metrics(stores: DataFrame, sales: DataFrame, visitors: DataFrame,
     promo = F.col("promo_materials")
     revenue = F.when(visits == 0, F.lit(0).cast(MONEY)).otherwise(div(turnover, count_dec(visits), 1))
     return j.select(
-        "plant", "plant_txt",
+        *by, "plant", "plant_txt",
         turnover.cast(MONEY).alias("turnover"),
         F.col("coupon_discount_exact").cast(MONEY).alias("coupon_discount"),
         (turnover - F.col("coupon_discount_exact")).cast(MONEY).alias("turnover_after_discount"),
@@ -78,6 +82,26 @@ def build_mart(items: DataFrame, heads: DataFrame, traffic: DataFrame, coupons:
     return store_metrics(stores, sales, visitors, coupon_totals, strict)
 
 
+def build_monthly_mart(items: DataFrame, heads: DataFrame, traffic: DataFrame,
+                       coupons: DataFrame, promos: DataFrame, stores: DataFrame,
+                       months: list[str]) -> DataFrame:
+    """The mart of each calendar month in ``months`` (``yyyy-MM``), each month
+    computed on its own, with ``month`` in front, in one pass over the
+    inputs: every aggregate is keyed by month and store, coupons keep one
+    row per number within each month, and each store row is repeated once
+    per month (an explode of the month list, not a join)."""
+    months = sorted(set(months))
+    lo, hi = month_range(months[0])[0], month_range(months[-1])[1]
+    sales = sales_by_store(items, heads, lo, hi, months)
+    visitors = traffic_by_store(traffic, lo, hi, months)
+    coupon_totals = coupons_by_store(coupons, promos, items, lo, hi, months).select(
+        MONTH_TAG, "plant", "promo_materials", "coupon_discount_exact")
+    month_stores = stores.select(F.explode(F.array(*[F.lit(m) for m in months])).alias(MONTH_TAG),
+                                 "plant", "txt")
+    out = store_metrics(month_stores, sales, visitors, coupon_totals, by=(MONTH_TAG,))
+    return out.withColumnRenamed(MONTH_TAG, "month")
+
+
 # Reference SQL (DuckDB, tables as views under their names) for 2021-01-01..2021-02-28.
 
 STORE_MART_SQL = f"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import in_period, prune_partitions
+from tillbook.functions.dates import in_period, month_group, prune_partitions, tag_months
 from tillbook.functions.money import WIDE_MONEY
 from tillbook.functions.sqltext import PERIOD
 from tillbook.schemas import TABLES
@@ -52,11 +52,15 @@ def receipts_with_store(items: DataFrame, heads: DataFrame, start, end,
     return totals.join(heads.select("billnum", "plant"), "billnum")
 
 
-def sales_by_store(items: DataFrame, heads: DataFrame, start, end) -> DataFrame:
+def sales_by_store(items: DataFrame, heads: DataFrame, start, end,
+                   months: list[str] | None = None) -> DataFrame:
     """Turnover, units and distinct receipts per head store (NULL store is a
-    group of its own; stores unknown to the store table are kept)."""
-    return (receipts_with_store(items, heads, start, end)
-            .groupBy("plant")
+    group of its own; stores unknown to the store table are kept).  With
+    ``months``, per line month and head store, for those months only."""
+    by = month_group(months)
+    lines = tag_months(items, "calday", months)
+    return (receipts_with_store(lines, heads, start, end, by)
+            .groupBy(*by, "plant")
             .agg(F.sum("turnover").cast(WIDE_MONEY).alias("turnover"),
                  F.sum("sold_materials").alias("sold_materials"),
                  F.count_distinct("billnum").alias("bills_num")))

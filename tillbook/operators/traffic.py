@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import as_date, in_period, parse_day_first, prune_partitions
+from tillbook.functions.dates import (as_date, in_period, month_group, parse_day_first,
+                                      prune_partitions, tag_months)
 from tillbook.functions.sqltext import PERIOD, day_first, readings_sql
 from tillbook.schemas import TABLES
 
@@ -30,10 +31,11 @@ def period_readings(traffic: DataFrame, start, end) -> DataFrame:
     return readings(traffic).where(in_period(F.col("day"), start, end))
 
 
-def traffic_by_store(traffic: DataFrame, start, end) -> DataFrame:
-    """Visitors per store over the period; unknown stores included."""
-    return (period_readings(traffic, start, end)
-            .groupBy("plant")
+def traffic_by_store(traffic: DataFrame, start, end, months: list[str] | None = None) -> DataFrame:
+    """Visitors per store over the period; unknown stores included.  With
+    ``months``, per month of the reading and store, for those months only."""
+    return (tag_months(period_readings(traffic, start, end), "day", months)
+            .groupBy(*month_group(months), "plant")
             .agg(F.sum("quantity").alias("traffic")))
 
 

@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import as_date, month_range
-from tillbook.operators.mart import MART_COLUMNS, build_mart
+from tillbook.functions.dates import as_date
+from tillbook.operators.mart import MART_COLUMNS, build_mart, build_monthly_mart
 from tillbook.plans import storage
 from tillbook.schemas import MART
 
@@ -62,15 +62,9 @@ def read_mart(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def monthly_marts(inputs: MartInputs, months: list[str]) -> DataFrame:
     """One mart per calendar month, each computed on its own, with ``month``
-    in front."""
-    parts = []
-    for m in months:
-        lo, hi = month_range(m)
-        parts.append(inputs.mart(lo, hi).select(F.lit(m).alias("month"), *MART_COLUMNS))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    in front; all months come from one pass over the inputs."""
+    return build_monthly_mart(inputs.items, inputs.heads, inputs.traffic, inputs.coupons,
+                              inputs.promos, inputs.stores, months)
 
 
 def upsert_mart_history(spark: SparkSession, inputs: MartInputs, history_path: str,
