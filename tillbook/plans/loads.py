@@ -119,15 +119,17 @@ def load_months(spark: SparkSession, source: DataFrame, table: str, warehouse: s
     checks = [F.count_if(F.col(storage.PARTITION_COLUMN) == m).alias(m) for m in months]
     checks += violation_checks(spec)
     counted = rows.observe(obs, *checks)
-    staged_path = storage.stage(counted, warehouse, table, [storage.PARTITION_COLUMN])
+    staged = storage.stage_bucketed(spark, counted, warehouse, table, spec.schema,
+                                    spec.bucket_column, storage.bucket_count(spark, name))
     figures = obs.get
     loaded = {m: int(figures.get(m, 0) or 0) for m in months}
     failing = {k: v for k, v in figures.items() if k not in loaded and v}
     if failing:
+        storage.forget_table(spark, staged)
         raise LoadError(f"{table}: staged rows refused before publishing: {failing}")
 
-    staged = storage.read_table(spark, staged_path, spec.schema, partitioned=True)
-    storage.insert_bucketed(spark, staged, name, spec.bucket_column)
+    storage.insert_bucketed(spark, spark.table(staged), name, spec.bucket_column, shuffle=False)
+    storage.forget_table(spark, staged)
     for m, n in loaded.items():
         if n == 0:
             storage.empty_bucketed_partition(spark, name, m)

@@ -84,14 +84,15 @@ def catalog_name(path: str, label: str) -> str:
 
 
 def bucketed_table(spark: SparkSession, path: str, label: str, schema: T.StructType,
-                   bucket_column: str) -> str:
+                   bucket_column: str, buckets: int | None = None) -> str:
     """Register (once per catalog) the month-partitioned table at ``path``,
     bucketed and sorted by ``bucket_column``, and return its name.  Months
-    already stored in the folder are picked up."""
+    already stored in the folder are picked up.  ``buckets`` defaults to the
+    session's shuffle partition count."""
     name = catalog_name(path, label)
     if spark.catalog.tableExists(name):
         return name
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(f"""
         CREATE TABLE IF NOT EXISTS {name} ({cols}, `{PARTITION_COLUMN}` STRING)
@@ -115,13 +116,16 @@ def bucket_count(spark: SparkSession, name: str) -> int:
 
 
 def insert_bucketed(spark: SparkSession, df: DataFrame, name: str, bucket_column: str,
-                    whole_table: bool = False) -> None:
+                    whole_table: bool = False, shuffle: bool = True) -> None:
     """Publish ``df`` into a bucketed table: replace only the months ``df``
     has rows for, or every month when ``whole_table``.  Rows are first
     hash-partitioned into the table's buckets, so each task writes one file
-    per month."""
+    per month; rows read from a table with the same buckets are already
+    grouped that way and skip the shuffle (``shuffle=False``)."""
     columns = spark.table(name).columns
-    rows = df.select(*columns).repartition(bucket_count(spark, name), bucket_column)
+    rows = df.select(*columns)
+    if shuffle:
+        rows = rows.repartition(bucket_count(spark, name), bucket_column)
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     spark.conf.set(key, "static" if whole_table else "dynamic")
@@ -142,3 +146,19 @@ def empty_bucketed_partition(spark: SparkSession, name: str, value: str) -> None
                   f"SELECT {', '.join(columns)} FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
+
+
+def stage_bucketed(spark: SparkSession, df: DataFrame, warehouse: str, label: str,
+                   schema: T.StructType, bucket_column: str, buckets: int) -> str:
+    """Write ``df`` to a fresh staging table laid out like its target (month
+    partitions, the same buckets) and return the staging table's name; the
+    target is later filled from it without another shuffle."""
+    path = f"{warehouse}/_staging/{label}-{uuid.uuid4().hex[:12]}"
+    name = bucketed_table(spark, path, f"{label}_staging", schema, bucket_column, buckets)
+    insert_bucketed(spark, df, name, bucket_column, whole_table=True)
+    return name
+
+
+def forget_table(spark: SparkSession, name: str) -> None:
+    """Drop a staging table's catalog entry; its files stay where they are."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
