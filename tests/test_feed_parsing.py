@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tillbook.plans import jobs
+from tillbook.streaming import coupons as stream_coupons
 
 # Target fields by position: (name, kind, max_length).
 FIELDS = {
@@ -178,3 +179,15 @@ def test_full_load_stores_good_lines(spark, folder, expected, file_name, scratch
         return
     got = LOAD_JOBS[file_name](spark, folder, warehouse=scratch).collect()
     assert multiset(tuple(r) for r in got) == multiset(good)
+
+
+def test_streamed_coupon_ingest_equals_reader(spark, folder, expected, scratch):
+    """Streaming the delivered lines stores the same good rows and
+    quarantines the same lines as reading the whole file at once."""
+    good, bad = expected["coupons.csv"]
+    work = f"{scratch}/stream"
+    got = stream_coupons.file_ingest(spark, folder, work=work).collect()
+    assert multiset(tuple(r) for r in got) == multiset(good)
+    _, quarantined = stream_coupons.ingested(spark, work)
+    got_bad = quarantined.select("file_name", "line_no", "line").collect()
+    assert multiset(tuple(r) for r in got_bad) == multiset(b[:3] for b in bad)
