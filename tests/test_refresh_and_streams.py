@@ -5,11 +5,13 @@ import pytest
 
 from retail_cases import write_folder
 from tillbook.plans import jobs, refresh
+from tillbook.plans.mart import BUCKET_JOINS
 from tillbook.schemas import BILLS_HEAD, BILLS_ITEM, COUPONS, FEED_LINES, TRAFFIC_SOURCE
 from tillbook.sources.remote import ParquetSource
 from tillbook.streaming import coupons as stream_coupons
 from tillbook.streaming import receipts as stream_receipts
 from tillbook.streaming import traffic as stream_traffic
+from tillbook.session import session_conf
 from tillbook.streaming.common import drain, stream_table
 
 FEED = [
@@ -46,6 +48,35 @@ def test_refresh_builds_mart_from_loaded_tables(spark, scratch, case_folder):
     assert len(mart) == 5
 
 
+def _ancestors(plan, i):
+    """Lines of the plan tree above line ``i`` on its path to the root."""
+    def depth(line):
+        return line.find("+- ")
+    out, d = [], depth(plan[i])
+    for j in range(i - 1, -1, -1):
+        if depth(plan[j]) < d:
+            out.append(plan[j])
+            d = depth(plan[j])
+    return out
+
+
+def test_mart_from_warehouse_never_shuffles_lines(spark, scratch, case_folder, capsys):
+    """Over the stored, bucketed tables the mart reads the receipt lines'
+    buckets in place for both the receipt totals and the coupon match, even
+    when no table may be broadcast."""
+    warehouse = f"{scratch}/wh"
+    jobs.refresh_warehouse(spark, case_folder, warehouse=warehouse)
+    inputs = refresh.warehouse_inputs(spark, warehouse)
+    with session_conf(spark, {**BUCKET_JOINS, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        inputs.mart("2021-01-01", "2021-02-28").explain()
+    plan = capsys.readouterr().out.splitlines()
+    scans = [i for i, line in enumerate(plan) if "FileScan" in line and ".bills_item_" in line]
+    assert len(scans) == 2
+    for i in scans:
+        assert "Bucketed: true" in plan[i]
+        assert not [a for a in _ancestors(plan, i) if "Exchange" in a]
+
+
 def test_resumed_refresh_equals_one_run(spark, scratch, case_folder):
     whole = rows(jobs.refresh_warehouse(spark, case_folder, warehouse=f"{scratch}/one"))
     # Stopped after every step in turn (twice after the first), then finished.

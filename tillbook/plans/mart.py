@@ -19,9 +19,17 @@ from tillbook.functions.dates import as_date
 from tillbook.operators.mart import MART_COLUMNS, build_mart, build_monthly_mart
 from tillbook.plans import storage
 from tillbook.schemas import MART
+from tillbook.session import session_conf
 
 HISTORY_KEY = ["period_start", "period_end"]
 
+# Stored receipt lines, heads and coupons are all bucketed by ``billnum``.
+# Letting a join on (billnum, material) use that partitioning, instead of
+# demanding a partitioning on both keys, means the coupon-to-line match reads
+# the line table's buckets in place: only the (far smaller) coupon side is
+# shuffled, and the line table is never shuffled anywhere in the mart.
+BUCKET_JOINS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 @dataclass
 class MartInputs:
@@ -49,7 +57,8 @@ def build_store_mart(spark: SparkSession, inputs: MartInputs, warehouse: str,
     its row count."""
     lo, hi = as_date(start), as_date(end)
     mart = inputs.mart(lo, hi, strict).select(*MART_COLUMNS)
-    staged_path = storage.stage(mart.coalesce(1), warehouse, "mart_final")
+    with session_conf(spark, BUCKET_JOINS):
+        staged_path = storage.stage(mart.coalesce(1), warehouse, "mart_final")
     staged = spark.read.schema(MART).parquet(staged_path)
     target = f"{warehouse}/mart_final"
     storage.write_table(staged, target)
@@ -76,7 +85,8 @@ def upsert_mart_history(spark: SparkSession, inputs: MartInputs, history_path: s
     lo, hi = as_date(start), as_date(end)
     mart = inputs.mart(lo, hi).select(F.lit(lo).alias("period_start"),
                                       F.lit(hi).alias("period_end"), *MART_COLUMNS)
-    staged_path = storage.stage(mart.coalesce(1), history_path + "_work", "period")
+    with session_conf(spark, BUCKET_JOINS):
+        staged_path = storage.stage(mart.coalesce(1), history_path + "_work", "period")
     staged = spark.read.parquet(staged_path).select(*HISTORY_KEY, *MART_COLUMNS)
     storage.replace_partitions(staged, history_path, HISTORY_KEY)
 
