@@ -116,8 +116,9 @@ def exact_quantiles(values: DataFrame, key: str, value: str, quantiles: dict[str
 
 def bill_value_quantiles(items, heads, start, end) -> DataFrame:
     """Exact median, 90th percentile (nearest rank) and maximum receipt
-    value per store."""
-    values = receipt_values_by_store(items, heads, start, end)
+    value per store.  The receipt values are written once to the shared
+    checkpoint folder, since the quantile search reads them several times."""
+    values = cut_lineage(receipt_values_by_store(items, heads, start, end))
     q = exact_quantiles(values, "plant", "value", {"p50": 0.5, "p90": 0.9})
     return q.select("plant", F.col("n").alias("receipts"),
                     F.col("p50").cast(WIDE_MONEY), F.col("p90").cast(WIDE_MONEY),
