@@ -5,7 +5,10 @@ period.  Counting follows the Apriori property: a set can only reach a
 support threshold if every subset does, so each level only pairs up
 products (or pairs) that already passed, and candidate sets are formed
 inside each receipt by a join on the receipt number and counted with a
-partially pre-aggregated ``groupBy``.
+partially pre-aggregated ``groupBy``.  The baskets are written once to the
+shared checkpoint folder, as every level reads them again.  A receipt with
+very many products makes one join key heavy; adaptive execution splits such
+a skewed partition of the self-join across tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.sqltext import PERIOD
 from tillbook.operators.sales import period_lines
+from tillbook.session import cut_lineage
 
 
 def baskets(items: DataFrame, start, end) -> DataFrame:
@@ -42,7 +46,7 @@ def _pairs(basket_items: DataFrame, frequent: DataFrame) -> DataFrame:
 def pair_cooccurrence(items: DataFrame, start, end, min_support: int = 5) -> DataFrame:
     """Product pairs on at least ``min_support`` receipts, with confidence
     ``support / n_a`` and lift ``support * N / (n_a * n_b)``."""
-    basket_items = baskets(items, start, end)
+    basket_items = cut_lineage(baskets(items, start, end))
     singles = _item_support(basket_items)
     n_baskets = basket_items.agg(F.count_distinct("billnum").alias("N")).first()["N"]
     frequent = singles.where(F.col("support") >= min_support)
@@ -61,7 +65,7 @@ def frequent_itemsets(items: DataFrame, start, end, min_share: float = 0.002,
     ``min_share`` of the period's baskets."""
     if max_size < 1 or max_size > 3:
         raise ValueError("max_size must be 1, 2 or 3")
-    basket_items = baskets(items, start, end)
+    basket_items = cut_lineage(baskets(items, start, end))
     n = basket_items.agg(F.count_distinct("billnum").alias("N")).first()["N"]
     threshold = max(1, math.ceil(min_share * n - 1e-9))
     singles = _item_support(basket_items).where(F.col("support") >= threshold)
