@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions import csvline
-from tillbook.functions.dates import (CATCH_ALL, as_date, month_key, months_between_bounds,
-                                      parse_day_first, partition_key, window_months)
+from tillbook.functions.dates import (CATCH_ALL, as_date, month_key, month_range,
+                                      months_between_bounds, parse_day_first, partition_key,
+                                      window_months)
 from tillbook.functions.sqltext import day_first, readings_sql
 from tillbook.plans import storage
 from tillbook.schemas import TABLES, TableSpec
@@ -66,8 +67,19 @@ def normalize_source(source: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def window_slice(source: DataFrame, date_column: str, months: list[str]) -> DataFrame:
-    """Rows whose date lies in one of ``months``, tagged with ``month``."""
-    tagged = source.withColumn(storage.PARTITION_COLUMN, month_key(F.col(date_column)))
+    """Rows whose date lies in one of ``months``, tagged with ``month``.
+
+    The date range from the first to the last month's last day is stated as
+    a plain comparison too, so a source with a date column gets it pushed
+    into its scan (Parquet row-group statistics, or the remote database's
+    WHERE clause for JDBC) and never ships rows of other months."""
+    d = F.col(date_column)
+    if not months:
+        return source.where(F.lit(False)).withColumn(storage.PARTITION_COLUMN, month_key(d))
+    lo = month_range(min(months))[0]
+    hi = month_range(max(months))[1]
+    tagged = (source.where((d >= F.lit(lo)) & (d <= F.lit(hi)))
+              .withColumn(storage.PARTITION_COLUMN, month_key(d)))
     return tagged.where(F.col(storage.PARTITION_COLUMN).isin(months))
 
 
