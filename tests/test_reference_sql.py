@@ -1,5 +1,6 @@
-"""Every job with reference SQL returns, at sf0.01, exactly the rows the
-SQL states over the same tables (DuckDB, tables as views)."""
+"""Every job with reference SQL returns, at sf0.01 and on the small tables
+with NULLs, repeated rows and repeated keys, exactly the rows the SQL
+states over the same tables (DuckDB, tables as views)."""
 
 import datetime as dt
 import decimal
@@ -99,9 +100,9 @@ def as_multiset(rows):
     return out
 
 
-@pytest.fixture(scope="module")
-def folder(data_dir):
-    return os.path.join(data_dir, os.environ.get("REFERENCE_SQL_SCALE", "sf0.01"))
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir):
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.fixture(scope="module")
