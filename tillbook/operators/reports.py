@@ -187,6 +187,41 @@ def returns_by_store(items, heads, start, end) -> DataFrame:
                  F.count_distinct("billnum").alias("receipts")))
 
 
+def material_return_rate(items, start, end) -> DataFrame:
+    """Per product over the period: units sold on positive lines, units and
+    value taken back on negative lines, and returned units as a share of
+    sold units (NULL when none were sold)."""
+    q = F.col("qty")
+    per = (period_lines(items, start, end)
+           .where(F.col("material").isNotNull())
+           .groupBy("material")
+           .agg(F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0)).cast("bigint").alias("sold_units"),
+                F.coalesce(-F.sum(F.when(q < 0, q)), F.lit(0)).cast("bigint").alias("returned_units"),
+                F.coalesce(-F.sum(F.when(q < 0, F.col("rpa_sat"))), F.lit(0))
+                .cast(WIDE_MONEY).alias("returned_value")))
+    rate = F.when(F.col("sold_units") > 0,
+                  F.col("returned_units").cast("double") / F.col("sold_units").cast("double"))
+    return per.select("material", "sold_units", "returned_units", "returned_value",
+                      rate.alias("return_rate"))
+
+
+def basket_value_by_weekday(items, heads, start, end) -> DataFrame:
+    """Per head store and weekday of the line date (1 Monday to 7 Sunday):
+    receipts, lines and turnover, and the mean value and number of lines
+    per receipt, rounded half away from zero to cents."""
+    weekday = (F.dayofweek("calday") + 5) % 7 + 1
+    per = (receipts_with_store(items, heads, start, end, by=("calday",))
+           .where(F.col("plant").isNotNull())
+           .groupBy("plant", weekday.alias("weekday"))
+           .agg(F.count_distinct("billnum").alias("receipts"),
+                F.sum("lines").cast("bigint").alias("lines"),
+                F.sum("turnover").cast(WIDE_MONEY).alias("turnover")))
+    receipts = count_dec(F.col("receipts"))
+    return per.select("plant", F.col("weekday").cast("int"), "receipts", "lines", "turnover",
+                      ratio(F.col("turnover"), receipts, 2).alias("avg_value"),
+                      ratio(count_dec(F.col("lines")), receipts, 2).alias("avg_lines"))
+
+
 def _known_plants(stores) -> DataFrame:
     return stores.where(F.col("plant").isNotNull()).select("plant").distinct()
 
@@ -310,6 +345,30 @@ SELECT plant, COUNT(*) AS return_lines, (-SUM(qty))::BIGINT AS returned_units,
 FROM ({_PAIRS}) WHERE qty < 0 AND plant IS NOT NULL GROUP BY plant
 """
 
+MATERIAL_RETURN_RATE_SQL = f"""
+WITH a AS (
+  SELECT material, SUM(CASE WHEN qty > 0 THEN qty END) AS sold,
+         SUM(CASE WHEN qty < 0 THEN qty END) AS back,
+         SUM(CASE WHEN qty < 0 THEN rpa_sat END) AS back_value
+  FROM bills_item WHERE calday {PERIOD} AND material IS NOT NULL GROUP BY material)
+SELECT material, COALESCE(sold, 0)::BIGINT AS sold_units, COALESCE(-back, 0)::BIGINT AS returned_units,
+       COALESCE(-back_value, 0)::DECIMAL(27,2) AS returned_value,
+       CASE WHEN COALESCE(sold, 0) > 0 THEN COALESCE(-back, 0)::DOUBLE / sold::DOUBLE END AS return_rate
+FROM a
+"""
+
+BASKET_VALUE_BY_WEEKDAY_SQL = f"""
+WITH a AS (
+  SELECT plant, isodow(calday) AS weekday, COUNT(DISTINCT billnum) AS receipts, COUNT(*) AS lines,
+         SUM(rpa_sat) AS turnover
+  FROM ({_PAIRS}) WHERE plant IS NOT NULL GROUP BY 1, 2)
+SELECT plant, weekday::INTEGER AS weekday, receipts, lines::BIGINT AS lines,
+       turnover::DECIMAL(27,2) AS turnover,
+       {div_half_up(cents('turnover'), 'receipts * 100', 2)}::DECIMAL(17,2) AS avg_value,
+       {div_half_up('lines', 'receipts', 2)}::DECIMAL(17,2) AS avg_lines
+FROM a
+"""
+
 STORE_CONVERSION_RANKING_SQL = f"""
 WITH k AS (SELECT DISTINCT plant FROM stores WHERE plant IS NOT NULL),
 b AS (SELECT plant, COUNT(DISTINCT billnum) AS bills_num FROM ({_PAIRS}) GROUP BY 1),

@@ -375,6 +375,15 @@ def material_unit_price_changes(spark, folder) -> DataFrame:
     return reports.material_unit_price_changes(Tables(spark, folder).bills_item)
 
 
+def material_return_rate(spark, folder, start=S, end=E) -> DataFrame:
+    return reports.material_return_rate(Tables(spark, folder).bills_item, start, end)
+
+
+def basket_value_by_weekday(spark, folder, start=S, end=E) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.basket_value_by_weekday(t.bills_item, t.bills_head, start, end)
+
+
 def returns_by_store(spark, folder, start=S, end=E) -> DataFrame:
     t = Tables(spark, folder)
     return reports.returns_by_store(t.bills_item, t.bills_head, start, end)
