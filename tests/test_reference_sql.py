@@ -33,6 +33,7 @@ CASES = [
     ("coupons_by_store", coupons.COUPONS_BY_STORE_SQL),
     ("coupon_line_matches", coupons.COUPON_LINE_MATCHES_SQL),
     ("coupon_match_audit", coupons.COUPON_MATCH_AUDIT_SQL),
+    ("coupon_redemption_lag", coupons.COUPON_REDEMPTION_LAG_SQL),
     ("promo_performance", coupons.PROMO_PERFORMANCE_SQL),
     ("promo_type_summary", coupons.PROMO_TYPE_SUMMARY_SQL),
     ("duplicate_coupon_numbers", coupons.DUPLICATE_COUPON_NUMBERS_SQL),

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import in_period, month_group, prune_partitions, tag_months
-from tillbook.functions.money import coupon_discount, round_money
+from tillbook.functions.money import count_dec, coupon_discount, ratio, round_money
 from tillbook.functions.sqltext import PERIOD, div_half_up, surviving_coupons_sql
 from tillbook.schemas import TABLES
 
@@ -147,6 +147,40 @@ def promo_type_summary(coupons, promos, items, promo_types, start, end) -> DataF
                .select("promo_type", "type_text", "coupons", "coupon_discount"))
 
 
+def redemption_lag(coupons: DataFrame, heads: DataFrame, start, end) -> DataFrame:
+    """Per coupon store, how many days after its receipt each coupon of the
+    period was redeemed: coupons, those whose receipt has no dated head,
+    same-day, late and early redemptions, the mean lag in days (2 places)
+    and the longest lag.  A receipt's date is its earliest head date.
+
+    Coupons are first counted per store, receipt and day, so the join to the
+    one-row-per-receipt head dates moves groups, not coupon rows, and a
+    receipt with a great many coupons is a single joined row."""
+    groups = (period_coupons(coupons, start, end)
+              .where(F.col("plant").isNotNull())
+              .groupBy("plant", "billnum", "calday")
+              .agg(F.count(F.lit(1)).alias("n")))
+    receipt_day = (heads.where(F.col("billnum").isNotNull() & F.col("calday").isNotNull())
+                   .groupBy("billnum").agg(F.min("calday").alias("receipt_day")))
+    lag = F.datediff("calday", "receipt_day")
+    lagged = (groups.join(receipt_day, "billnum", "left")
+              .select("plant", "n", lag.alias("lag")))
+    n, d = F.col("n"), F.col("lag")
+    per = (lagged.groupBy("plant")
+           .agg(F.sum(n).cast("bigint").alias("coupons"),
+                F.coalesce(F.sum(F.when(d.isNull(), n)), F.lit(0)).cast("bigint").alias("without_receipt"),
+                F.coalesce(F.sum(F.when(d == 0, n)), F.lit(0)).cast("bigint").alias("same_day"),
+                F.coalesce(F.sum(F.when(d > 0, n)), F.lit(0)).cast("bigint").alias("late"),
+                F.coalesce(F.sum(F.when(d < 0, n)), F.lit(0)).cast("bigint").alias("early"),
+                F.sum(n * d).alias("lag_sum"),
+                F.sum(F.when(d.isNotNull(), n)).alias("dated"),
+                F.max(d).alias("max_lag_days")))
+    return per.select("plant", "coupons", "without_receipt", "same_day", "late", "early",
+                      ratio(count_dec(F.col("lag_sum")), count_dec(F.col("dated")), 2)
+                      .alias("avg_lag_days"),
+                      F.col("max_lag_days").cast("int"))
+
+
 def duplicate_numbers(coupons: DataFrame) -> DataFrame:
     """Coupon numbers on two or more rows (NULL numbers reported as one)."""
     cols = ["plant", "calday", "coupon_num", "coupon_promo", "material", "billnum"]
@@ -240,3 +274,19 @@ SELECT promo_id, COUNT(*) AS n_rows,
        COUNT(DISTINCT (promo_type, material, promo_size)) > 1 AS conflicting
 FROM promos WHERE promo_id IS NOT NULL GROUP BY promo_id HAVING COUNT(*) >= 2
 """
+
+COUPON_REDEMPTION_LAG_SQL = f"""
+WITH d AS (SELECT billnum, MIN(calday) AS receipt_day FROM bills_head
+           WHERE billnum IS NOT NULL AND calday IS NOT NULL GROUP BY billnum),
+c AS (SELECT c.plant, (c.calday - d.receipt_day)::INTEGER AS lag
+      FROM coupons c LEFT JOIN d ON c.billnum = d.billnum
+      WHERE c.calday {PERIOD} AND c.plant IS NOT NULL)
+SELECT plant, COUNT(*)::BIGINT AS coupons,
+       COUNT(*) FILTER (WHERE lag IS NULL)::BIGINT AS without_receipt,
+       COUNT(*) FILTER (WHERE lag = 0)::BIGINT AS same_day,
+       COUNT(*) FILTER (WHERE lag > 0)::BIGINT AS late,
+       COUNT(*) FILTER (WHERE lag < 0)::BIGINT AS early,
+       {div_half_up('SUM(lag)', 'COUNT(lag)', 2)}::DECIMAL(17,2) AS avg_lag_days,
+       MAX(lag)::INTEGER AS max_lag_days
+FROM c GROUP BY plant
+"""

@@ -103,6 +103,11 @@ def coupon_match_audit(spark, folder, start=S, end=E) -> DataFrame:
     return coupons.match_audit(t.coupons, t.promos, t.bills_item, start, end)
 
 
+def coupon_redemption_lag(spark, folder, start=S, end=E) -> DataFrame:
+    t = Tables(spark, folder)
+    return coupons.redemption_lag(t.coupons, t.bills_head, start, end)
+
+
 def promo_performance(spark, folder, start=S, end=E) -> DataFrame:
     t = Tables(spark, folder)
     return coupons.promo_performance(t.coupons, t.promos, t.bills_item, start, end)
