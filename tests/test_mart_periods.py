@@ -93,3 +93,24 @@ def test_forecast_beats_history_mean_on_held_out_weeks(spark, data_dir):
            .first())
     assert err.n > 0
     assert err.forecast < err.mean
+
+
+def test_month_over_month_compares_each_month_with_its_own_previous(spark, folder):
+    """Months that are not adjacent still compare with the calendar month
+    before each, and a month's figures do not depend on the other months
+    asked for."""
+    both = {(r.month, r.plant): r for r in
+            jobs.store_month_over_month(spark, folder, months=("2021-02", "2021-03")).collect()}
+    apart = {(r.month, r.plant): r for r in
+             jobs.store_month_over_month(spark, folder, months=("2021-03", "2021-01")).collect()}
+    alone = {(r.month, r.plant): r for r in
+             jobs.store_month_over_month(spark, folder, months=("2021-01",)).collect()}
+    assert {k for k in apart if k[0] == "2021-03"} == {k for k in both if k[0] == "2021-03"}
+    for key, row in apart.items():
+        same = both.get(key) if key[0] == "2021-03" else alone[key]
+        assert row == same, key
+    for (month, plant), row in both.items():
+        if month == "2021-03" and ("2021-02", plant) in both:
+            feb = both[("2021-02", plant)]
+            assert (row.prev_turnover, row.prev_bills_num, row.prev_traffic) == (
+                feb.turnover, feb.bills_num, feb.traffic)

@@ -57,6 +57,7 @@ CASES = [
     ("material_unit_price_changes", reports.MATERIAL_UNIT_PRICE_CHANGES_SQL),
     ("returns_by_store", reports.RETURNS_BY_STORE_SQL),
     ("material_return_rate", reports.MATERIAL_RETURN_RATE_SQL),
+    ("store_month_over_month", reports.STORE_MONTH_OVER_MONTH_SQL),
     ("basket_value_by_weekday", reports.BASKET_VALUE_BY_WEEKDAY_SQL),
     ("store_conversion_ranking", reports.STORE_CONVERSION_RANKING_SQL),
     ("store_daily_conversion", reports.STORE_DAILY_CONVERSION_SQL),

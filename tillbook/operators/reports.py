@@ -6,14 +6,17 @@ see one row per store and day, week or product, never the raw lines.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import MONTH_TAG, month_range
 from tillbook.functions.money import MONEY, WIDE_MONEY, count_dec, ratio
 from tillbook.functions.sqltext import PERIOD, cents, div_half_up, readings_sql
 from tillbook.operators.ranking import dense_rank_desc
-from tillbook.operators.sales import period_lines, receipt_totals, receipts_with_store
-from tillbook.operators.traffic import period_readings
+from tillbook.operators.sales import period_lines, receipt_totals, receipts_with_store, sales_by_store
+from tillbook.operators.traffic import period_readings, traffic_by_store
 from tillbook.session import cut_lineage
 
 
@@ -148,6 +151,58 @@ def store_weekly_trend(items, heads, start, end) -> DataFrame:
             .select("plant", "week", "turnover", "prev_turnover", change.alias("change_pct")))
 
 
+def previous_month(month: str) -> str:
+    """The ``yyyy-MM`` month before ``month``."""
+    day = month_range(month)[0] - dt.timedelta(days=1)
+    return f"{day.year:04d}-{day.month:02d}"
+
+
+def store_month_over_month(items, heads, traffic, stores, months: list[str]) -> DataFrame:
+    """Per known store and month of ``months`` (``yyyy-MM``): turnover,
+    receipts, visitors, conversion (receipts per 100 visitors) and receipt
+    value, beside the same figures of the month before, with the change in
+    percent (1 place) and the conversion change in points.
+
+    Sales and visitors are aggregated once, keyed by month and store, over
+    the requested months and the month before each; the comparison is a
+    window over each store's few month rows, so every table is read once."""
+    months = sorted(set(months))
+    needed = sorted(set(months) | {previous_month(m) for m in months})
+    lo, hi = month_range(needed[0])[0], month_range(needed[-1])[1]
+    keys = [MONTH_TAG, "plant"]
+    sales = sales_by_store(items, heads, lo, hi, needed).select(*keys, "turnover", "bills_num")
+    visitors = traffic_by_store(traffic, lo, hi, needed)
+    grid = _known_plants(stores).select(
+        F.explode(F.array(*[F.lit(m) for m in needed])).alias(MONTH_TAG), "plant")
+    per = grid.join(sales, keys, "left").join(visitors, keys, "left")
+    # One row per store and needed month, and the month before each
+    # requested month is needed, so the previous row is the previous month.
+    w = Window.partitionBy("plant").orderBy(MONTH_TAG)
+    j = (per.select(*keys, "turnover", "bills_num", "traffic",
+                    *[F.lag(c).over(w).alias(f"prev_{c}") for c in ("turnover", "bills_num", "traffic")])
+         .where(F.col(MONTH_TAG).isin(months)))
+
+    def pct(cur, before):
+        return F.round(F.try_divide((cur - before) * 100, before), 1).cast(MONEY)
+
+    def conversion(bills, visits):
+        return ratio(count_dec(bills * 100), count_dec(visits), 2)
+
+    t, pt = F.col("turnover"), F.col("prev_turnover")
+    b, pb = F.col("bills_num"), F.col("prev_bills_num")
+    v, pv = F.col("traffic"), F.col("prev_traffic")
+    return j.select(
+        F.col(MONTH_TAG).alias("month"), "plant",
+        t.alias("turnover"), pt.alias("prev_turnover"), pct(t, pt).alias("turnover_change_pct"),
+        b.alias("bills_num"), pb.alias("prev_bills_num"),
+        pct(count_dec(b), count_dec(pb)).alias("bills_change_pct"),
+        v.alias("traffic"), pv.alias("prev_traffic"),
+        pct(count_dec(v), count_dec(pv)).alias("traffic_change_pct"),
+        conversion(b, v).alias("plant_cr"), conversion(pb, pv).alias("prev_plant_cr"),
+        (conversion(b, v) - conversion(pb, pv)).cast(MONEY).alias("plant_cr_change"),
+        ratio(t, count_dec(b), 1).alias("bill_avg"), ratio(pt, count_dec(pb), 1).alias("prev_bill_avg"))
+
+
 def month_to_date_turnover(items, heads, start, end) -> DataFrame:
     """Daily turnover per store and its running total within the month."""
     daily = _daily_store_turnover(items, heads, start, end)
@@ -390,3 +445,38 @@ SELECT COALESCE(b.plant, t.plant) AS plant, COALESCE(b.day, t.day) AS day,
        {div_half_up('COALESCE(b.bills_num, 0) * 100', 't.traffic', 2)}::DECIMAL(17,2) AS plant_cr
 FROM b FULL JOIN t ON b.plant = t.plant AND b.day = t.day
 """
+
+_MONTH_RANGE = "BETWEEN DATE '2020-12-01' AND DATE '2021-02-28'"
+
+STORE_MONTH_OVER_MONTH_SQL = f"""
+WITH k AS (SELECT DISTINCT plant FROM stores WHERE plant IS NOT NULL),
+m AS (SELECT * FROM (VALUES ('2020-12'), ('2021-01'), ('2021-02')) t(month)),
+s AS (SELECT h.plant, strftime(l.calday, '%Y-%m') AS month, SUM(l.rpa_sat) AS turnover,
+             COUNT(DISTINCT l.billnum) AS bills
+      FROM bills_item l JOIN bills_head h ON l.billnum = h.billnum
+      WHERE l.calday {_MONTH_RANGE} GROUP BY 1, 2),
+v AS (SELECT plant, strftime(day, '%Y-%m') AS month, SUM(quantity) AS traffic
+      FROM ({readings_sql()}) WHERE day {_MONTH_RANGE} GROUP BY 1, 2),
+a AS (SELECT k.plant, m.month, s.turnover, s.bills, v.traffic FROM k CROSS JOIN m
+      LEFT JOIN s ON s.plant = k.plant AND s.month = m.month
+      LEFT JOIN v ON v.plant = k.plant AND v.month = m.month),
+r AS (
+  SELECT c.month, c.plant, c.turnover::DECIMAL(27,2) AS turnover, p.turnover::DECIMAL(27,2) AS prev_turnover,
+    {div_half_up(cents('c.turnover - p.turnover') + ' * 100', cents('p.turnover'), 1)}::DECIMAL(17,2)
+      AS turnover_change_pct,
+    c.bills AS bills_num, p.bills AS prev_bills_num,
+    {div_half_up('(c.bills - p.bills) * 100', 'p.bills', 1)}::DECIMAL(17,2) AS bills_change_pct,
+    c.traffic::BIGINT AS traffic, p.traffic::BIGINT AS prev_traffic,
+    {div_half_up('(c.traffic - p.traffic) * 100', 'p.traffic', 1)}::DECIMAL(17,2) AS traffic_change_pct,
+    {div_half_up('c.bills * 100', 'c.traffic', 2)}::DECIMAL(17,2) AS plant_cr,
+    {div_half_up('p.bills * 100', 'p.traffic', 2)}::DECIMAL(17,2) AS prev_plant_cr,
+    {div_half_up(cents('c.turnover'), 'c.bills * 100', 1)}::DECIMAL(17,2) AS bill_avg,
+    {div_half_up(cents('p.turnover'), 'p.bills * 100', 1)}::DECIMAL(17,2) AS prev_bill_avg
+  FROM a c LEFT JOIN a p ON p.plant = c.plant
+   AND p.month = strftime(strptime(c.month || '-01', '%Y-%m-%d') - INTERVAL 1 MONTH, '%Y-%m')
+  WHERE c.month IN ('2021-01', '2021-02'))
+SELECT month, plant, turnover, prev_turnover, turnover_change_pct, bills_num, prev_bills_num,
+       bills_change_pct, traffic, prev_traffic, traffic_change_pct, plant_cr, prev_plant_cr,
+       (plant_cr - prev_plant_cr)::DECIMAL(17,2) AS plant_cr_change, bill_avg, prev_bill_avg
+FROM r
+"""

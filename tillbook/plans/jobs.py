@@ -380,6 +380,12 @@ def material_unit_price_changes(spark, folder) -> DataFrame:
     return reports.material_unit_price_changes(Tables(spark, folder).bills_item)
 
 
+def store_month_over_month(spark, folder, months=("2021-01", "2021-02")) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.store_month_over_month(t.bills_item, t.bills_head, t.traffic, t.stores,
+                                          list(months))
+
+
 def material_return_rate(spark, folder, start=S, end=E) -> DataFrame:
     return reports.material_return_rate(Tables(spark, folder).bills_item, start, end)
 
