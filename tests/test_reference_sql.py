@@ -34,6 +34,7 @@ CASES = [
     ("coupon_line_matches", coupons.COUPON_LINE_MATCHES_SQL),
     ("coupon_match_audit", coupons.COUPON_MATCH_AUDIT_SQL),
     ("coupon_redemption_lag", coupons.COUPON_REDEMPTION_LAG_SQL),
+    ("coupon_receipt_uplift", reports.COUPON_RECEIPT_UPLIFT_SQL),
     ("promo_performance", coupons.PROMO_PERFORMANCE_SQL),
     ("promo_type_summary", coupons.PROMO_TYPE_SUMMARY_SQL),
     ("duplicate_coupon_numbers", coupons.DUPLICATE_COUPON_NUMBERS_SQL),

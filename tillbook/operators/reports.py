@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import MONTH_TAG, month_range
 from tillbook.functions.money import MONEY, WIDE_MONEY, count_dec, ratio
 from tillbook.functions.sqltext import PERIOD, cents, div_half_up, readings_sql
+from tillbook.operators.coupons import period_coupons
 from tillbook.operators.ranking import dense_rank_desc
 from tillbook.operators.sales import period_lines, receipt_totals, receipts_with_store, sales_by_store
 from tillbook.operators.traffic import period_readings, traffic_by_store
@@ -277,6 +278,37 @@ def basket_value_by_weekday(items, heads, start, end) -> DataFrame:
                       ratio(count_dec(F.col("lines")), receipts, 2).alias("avg_lines"))
 
 
+def coupon_receipt_uplift(items, heads, coupons, start, end) -> DataFrame:
+    """Per store, receipts that carried a coupon of the period against those
+    that did not: how many of each, their mean value (2 places) and how much
+    higher the mean with a coupon is, in percent (1 place).
+
+    A receipt's value is the sum of its lines in the period (receipts whose
+    value is NULL are left out); it counts once for each distinct store among
+    its heads.  The coupon side is reduced to distinct receipt numbers before
+    it is joined, so a receipt with many coupons is one row."""
+    values = (receipt_totals(items, start, end).where(F.col("turnover").isNotNull())
+              .select("billnum", F.col("turnover").alias("value")))
+    stores_of = (heads.where(F.col("billnum").isNotNull() & F.col("plant").isNotNull())
+                 .select("billnum", "plant").distinct())
+    couponed = (period_coupons(coupons, start, end).where(F.col("billnum").isNotNull())
+                .select("billnum").distinct().withColumn("with_coupon", F.lit(True)))
+    flag = F.coalesce(F.col("with_coupon"), F.lit(False))
+    v = F.col("value")
+    per = (values.join(stores_of, "billnum").join(couponed, "billnum", "left")
+           .groupBy("plant")
+           .agg(F.count_if(flag).alias("nw"), F.count_if(~flag).alias("nwo"),
+                F.sum(F.when(flag, v)).alias("sw"), F.sum(F.when(~flag, v)).alias("swo")))
+    nw, nwo = count_dec(F.col("nw")), count_dec(F.col("nwo"))
+    sw, swo = F.col("sw"), F.col("swo")
+    uplift = F.round(F.try_divide((sw * nwo - swo * nw) * 100, swo * nw), 1).cast(MONEY)
+    return per.select("plant", F.col("nw").alias("receipts_with_coupon"),
+                      F.col("nwo").alias("receipts_without_coupon"),
+                      ratio(sw, nw, 2).alias("avg_value_with_coupon"),
+                      ratio(swo, nwo, 2).alias("avg_value_without_coupon"),
+                      uplift.alias("uplift_pct"))
+
+
 def _known_plants(stores) -> DataFrame:
     return stores.where(F.col("plant").isNotNull()).select("plant").distinct()
 
@@ -480,3 +512,22 @@ SELECT month, plant, turnover, prev_turnover, turnover_change_pct, bills_num, pr
        (plant_cr - prev_plant_cr)::DECIMAL(17,2) AS plant_cr_change, bill_avg, prev_bill_avg
 FROM r
 """
+
+COUPON_RECEIPT_UPLIFT_SQL = f"""
+WITH t AS (SELECT billnum, SUM(rpa_sat) AS value FROM bills_item
+           WHERE calday {PERIOD} AND billnum IS NOT NULL GROUP BY billnum),
+h AS (SELECT DISTINCT billnum, plant FROM bills_head WHERE billnum IS NOT NULL AND plant IS NOT NULL),
+c AS (SELECT DISTINCT billnum FROM coupons WHERE calday {PERIOD} AND billnum IS NOT NULL),
+r AS (SELECT h.plant, t.value, c.billnum IS NOT NULL AS with_coupon
+      FROM t JOIN h ON t.billnum = h.billnum LEFT JOIN c ON t.billnum = c.billnum
+      WHERE t.value IS NOT NULL),
+a AS (SELECT plant, COUNT(*) FILTER (WHERE with_coupon) AS nw, COUNT(*) FILTER (WHERE NOT with_coupon) AS nwo,
+             SUM(value) FILTER (WHERE with_coupon) AS sw, SUM(value) FILTER (WHERE NOT with_coupon) AS swo
+      FROM r GROUP BY plant)
+SELECT plant, nw AS receipts_with_coupon, nwo AS receipts_without_coupon,
+       {div_half_up(cents('sw'), 'nw * 100', 2)}::DECIMAL(17,2) AS avg_value_with_coupon,
+       {div_half_up(cents('swo'), 'nwo * 100', 2)}::DECIMAL(17,2) AS avg_value_without_coupon,
+       {div_half_up(cents('sw') + ' * nwo * 100 - ' + cents('swo') + ' * nw * 100',
+                    cents('swo') + ' * nw', 1)}::DECIMAL(17,2) AS uplift_pct
+FROM a
+"""

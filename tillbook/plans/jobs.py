@@ -386,6 +386,11 @@ def store_month_over_month(spark, folder, months=("2021-01", "2021-02")) -> Data
                                           list(months))
 
 
+def coupon_receipt_uplift(spark, folder, start=S, end=E) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.coupon_receipt_uplift(t.bills_item, t.bills_head, t.coupons, start, end)
+
+
 def material_return_rate(spark, folder, start=S, end=E) -> DataFrame:
     return reports.material_return_rate(Tables(spark, folder).bills_item, start, end)
 
