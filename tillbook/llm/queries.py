@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import fingerprints, mixing, packing, personal, secrets
+from tillbook.llm import fingerprints, mixing, packing, personal, secrets, simhash
 from tillbook.session import new_run_folder
 
 
@@ -68,3 +68,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
           for kind in personal.KINDS],
         F.sha2(F.encode(joined(F.col("written")), "UTF-8"), 256).alias("base_sha256"),
         joined(F.concat("written", "inferred")).alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    found = simhash.near_duplicates(_table(spark, folder, "documents"))
+    return found.withColumn("fingerprint", simhash.written())
