@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import fingerprints, mixing, packing, personal, secrets, simhash
+from tillbook.llm import fingerprints, mixing, packing, passages, personal, secrets, simhash
 from tillbook.session import new_run_folder
 
 
@@ -74,3 +74,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"))
     return found.withColumn("fingerprint", simhash.written())
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words left of every document without the passages of earlier ones."""
+    found = passages.repeated_passages(_table(spark, folder, "documents"))
+    removed = F.aggregate("factors", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"),
+                        F.sha2(F.encode("kept", "UTF-8"), 256).alias("kept_sha256"))
