@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import fingerprints, mixing, packing, passages, personal, secrets, simhash
+from tillbook.llm import (
+    fingerprints,
+    mixing,
+    nearest,
+    packing,
+    passages,
+    personal,
+    quality,
+    secrets,
+    simhash,
+)
 from tillbook.session import new_run_folder
 
 
@@ -82,3 +92,15 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("factors", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
     return found.select("doc_id", "n_words", removed.alias("n_removed"),
                         F.sha2(F.encode("kept", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best inner products for every fiftieth embedding."""
+    return nearest.top_k(_table(spark, folder, "embeddings"), "vec_id % 50 = 0", k=5)
+
+
+def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of every document, and whether it is good enough to train on."""
+    docs = _table(spark, folder, "documents")
+    model = quality.fit(docs, quality.grades_of(_table(spark, folder, "labels")), top=2)
+    return quality.grade(docs, model)
