@@ -132,3 +132,21 @@ def document_sizes(docs: DataFrame, key: str = "doc_id", source: str = "source",
 def mix_documents(docs: DataFrame, seed: int = 11) -> DataFrame:
     """Words that the mix takes of every document; see ``mix``."""
     return mix(document_sizes(docs), seed)
+
+
+def repeat_documents(docs: DataFrame, taken: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` as the mix takes them: a row for every copy, with all columns.
+
+    Where ``taken`` is no whole number of copies, one copy ends after the words
+    that remain. A document without words has nothing to give and goes.
+    """
+    counts = taken.where(F.col("taken") > 0).select(
+        F.col("doc_id").alias("_key"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("taken") - 1, F.col("size"))).alias("_from"),
+        F.col("taken").alias("_taken"), F.col("size").alias("_size"))
+    rest = (F.col("_taken") - F.col("_from")).cast("int")
+    start = F.array_join(F.slice(F.regexp_extract_all(
+        F.col(text), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), F.lit(1), rest), "")
+    joined = docs.join(counts.hint("shuffle_hash"), docs[key] == F.col("_key"))
+    return joined.select(*[F.when(rest < F.col("_size"), start).otherwise(docs[c]).alias(c)
+                           if c == text else docs[c] for c in docs.columns])

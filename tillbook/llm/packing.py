@@ -140,7 +140,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     ``offset`` where each lies; sequences are filled from 0 without gaps.
 
     The result does not depend on how the rows are partitioned. ``length``
-    must lie between 1 and ``capacity``; (``doc_id``, ``piece``) is unique.
+    must lie between 1 and ``capacity``. A document may come several times;
+    every copy gets places of its own.
     """
     pieces = cut_lineage(pieces)
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}

@@ -76,10 +76,23 @@ class Model:
         return _logistic(scores[:, None] - self.thresholds)
 
 
-def fit_rows(rows: list[np.ndarray], grades: np.ndarray, top: int, epochs: int = 12, batch: int = 128,
-             rate: float = 0.1, sparse: float = 2e-4, seed: int = 7) -> Model:
-    """Fit by gradient steps whose size shrinks per feature (AdaGrad). Weights that
-    do not earn ``sparse`` a step return to 0, which keeps rare words out."""
+def telling(rows: list[np.ndarray], grades: np.ndarray, errors: float) -> np.ndarray:
+    """Which features to use: words whose documents' mean grade lies at least
+    ``errors`` standard errors from that of all, and the whole-text traits."""
+    flat, sizes = np.concatenate(rows), [len(r) for r in rows]
+    counts = np.bincount(flat, minlength=FEATURES)
+    means = np.bincount(flat, np.repeat(grades, sizes), FEATURES) / np.maximum(counts, 1)
+    use = np.abs(means - grades.mean()) * np.sqrt(counts) >= errors * max(grades.std(), 1e-9)
+    use[WORDS:] = True
+    return use
+
+
+def fit_rows(rows: list[np.ndarray], grades: np.ndarray, top: int, errors: float = 4.0,
+             epochs: int = 30, batch: int = 64, rate: float = 0.2, seed: int = 7) -> Model:
+    """Fit by gradient steps whose size shrinks per feature (AdaGrad). Words that
+    tell nothing about the grade are left out first, so rare ones add no noise."""
+    use = telling(rows, grades, errors)
+    rows = [r[use[r]] for r in rows]
     shares = np.cumsum(np.bincount(grades, minlength=top + 1) + 1.0)[:-1] / (len(grades) + top + 1)
     thresholds = np.log(shares / (1 - shares))
     weights, seen, seen_thresholds = np.zeros(FEATURES), np.full(FEATURES, 1e-4), np.full(top, 1e-4)
@@ -94,18 +107,17 @@ def fit_rows(rows: list[np.ndarray], grades: np.ndarray, top: int, epochs: int =
                                     np.ones((len(y), 1))], axis=1)
             lower, upper = below[np.arange(len(y)), y], below[np.arange(len(y)), y + 1]
             chance = np.maximum(upper - lower, 1e-9)
-            slope = np.bincount(flat, np.repeat(1 - upper - lower, sizes), FEATURES) / len(y)
-            seen += slope ** 2
-            step = rate / np.sqrt(seen)
-            touched = np.unique(flat)
-            moved = weights[touched] - step[touched] * slope[touched]
-            weights[touched] = np.sign(moved) * np.maximum(np.abs(moved) - step[touched] * sparse, 0)
+            touched, cells = np.unique(flat, return_inverse=True)
+            slope = np.bincount(cells, np.repeat(upper + lower - 1, sizes)) / len(y)
+            # The score should rise where the grade lies above what it says.
+            seen[touched] += slope ** 2
+            weights[touched] += rate * slope / np.sqrt(seen[touched])
             push = np.zeros(top + 2)
-            np.add.at(push, y + 1, -upper * (1 - upper) / chance)
-            np.add.at(push, y, lower * (1 - lower) / chance)
+            np.add.at(push, y + 1, upper * (1 - upper) / chance)
+            np.add.at(push, y, -lower * (1 - lower) / chance)
             push = push[1:-1] / len(y)
             seen_thresholds += push ** 2
-            thresholds = np.sort(thresholds - rate * push / np.sqrt(seen_thresholds))
+            thresholds = np.sort(thresholds + rate * push / np.sqrt(seen_thresholds))
     return Model(weights, thresholds)
 
 
@@ -166,6 +178,19 @@ def grade(docs: DataFrame, model: Model | None, least: float = 0.5,
     return rows.mapInPandas(run, "doc_id long, expected_grade double, top_chance double, selected boolean")
 
 
+def keep_selected(docs: DataFrame, model: Model | None, least: float = 0.5, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``grade`` would select, as they are."""
+    if model is None:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("boolean")
+    def good(texts: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.reached(texts.tolist())[:, -1] >= least)
+
+    return docs.where(good(F.col(text)))
+
+
 def grades_of(labels: DataFrame) -> DataFrame:
     """Grades from labels: 0 toxic, 1 poor, 2 good; NULL where a label is missing."""
     return labels.select("doc_id", F.when(F.col("toxic") == 1, 0)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import (
+    dialogues,
     fingerprints,
     mixing,
     nearest,
@@ -104,3 +105,8 @@ def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     model = quality.fit(docs, quality.grades_of(_table(spark, folder, "labels")), top=2)
     return quality.grade(docs, model)
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation written out for each of its participants."""
+    return dialogues.perspectives(_table(spark, folder, "conversations"))

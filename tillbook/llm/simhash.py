@@ -204,6 +204,14 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2,
             .select("doc_id", "fingerprint", "component_id"))
 
 
+def keep_first(docs: DataFrame, words: int = 3, distance: int = 2, key: str = "doc_id",
+               text: str = "text") -> DataFrame:
+    """``docs`` with the smallest ``doc_id`` of each group of near-duplicates alone."""
+    later = near_duplicates(docs, words, distance, key, text).where("doc_id <> component_id")
+    later = later.select(F.col("doc_id").alias("_key"))
+    return docs.join(later.hint("shuffle_hash"), docs[key] == F.col("_key"), "left_anti")
+
+
 def written(fingerprint_: str = "fingerprint"):
     """The 64 bits as 16 lower-case hexadecimal digits."""
     return F.lower(F.lpad(F.hex(fingerprint_), 16, "0"))
