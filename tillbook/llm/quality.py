@@ -133,7 +133,8 @@ def fit(docs: DataFrame, ratings: DataFrame, top: int, sample: int = SAMPLE,
     chosen = (ratings.where(F.col("grade").between(0, top))
               .select(F.col(key).alias("_key"), F.col("grade").cast("int").alias("grade"))
               .orderBy(F.xxhash64("_key"), "_key").limit(sample))
-    rated = docs.join(chosen, docs[key] == F.col("_key")).select(docs[text].alias("text"), "_key", "grade")
+    # At most ``sample`` pairs of numbers, so the texts need not move.
+    rated = docs.join(F.broadcast(chosen), docs[key] == F.col("_key")).select(docs[text].alias("text"), "_key", "grade")
 
     def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
