@@ -144,9 +144,9 @@ def repeat_documents(docs: DataFrame, taken: DataFrame, key: str = "doc_id", tex
         F.col("doc_id").alias("_key"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("taken") - 1, F.col("size"))).alias("_from"),
         F.col("taken").alias("_taken"), F.col("size").alias("_size"))
-    rest = (F.col("_taken") - F.col("_from")).cast("int")
+    rest = (counts["_taken"] - counts["_from"]).cast("int")
     start = F.array_join(F.slice(F.regexp_extract_all(
-        F.col(text), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), F.lit(1), rest), "")
-    joined = docs.join(counts.hint("shuffle_hash"), docs[key] == F.col("_key"))
-    return joined.select(*[F.when(rest < F.col("_size"), start).otherwise(docs[c]).alias(c)
+        docs[text], F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), F.lit(1), rest), "")
+    joined = docs.join(counts.hint("shuffle_hash"), docs[key] == counts["_key"])
+    return joined.select(*[F.when(rest < counts["_size"], start).otherwise(docs[c]).alias(c)
                            if c == text else docs[c] for c in docs.columns])

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 BLOCK, SHELF, QUERIES = 256, 1 << 16, 1 << 13
 #: Sums of whole numbers are exact in a double below this.
 EXACT = 2.0 ** 53
+#: Least and highest score.
+LONGS = -2**63, 2**63 - 1
 
 _PACKED = "first long, size int, width int, ids binary, vectors binary"
 
@@ -64,22 +66,21 @@ def search(queries: tuple[np.ndarray, np.ndarray], blocks: list[tuple[np.ndarray
         whole = np.frompyfunc(int, 1, 1)
         values, high, low = whole(values), whole(high), whole(low)
         blocks = [(ids, whole(v)) for ids, v in blocks]
-    bounds = np.maximum(values, 0) @ high.T + np.minimum(values, 0) @ low.T
+    bounds = np.clip(np.maximum(values, 0) @ high.T + np.minimum(values, 0) @ low.T, *LONGS)
     for name, query, bound in zip(names.tolist(), values, bounds, strict=True):
         ids, scores = np.empty(0, np.int64), np.empty(0, values.dtype)
         for b in np.argsort(-bound, kind="stable"):
             if len(ids) == k and bound[b] < scores[-1]:
                 break
             block_ids, block = blocks[b]
-            found = block @ query
+            found = np.clip(block @ query, *LONGS)
             take = block_ids != name
             if len(ids) == k:
                 take &= found >= scores[-1]
             ids, scores = np.concatenate([ids, block_ids[take]]), np.concatenate([scores, found[take]])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
-        yield from ((name, i, max(-2**63, min(2**63 - 1, int(s))))
-                    for i, s in zip(ids.tolist(), scores, strict=True))
+        yield from ((name, i, int(s)) for i, s in zip(ids.tolist(), scores, strict=True))
 
 
 def top_k(vectors: DataFrame, is_query: str, k: int = 5, scale: int = 256,
@@ -90,8 +91,8 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5, scale: int = 256,
     ``vec_id``, a unique whole number; every other row is a candidate. Returns
     ``query_id, rank, vec_id, score``, ties by smaller ``vec_id``. Vectors
     that are NULL or hold a NULL or non-finite component take no part; where
-    lengths differ, missing components count as 0. Scores beyond a long are
-    ranked exactly and written as the nearest long.
+    lengths differ, missing components count as 0. Scores beyond a long count
+    as the nearest long.
     """
     x = F.col(vector)
     usable = F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))

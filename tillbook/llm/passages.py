@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 #: Words of a phrase; also the shortest factor.
 PHRASE = 13
-#: Bytes of text in a block: about 150 MB of memory while it is parsed.
-BLOCK = 16 << 20
+#: Bytes of text in a block: about 100 MB of memory while it is parsed.
+BLOCK = 8 << 20
 #: Words whose hashes a worker remembers.
 REMEMBERED = 1_000_000
 #: Odd constants of the phrase hash.

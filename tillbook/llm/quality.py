@@ -134,7 +134,8 @@ def fit(docs: DataFrame, ratings: DataFrame, top: int, sample: int = SAMPLE,
               .select(F.col(key).alias("_key"), F.col("grade").cast("int").alias("grade"))
               .orderBy(F.xxhash64("_key"), "_key").limit(sample))
     # At most ``sample`` pairs of numbers, so the texts need not move.
-    rated = docs.join(F.broadcast(chosen), docs[key] == F.col("_key")).select(docs[text].alias("text"), "_key", "grade")
+    rated = (docs.select(F.col(key).alias("_document"), F.col(text).alias("text"))
+             .join(F.broadcast(chosen), F.col("_document") == F.col("_key")))
 
     def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

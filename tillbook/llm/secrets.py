@@ -159,16 +159,16 @@ def redact(docs: DataFrame, found: DataFrame, key: str = "doc_id", text: str = "
         F.col(key).alias("_key"), ordered_spans(rules).alias("_spans"))
 
     def step(state: Column, span: Column) -> Column:
-        kept = F.substring(F.col(text), (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
+        kept = F.substring(docs[text], (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
         apart = span["start"] >= state["at"]
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
                         F.when(apart, F.concat(state["parts"], F.array(kept, F.lit(mark))))
                         .otherwise(state["parts"]).alias("parts"))
 
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
-    clean = F.aggregate("_spans", start, step, lambda state: F.concat(
+    clean = F.aggregate(some["_spans"], start, step, lambda state: F.concat(
         F.array_join(state["parts"], ""),
-        F.substring(F.col(text), (state["at"] + 1).cast("int"), F.lit(2**31 - 1))))
-    joined = docs.join(some.hint("shuffle_hash"), docs[key] == F.col("_key"), "left")
-    return joined.select(*[F.when(F.col("_spans").isNull(), docs[c]).otherwise(clean).alias(c)
+        F.substring(docs[text], (state["at"] + 1).cast("int"), F.lit(2**31 - 1))))
+    joined = docs.join(some.hint("shuffle_hash"), docs[key] == some["_key"], "left")
+    return joined.select(*[F.when(some["_spans"].isNull(), docs[c]).otherwise(clean).alias(c)
                            if c == text else docs[c] for c in docs.columns])

@@ -209,7 +209,7 @@ def keep_first(docs: DataFrame, words: int = 3, distance: int = 2, key: str = "d
     """``docs`` with the smallest ``doc_id`` of each group of near-duplicates alone."""
     later = near_duplicates(docs, words, distance, key, text).where("doc_id <> component_id")
     later = later.select(F.col("doc_id").alias("_key"))
-    return docs.join(later.hint("shuffle_hash"), docs[key] == F.col("_key"), "left_anti")
+    return docs.join(later.hint("shuffle_hash"), docs[key] == later["_key"], "left_anti")
 
 
 def written(fingerprint_: str = "fingerprint"):
