@@ -80,8 +80,7 @@ def _field_problem(value: Column, spec: Field) -> Column:
         ok = trimmed.rlike(WHOLE_NUMBER) & trimmed.try_cast("bigint").isNotNull()
         return F.when(value.isNotNull() & ~ok, F.lit(REASON_BAD_NUMBER))
     if spec.kind == "date":
-        trimmed = F.trim(value)
-        ok = trimmed.rlike(ISO_DATE) & F.try_to_date(trimmed, "yyyy-MM-dd").isNotNull()
+        ok = value.rlike(ISO_DATE) & F.try_to_date(value, "yyyy-MM-dd").isNotNull()
         return F.when(value.isNotNull() & ~ok, F.lit(REASON_BAD_DATE))
     if spec.max_length is not None:
         return F.when(F.length(value) > spec.max_length, F.lit(REASON_TOO_LONG))
@@ -92,7 +91,7 @@ def _typed(value: Column, spec: Field) -> Column:
     if spec.kind == "long":
         return F.trim(value).try_cast("bigint")
     if spec.kind == "date":
-        return F.try_to_date(F.trim(value), "yyyy-MM-dd")
+        return F.try_to_date(value, "yyyy-MM-dd")
     return value
 
 
@@ -118,6 +117,7 @@ def parse_lines(lines, fields: list[Field], line_col: str = "line"):
 def without_header(lines):
     """Drop the first line (lowest ``line_no``) of each file."""
     first = lines.groupBy("file_name").agg(F.min("line_no").alias("_header_no"))
-    return (lines.join(first, "file_name")
+    # One row per delivered file, so the lines stay where they are.
+    return (lines.join(F.broadcast(first), "file_name")
                  .where(F.col("line_no") != F.col("_header_no"))
                  .drop("_header_no"))

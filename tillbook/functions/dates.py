@@ -102,25 +102,15 @@ def months_between_bounds(bounds: tuple[str, str]) -> list[str]:
     return out
 
 
-def partitions_for_period(start, end, bounds: tuple[str, str]) -> list[str]:
-    """Monthly partitions (plus the catch-all when the period reaches outside
-    ``bounds``) that can hold dates of the closed period ``[start, end]``."""
-    lo, hi = as_date(start), as_date(end)
-    b_lo, b_hi = as_date(bounds[0]), as_date(bounds[1])
-    keys = [m for m in months_between_bounds(bounds)
-            if month_range(m)[0] <= hi and month_range(m)[1] >= lo]
-    if lo < b_lo or hi >= b_hi:
-        keys.append(CATCH_ALL)
-    return keys
-
-
-def prune_partitions(df, date_column: str, start, end, bounds: tuple[str, str]):
-    """Restrict a stored month-partitioned table to the partitions a period
-    can touch, so the scan skips the others; frames without the partition
-    column are returned unchanged."""
+def prune_partitions(df, start, end):
+    """Restrict a stored month-partitioned table to the months of the closed
+    period, and the catch-all, so the scan skips the others; frames without the
+    partition column are returned unchanged."""
     if "month" not in df.columns:
         return df
-    return df.where(F.col("month").isin(partitions_for_period(start, end, bounds)))
+    lo, hi = as_date(start), as_date(end)
+    month = F.col("month")
+    return df.where(month.between(f"{lo:%Y-%m}", f"{hi:%Y-%m}") | (month == CATCH_ALL))
 
 
 MONTH_TAG = "mart_month"

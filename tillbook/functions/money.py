@@ -6,6 +6,8 @@ to decimals first.  ``F.round`` rounds decimals half away from zero.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,11 +16,26 @@ WIDE_MONEY = "decimal(27,2)"
 COUNT = "decimal(20,0)"
 
 
+def _whole(numerator: Column, denominator: Column) -> Column:
+    """How often a positive decimal fits into another one."""
+    return ((numerator - numerator % denominator) / denominator).cast("decimal(38,0)")
+
+
 def ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """``numerator / denominator`` rounded half away from zero to ``places``
     and stored as ``decimal(17,2)``; NULL when either is NULL or the
-    denominator is zero."""
-    return F.round(F.try_divide(numerator, denominator), places).cast(MONEY)
+    denominator is zero.  Division of wide decimals would keep six places, so
+    the remainder decides the last one."""
+    size, by = F.abs(numerator) * F.lit(10 ** places), F.abs(denominator)
+    up = F.when(size % by * 2 >= by, 1).otherwise(0)
+    sign = F.when((numerator < 0) == (denominator < 0), 1).otherwise(-1)
+    value = (_whole(size, by) + up).cast("decimal(28,0)") * sign
+    return F.when(denominator != 0, (value * F.lit(Decimal(1).scaleb(-places))).cast(MONEY))
+
+
+def percent_change(now: Column, before: Column) -> Column:
+    """Change in percent of ``before``, to one place."""
+    return ratio((now - before) * 100, before, 1)
 
 
 def count_dec(c: Column) -> Column:
@@ -27,8 +44,9 @@ def count_dec(c: Column) -> Column:
 
 
 def round_money(c: Column) -> Column:
-    """Round half away from zero to cents."""
-    return F.round(c, 2).cast(MONEY)
+    """Round a total of discounts half away from zero to cents.  Each discount
+    ends after 18 places, so a total is first freed from what that cuts off."""
+    return F.round(F.round(c, 9), 2).cast(MONEY)
 
 
 def coupon_discount(promo_type: Column, promo_size: Column, rpa_sat: Column, qty: Column) -> Column:
@@ -37,13 +55,18 @@ def coupon_discount(promo_type: Column, promo_size: Column, rpa_sat: Column, qty
     Type ``001`` takes ``promo_size`` off as an amount; type ``002`` takes
     ``promo_size`` percent off one unit, ``promo_size * rpa_sat / (qty * 100)``.
     Any other type, a NULL input or a zero quantity gives NULL.  The result
-    keeps 13 decimal places so sums round correctly at the end.
+    has 18 decimal places whatever the size of its inputs.
     """
-    exact = "decimal(38,13)"
-    size_narrow = promo_size.try_cast("decimal(9,0)")
-    units_x100 = qty.cast("decimal(20,0)") * F.lit(100)
-    percent = F.try_divide(size_narrow * rpa_sat, units_x100)
-    percent_wide = F.try_divide(promo_size.cast("decimal(19,0)") * rpa_sat,
-                                units_x100).try_cast(exact)
+    exact = "decimal(38,18)"
+    cents = (rpa_sat * 100).cast("decimal(18,0)")
+    amount = F.abs(promo_size.cast("decimal(19,0)") * cents)
+    units = F.abs(qty.cast("decimal(19,0)")) * F.lit(10000)
+    # Long division: the whole part, then twice nine places of the remainder.
+    rest = amount % units * F.lit(10 ** 9)
+    last = rest % units * F.lit(10 ** 9)
+    places = (_whole(rest, units) * F.lit(10 ** 9) + _whole(last, units)).cast("decimal(18,0)")
+    size = (_whole(amount, units).cast("decimal(19,0)")
+            + (places * F.lit(Decimal("1e-18"))).cast("decimal(18,18)"))
+    sign = F.when(F.signum(promo_size) * F.signum(rpa_sat) * F.signum(qty) < 0, -size).otherwise(size)
     return (F.when(promo_type == "001", promo_size.cast(exact))
-             .when(promo_type == "002", F.coalesce(percent.cast(exact), percent_wide)))
+             .when((promo_type == "002") & (qty != 0), sign.cast(exact)))

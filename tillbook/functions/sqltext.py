@@ -37,28 +37,33 @@ def day_first(text: str) -> str:
             f"THEN try_strptime({t}, '%d-%m-%Y') END)::DATE")
 
 
-# A coupon's discount scaled by 10^13 and rounded half up there, as Spark's
-# decimal division does: type 001 is promo_size, type 002 is
+# A coupon's discount scaled by 10^18: type 001 is promo_size, type 002 is
 # promo_size * rpa_sat / (qty * 100) = promo_size * cents / (qty * 10^4).
-DISCOUNT_E13 = (
-    "CASE WHEN p.promo_type = '001' THEN p.promo_size::HUGEINT * 10000000000000 "
+DISCOUNT_E18 = (
+    "CASE WHEN p.promo_type = '001' THEN p.promo_size::HUGEINT * 1000000000000000000 "
     "WHEN p.promo_type = '002' AND i.qty <> 0 THEN "
     "sign(p.promo_size::HUGEINT * (i.rpa_sat * 100)::HUGEINT) * sign(i.qty) * "
-    "((2 * abs(p.promo_size::HUGEINT * (i.rpa_sat * 100)::HUGEINT) * 1000000000 + abs(i.qty)) "
-    "// (2 * abs(i.qty))) END"
+    "(abs(p.promo_size::HUGEINT * (i.rpa_sat * 100)::HUGEINT) * 100000000000000 // abs(i.qty)) END"
 )
 
 
+def discount_cents(total: str) -> str:
+    """A total of such discounts rounded to two places; rounding to nine first
+    takes away what the whole-number division cut off."""
+    nine = f"sign({total}) * ((2 * abs({total}) + 1000000000) // 2000000000)"
+    return div_half_up(nine, "1000000000", 2)
+
+
 def surviving_coupons_sql(period: str = PERIOD) -> str:
     """CTE body: one row per coupon number, first by calday, billnum,
     billitem, material, plant, discount, promo_type (NULLs last)."""
     return f"""
     SELECT * FROM (
       SELECT c.coupon_num, c.plant, c.calday, c.billnum, i.billitem, c.material,
-             p.promo_id, p.promo_type, {DISCOUNT_E13} AS disc13,
+             p.promo_id, p.promo_type, {DISCOUNT_E18} AS disc18,
              row_number() OVER (PARTITION BY c.coupon_num ORDER BY
                c.calday NULLS LAST, c.billnum NULLS LAST, i.billitem NULLS LAST,
-               c.material NULLS LAST, c.plant NULLS LAST, disc13 NULLS LAST,
+               c.material NULLS LAST, c.plant NULLS LAST, disc18 NULLS LAST,
                p.promo_type NULLS LAST) AS rn
       FROM coupons c
       JOIN promos p ON c.coupon_promo = p.promo_id

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import in_period, month_group, prune_partitions, tag_months
 from tillbook.functions.money import count_dec, coupon_discount, ratio, round_money
-from tillbook.functions.sqltext import PERIOD, div_half_up, surviving_coupons_sql
-from tillbook.schemas import TABLES
+from tillbook.functions.sqltext import PERIOD, discount_cents, div_half_up, surviving_coupons_sql
 
 # Survivor order: coupon calday, billnum, billitem, material, coupon plant,
 # discount, all ascending with NULLs last; promo_type breaks the last ties.
@@ -27,7 +26,7 @@ SURVIVOR_ORDER = ["calday", "billnum", "billitem", "material", "plant", "discoun
 
 
 def period_coupons(coupons: DataFrame, start, end) -> DataFrame:
-    coupons = prune_partitions(coupons, "calday", start, end, TABLES["coupons"].bounds)
+    coupons = prune_partitions(coupons, start, end)
     return coupons.where(in_period(F.col("calday"), start, end)).drop("month")
 
 
@@ -212,14 +211,14 @@ _SURVIVORS = surviving_coupons_sql()
 COUPON_DISCOUNTS_SQL = f"""
 WITH s AS ({_SURVIVORS})
 SELECT coupon_num, plant, calday, billnum, billitem, material, promo_type,
-       disc13::DOUBLE / 1e13 AS discount
+       disc18::DOUBLE / 1e18 AS discount
 FROM s
 """
 
 COUPONS_BY_STORE_SQL = f"""
 WITH s AS ({_SURVIVORS})
 SELECT plant, COUNT(material) AS promo_materials,
-       {div_half_up('SUM(disc13)', '10000000000000', 2)}::DECIMAL(17,2) AS coupon_discount
+       {discount_cents('SUM(disc18)')}::DECIMAL(17,2) AS coupon_discount
 FROM s GROUP BY plant
 """
 
@@ -247,7 +246,7 @@ FROM m GROUP BY 1
 PROMO_PERFORMANCE_SQL = f"""
 WITH s AS ({_SURVIVORS})
 SELECT promo_id, COUNT(*) AS coupons, COUNT(DISTINCT plant) AS stores,
-       {div_half_up('SUM(disc13)', '10000000000000', 2)}::DECIMAL(17,2) AS coupon_discount
+       {discount_cents('SUM(disc18)')}::DECIMAL(17,2) AS coupon_discount
 FROM s GROUP BY promo_id
 """
 
@@ -256,7 +255,7 @@ WITH s AS ({_SURVIVORS}),
      t AS (SELECT promo_type, MIN(text) AS type_text FROM promo_types
            WHERE promo_type IS NOT NULL GROUP BY 1)
 SELECT s.promo_type, t.type_text, COUNT(*) AS coupons,
-       {div_half_up('SUM(disc13)', '10000000000000', 2)}::DECIMAL(17,2) AS coupon_discount
+       {discount_cents('SUM(disc18)')}::DECIMAL(17,2) AS coupon_discount
 FROM s LEFT JOIN t ON s.promo_type = t.promo_type
 GROUP BY s.promo_type, t.type_text
 """

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import MONTH_TAG, month_range
-from tillbook.functions.money import MONEY, count_dec, ratio
-from tillbook.functions.sqltext import PERIOD, cents, div_half_up, readings_sql, surviving_coupons_sql
+from tillbook.functions.money import MONEY, count_dec, ratio, round_money
+from tillbook.functions.sqltext import (PERIOD, cents, discount_cents, div_half_up, readings_sql,
+                                        surviving_coupons_sql)
 from tillbook.operators.coupons import coupons_by_store
 from tillbook.operators.sales import sales_by_store
 from tillbook.operators.traffic import traffic_by_store
@@ -58,8 +59,8 @@ def store_metrics(stores: DataFrame, sales: DataFrame, visitors: DataFrame,
     return j.select(
         *by, "plant", "plant_txt",
         turnover.cast(MONEY).alias("turnover"),
-        F.col("coupon_discount_exact").cast(MONEY).alias("coupon_discount"),
-        (turnover - F.col("coupon_discount_exact")).cast(MONEY).alias("turnover_after_discount"),
+        round_money(F.col("coupon_discount_exact")).alias("coupon_discount"),
+        round_money(turnover - F.col("coupon_discount_exact")).alias("turnover_after_discount"),
         sold.cast("int").alias("sold_materials"),
         bills.cast("int").alias("bills_num"),
         visits.cast("int").alias("traffic"),
@@ -112,12 +113,12 @@ WITH sales AS (
 visits AS (
   SELECT plant, SUM(quantity) AS traffic FROM ({readings_sql()}) WHERE day {PERIOD} GROUP BY plant),
 cpn AS (
-  SELECT plant, COUNT(material) AS promo_materials, SUM(disc13) AS disc13
+  SELECT plant, COUNT(material) AS promo_materials, SUM(disc18) AS disc18
   FROM ({surviving_coupons_sql()}) GROUP BY plant)
 SELECT s.plant, s.txt AS plant_txt,
   sa.turnover::DECIMAL(17,2) AS turnover,
-  {div_half_up('c.disc13', '10000000000000', 2)}::DECIMAL(17,2) AS coupon_discount,
-  {div_half_up(cents('sa.turnover') + ' * 100000000000 - c.disc13', '10000000000000', 2)}::DECIMAL(17,2)
+  {discount_cents('c.disc18')}::DECIMAL(17,2) AS coupon_discount,
+  {discount_cents(cents('sa.turnover') + ' * 10000000000000000 - c.disc18')}::DECIMAL(17,2)
     AS turnover_after_discount,
   sa.sold::INTEGER AS sold_materials, sa.bills::INTEGER AS bills_num, v.traffic::INTEGER AS traffic,
   c.promo_materials::INTEGER AS promo_materials,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import MONTH_TAG, month_range
-from tillbook.functions.money import MONEY, WIDE_MONEY, count_dec, ratio
+from tillbook.functions.money import MONEY, WIDE_MONEY, count_dec, percent_change, ratio
 from tillbook.functions.sqltext import PERIOD, cents, div_half_up, readings_sql
 from tillbook.operators.coupons import period_coupons
 from tillbook.operators.ranking import dense_rank_desc
@@ -146,8 +146,7 @@ def store_weekly_trend(items, heads, start, end) -> DataFrame:
               .agg(F.sum("turnover").cast(WIDE_MONEY).alias("turnover")))
     prev = weekly.select("plant", F.date_add("week", 7).alias("week"),
                          F.col("turnover").alias("prev_turnover"))
-    change = F.round(F.try_divide((F.col("turnover") - F.col("prev_turnover")) * 100,
-                                  F.col("prev_turnover")), 1).cast(MONEY)
+    change = percent_change(F.col("turnover"), F.col("prev_turnover"))
     return (weekly.join(prev, ["plant", "week"], "left")
             .select("plant", "week", "turnover", "prev_turnover", change.alias("change_pct")))
 
@@ -183,9 +182,6 @@ def store_month_over_month(items, heads, traffic, stores, months: list[str]) ->
                     *[F.lag(c).over(w).alias(f"prev_{c}") for c in ("turnover", "bills_num", "traffic")])
          .where(F.col(MONTH_TAG).isin(months)))
 
-    def pct(cur, before):
-        return F.round(F.try_divide((cur - before) * 100, before), 1).cast(MONEY)
-
     def conversion(bills, visits):
         return ratio(count_dec(bills * 100), count_dec(visits), 2)
 
@@ -194,11 +190,11 @@ def store_month_over_month(items, heads, traffic, stores, months: list[str]) ->
     v, pv = F.col("traffic"), F.col("prev_traffic")
     return j.select(
         F.col(MONTH_TAG).alias("month"), "plant",
-        t.alias("turnover"), pt.alias("prev_turnover"), pct(t, pt).alias("turnover_change_pct"),
+        t.alias("turnover"), pt.alias("prev_turnover"), percent_change(t, pt).alias("turnover_change_pct"),
         b.alias("bills_num"), pb.alias("prev_bills_num"),
-        pct(count_dec(b), count_dec(pb)).alias("bills_change_pct"),
+        percent_change(count_dec(b), count_dec(pb)).alias("bills_change_pct"),
         v.alias("traffic"), pv.alias("prev_traffic"),
-        pct(count_dec(v), count_dec(pv)).alias("traffic_change_pct"),
+        percent_change(count_dec(v), count_dec(pv)).alias("traffic_change_pct"),
         conversion(b, v).alias("plant_cr"), conversion(pb, pv).alias("prev_plant_cr"),
         (conversion(b, v) - conversion(pb, pv)).cast(MONEY).alias("plant_cr_change"),
         ratio(t, count_dec(b), 1).alias("bill_avg"), ratio(pt, count_dec(pb), 1).alias("prev_bill_avg"))
@@ -301,7 +297,7 @@ def coupon_receipt_uplift(items, heads, coupons, start, end) -> DataFrame:
                 F.sum(F.when(flag, v)).alias("sw"), F.sum(F.when(~flag, v)).alias("swo")))
     nw, nwo = count_dec(F.col("nw")), count_dec(F.col("nwo"))
     sw, swo = F.col("sw"), F.col("swo")
-    uplift = F.round(F.try_divide((sw * nwo - swo * nw) * 100, swo * nw), 1).cast(MONEY)
+    uplift = percent_change(sw * nwo, swo * nw)
     return per.select("plant", F.col("nw").alias("receipts_with_coupon"),
                       F.col("nwo").alias("receipts_without_coupon"),
                       ratio(sw, nw, 2).alias("avg_value_with_coupon"),

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import in_period, month_group, prune_partitions, tag_months
 from tillbook.functions.money import WIDE_MONEY
 from tillbook.functions.sqltext import PERIOD
-from tillbook.schemas import TABLES
 
 LINE_COLUMNS = ["billnum", "billitem", "material", "qty", "rpa_sat", "calday"]
 
@@ -24,7 +23,7 @@ LINE_COLUMNS = ["billnum", "billitem", "material", "qty", "rpa_sat", "calday"]
 def period_lines(items: DataFrame, start, end) -> DataFrame:
     """Receipt lines dated in the closed period (a stored table is pruned to
     the period's month partitions first)."""
-    items = prune_partitions(items, "calday", start, end, TABLES["bills_item"].bounds)
+    items = prune_partitions(items, start, end)
     return items.where(in_period(F.col("calday"), start, end))
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import (as_date, in_period, month_group, parse_day_first,
                                       prune_partitions, tag_months)
 from tillbook.functions.sqltext import PERIOD, day_first, readings_sql
-from tillbook.schemas import TABLES
 
 
 def readings(traffic: DataFrame) -> DataFrame:
@@ -27,7 +26,7 @@ def readings(traffic: DataFrame) -> DataFrame:
 def period_readings(traffic: DataFrame, start, end) -> DataFrame:
     """Readings whose parsed day lies in the closed period (a stored table is
     pruned to the period's month partitions first)."""
-    traffic = prune_partitions(traffic, "date", start, end, TABLES["traffic"].bounds)
+    traffic = prune_partitions(traffic, start, end)
     return readings(traffic).where(in_period(F.col("day"), start, end))
 
 

@@ -243,9 +243,11 @@ def _parsed_feeds(spark, folder) -> DataFrame:
 
 def csv_reject_report(spark, folder) -> DataFrame:
     parsed = _parsed_feeds(spark, folder)
-    return (parsed.groupBy("file_name")
-            .agg(F.count(F.lit(1)).alias("data_lines"),
-                 F.count_if(F.col("reason").isNull()).alias("good_lines"),
+    # A file that holds a header alone has a row too.
+    files = Tables(spark, folder).feed_lines.where(F.col("file_name").isin(*csvline.FEED_FIELDS))
+    return (files.select("file_name").distinct().join(parsed, "file_name", "left").groupBy("file_name")
+            .agg(F.count("line_no").alias("data_lines"),
+                 F.count_if(F.col("line_no").isNotNull() & F.col("reason").isNull()).alias("good_lines"),
                  F.count_if(F.col("reason").isNotNull()).alias("rejected_lines"))
             .withColumn("passes", F.col("rejected_lines") < 10))
 

@@ -2,10 +2,9 @@
 
 Monthly load.  The whole calendar months that a load window covers are
 replaced from the source in one pass: the source is read once with its
-declared schema, every row is tagged with its month, rows of the loaded
-months are staged, the staged rows are checked (each lies in its month,
-text fits its declared length), and only then are those months of the
-stored table replaced.  A loaded month without source rows becomes empty;
+declared schema, every row is tagged with its month and checked while it is
+written (it lies in its month, text fits its declared length), and only when
+all rows passed are those months of the stored table replaced.  A loaded month without source rows becomes empty;
 months outside the window never change; NULL dates are never loaded.
 
 Full load.  A delivered CSV file (one row per physical line) is parsed by
@@ -22,7 +21,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions import csvline
@@ -46,9 +46,6 @@ class LoadResult:
     rows_by_month: dict[str, int] = field(default_factory=dict)
     rejected: int = 0
 
-    def as_row(self) -> dict:
-        return {"table": self.table, "total_rows": self.total_rows, "rejected": self.rejected}
-
 
 def normalize_source(source: DataFrame, spec: TableSpec) -> DataFrame:
     """Bring a source to the stored schema.  Counter readings arrive as
@@ -90,20 +87,31 @@ def _check_months(spec: TableSpec, months: list[str]) -> None:
         raise LoadError(f"{spec.name}: months {outside} lie outside the table's partitions")
 
 
-def violation_checks(spec: TableSpec) -> list:
-    """Aggregates counting staged rows that a check refuses: a row outside
-    its partition's month, or text longer than its declared length."""
+def violation_checks(spec: TableSpec) -> dict[str, Column]:
+    """Conditions under which a row is refused: it lies outside its
+    partition's month, or text is longer than its declared length."""
     d = F.col(spec.date_column)
-    wrong_month = d.isNull() | (month_key(d) != F.col(storage.PARTITION_COLUMN))
-    checks = [F.count_if(wrong_month).alias("outside_month")]
+    checks = {"outside_month": d.isNull() | (month_key(d) != F.col(storage.PARTITION_COLUMN))}
     for col, limit in spec.text_limits.items():
-        checks.append(F.count_if(F.length(col) > limit).alias(f"{col}_too_long"))
+        checks[f"{col}_too_long"] = F.coalesce(F.length(col) > limit, F.lit(False))
     return checks
 
 
-def violations(staged: DataFrame, spec: TableSpec) -> DataFrame:
-    """Per check, how many staged rows fail it."""
-    return staged.agg(*violation_checks(spec))
+def violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per check, how many rows fail it."""
+    return rows.agg(*[F.count_if(c).alias(name) for name, c in violation_checks(spec).items()])
+
+
+REFUSED = "row refused by check"
+
+
+def checked(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """``rows`` whose write fails at the first row that a check refuses."""
+    month = F.col(storage.PARTITION_COLUMN)
+    guard = month
+    for name, refused in violation_checks(spec).items():
+        guard = F.when(refused, F.raise_error(F.lit(f"{REFUSED} {name}")).cast("string")).otherwise(guard)
+    return rows.withColumn(storage.PARTITION_COLUMN, guard)
 
 
 def load_months(spark: SparkSession, source: DataFrame, table: str, warehouse: str,
@@ -125,23 +133,16 @@ def load_months(spark: SparkSession, source: DataFrame, table: str, warehouse: s
         return LoadResult(table, target, spark.table(name).count())
 
     rows = window_slice(normalize_source(source, spec), spec.date_column, months)
-    # Rows per month and the checks on staged rows are measured while the
-    # rows are staged, so no second pass over them is needed.
-    obs = Observation(f"{table}_staging")
-    checks = [F.count_if(F.col(storage.PARTITION_COLUMN) == m).alias(m) for m in months]
-    checks += violation_checks(spec)
-    counted = rows.observe(obs, *checks)
-    staged = storage.stage_bucketed(spark, counted, warehouse, table, spec.schema,
-                                    spec.bucket_column, storage.bucket_count(spark, name))
-    figures = obs.get
-    loaded = {m: int(figures.get(m, 0) or 0) for m in months}
-    failing = {k: v for k, v in figures.items() if k not in loaded and v}
-    if failing:
-        storage.forget_table(spark, staged)
-        raise LoadError(f"{table}: staged rows refused before publishing: {failing}")
-
-    storage.insert_bucketed(spark, spark.table(staged), name, spec.bucket_column, shuffle=False)
-    storage.forget_table(spark, staged)
+    # Rows per month are counted while they are written.
+    obs = Observation(f"{table}_load")
+    counted = rows.observe(obs, *[F.count_if(F.col(storage.PARTITION_COLUMN) == m).alias(m) for m in months])
+    try:
+        storage.insert_bucketed(spark, checked(counted, spec), name, spec.bucket_column)
+    except PySparkException as err:
+        if REFUSED in str(err):
+            raise LoadError(f"{table}: {REFUSED}; the stored months are unchanged") from err
+        raise
+    loaded = {m: int(obs.get.get(m, 0) or 0) for m in months}
     for m, n in loaded.items():
         if n == 0:
             storage.empty_bucketed_partition(spark, name, m)
@@ -174,22 +175,18 @@ def normalize_source_lenient(source: DataFrame, spec: TableSpec) -> DataFrame:
     return source.withColumn("date", parse_day_first(F.col("date")))
 
 
-def partition_layout(source: DataFrame, table: str) -> DataFrame:
-    """How many source rows fall in each partition of the stored table,
-    including the catch-all: table_name, month_key, n_rows."""
+def write_partitioned(source: DataFrame, table: str, target: str,
+                      bounds: tuple[str, str] | None = None) -> None:
+    """Write a fact source month-partitioned.  Rows outside ``bounds`` (by
+    default the table's own) go to the catch-all partition; a table without
+    one fails, and keeps its old rows."""
     spec = TABLES[table]
     src = normalize_source_lenient(source, spec)
-    return (src.groupBy(partition_key(F.col(spec.date_column), spec.bounds).alias("month_key"))
-               .agg(F.count(F.lit(1)).alias("n_rows"))
-               .select(F.lit(table).alias("table_name"), "month_key", "n_rows"))
-
-
-def write_partitioned(source: DataFrame, table: str, target: str) -> None:
-    """Write a fact source month-partitioned with a catch-all partition."""
-    spec = TABLES[table]
-    src = normalize_source_lenient(source, spec)
-    tagged = src.withColumn(storage.PARTITION_COLUMN,
-                            partition_key(F.col(spec.date_column), spec.bounds))
+    key = partition_key(F.col(spec.date_column), bounds or spec.bounds)
+    if not spec.catch_all:
+        key = F.when(key == CATCH_ALL, F.raise_error(F.lit(f"{table}: a date lies outside the table's months"))
+                     .cast("string")).otherwise(key)
+    tagged = src.withColumn(storage.PARTITION_COLUMN, key)
     spark = source.sparkSession
     storage.insert_bucketed(spark, tagged, fact_table(spark, spec, target), spec.bucket_column,
                             whole_table=True)
@@ -210,18 +207,27 @@ def parse_feed(feed_lines: DataFrame, file_name: str) -> DataFrame:
 
 
 def load_full(spark: SparkSession, feed_lines: DataFrame, file_name: str, warehouse: str,
-              reject_limit: int = 10) -> LoadResult:
+              reject_limit: int = 10, bounds: tuple[str, str] | None = None) -> LoadResult:
     """Reload a table in full from its delivered file; fail, keeping the old
-    rows, at ``reject_limit`` malformed lines or a coupon date the table's
-    months cannot hold."""
+    rows, at ``reject_limit`` malformed lines or a coupon date outside
+    ``bounds`` (by default the table's own months)."""
     table = csvline.FEED_TABLES[file_name]
-    spec = TABLES[table]
+    parsed = parse_feed(feed_lines, file_name)
+    staged_path = storage.stage(parsed, warehouse, f"{table}_feed")
+    try:
+        return _publish_feed(spark, staged_path, file_name, warehouse, reject_limit, bounds)
+    finally:
+        storage.discard(spark, staged_path)
+
+
+def _publish_feed(spark: SparkSession, staged_path: str, file_name: str, warehouse: str,
+                  reject_limit: int, bounds: tuple[str, str] | None) -> LoadResult:
+    table = csvline.FEED_TABLES[file_name]
+    spec = TABLES[table] if bounds is None or not TABLES[table].bounds else replace(TABLES[table], bounds=bounds)
     target = f"{warehouse}/{table}"
     names = [f.name for f in spec.schema.fields]
     partitioned = spec.date_column is not None
 
-    parsed = parse_feed(feed_lines, file_name)
-    staged_path = storage.stage(parsed, warehouse, f"{table}_feed")
     staged = spark.read.parquet(staged_path)
 
     checks = [F.count_if(F.col("reason").isNotNull()).alias("rejected")]
@@ -269,11 +275,6 @@ def stored(spark: SparkSession, warehouse: str, table: str, keep_partition: bool
     return df.select(*names)
 
 
-def months_of_table(table: str) -> list[str]:
-    spec = TABLES[table]
-    return months_between_bounds(spec.bounds) + ([CATCH_ALL] if spec.catch_all else [])
-
-
 # Reference SQL (DuckDB, source tables as views under their names) for the
 # default windows: what each load stores or reports.
 

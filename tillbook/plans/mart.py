@@ -58,10 +58,12 @@ def build_store_mart(spark: SparkSession, inputs: MartInputs, warehouse: str,
     lo, hi = as_date(start), as_date(end)
     mart = inputs.mart(lo, hi, strict).select(*MART_COLUMNS)
     with session_conf(spark, BUCKET_JOINS):
-        staged_path = storage.stage(mart.coalesce(1), warehouse, "mart_final")
-    staged = spark.read.schema(MART).parquet(staged_path)
+        staged_path = storage.stage(mart, warehouse, "mart_final")
     target = f"{warehouse}/mart_final"
-    storage.write_table(staged, target)
+    try:
+        storage.write_table(spark.read.schema(MART).parquet(staged_path).repartition(1), target)
+    finally:
+        storage.discard(spark, staged_path)
     return spark.read.schema(MART).parquet(target).count()
 
 
@@ -86,9 +88,12 @@ def upsert_mart_history(spark: SparkSession, inputs: MartInputs, history_path: s
     mart = inputs.mart(lo, hi).select(F.lit(lo).alias("period_start"),
                                       F.lit(hi).alias("period_end"), *MART_COLUMNS)
     with session_conf(spark, BUCKET_JOINS):
-        staged_path = storage.stage(mart.coalesce(1), history_path + "_work", "period")
-    staged = spark.read.parquet(staged_path).select(*HISTORY_KEY, *MART_COLUMNS)
-    storage.replace_partitions(staged, history_path, HISTORY_KEY)
+        staged_path = storage.stage(mart, history_path + "_work", "period")
+    try:
+        staged = spark.read.parquet(staged_path).select(*HISTORY_KEY, *MART_COLUMNS)
+        storage.replace_partitions(staged.repartition(1), history_path, HISTORY_KEY)
+    finally:
+        storage.discard(spark, staged_path)
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:

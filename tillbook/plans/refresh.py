@@ -6,8 +6,10 @@ promotion types, promotions and coupons are reloaded in full from their
 delivered files; then the mart is rebuilt for the period.  Every step is
 idempotent (a month load replaces whole months, a full load replaces the
 whole table, the mart is staged then replaced), and a finished step leaves
-a marker under the run's folder.  A rerun after a stop skips finished steps
-and redoes the rest, so the end state equals that of one uninterrupted run.
+a line in the warehouse's run log.  After a stop, the next call takes up the
+unfinished run: it skips finished steps and redoes the rest, so the end state
+equals that of one uninterrupted run.  After a finished run, the next call
+starts a new one and reads every source again.
 A full load that fails its reject or date check leaves its table as it was
 and is reported, not retried.
 """
@@ -15,9 +17,12 @@ and is reported, not retried.
 from __future__ import annotations
 
 import json
+import time
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook import (DEFAULT_PERIOD_END, DEFAULT_PERIOD_START, DEFAULT_WINDOW_END,
                       DEFAULT_WINDOW_START)
@@ -46,24 +51,43 @@ class RefreshReport:
     skipped: list[str] = field(default_factory=list)
 
 
-def _log_step(spark: SparkSession, run_folder: str, step: str, report: dict) -> None:
-    """Append one row to the run's step log; each append commits atomically."""
-    spark.createDataFrame([(step, json.dumps(report))], "step string, report string") \
-        .coalesce(1).write.mode("append").json(run_folder)
+LOG = "dates string, run string, at double, step string, report string"
 
 
-def _finished_steps(spark: SparkSession, run_folder: str) -> dict[str, dict]:
-    """Steps the run has finished, with what each reported.  The log is
-    created when a run starts, so reading it never meets a missing folder."""
-    _log_step(spark, run_folder, "_started", {})
-    rows = spark.read.schema("step string, report string").json(run_folder).collect()
-    return {r["step"]: json.loads(r["report"]) for r in rows if r["step"] != "_started"}
+@dataclass
+class RunLog:
+    """The warehouse's log: a row for every step that a run has finished.
+    Each append commits at once."""
+
+    spark: SparkSession
+    folder: str
+    dates: str
+    run: str = ""
+
+    def add(self, step: str, report: dict) -> None:
+        row = (self.dates, self.run, time.time(), step, json.dumps(report))
+        self.spark.createDataFrame([row], LOG).coalesce(1).write.mode("append").json(self.folder)
+
+    def open(self) -> dict[str, dict]:
+        """Take up the last run for these dates if it did not finish, else start a
+        new one.  Returns the finished steps with what each reported."""
+        self.spark.createDataFrame([], LOG).write.mode("ignore").json(self.folder)
+        rows = self.spark.read.schema(LOG).json(self.folder).where(F.col("dates") == self.dates)
+        last = rows.orderBy(F.desc("at")).first()
+        if last is None or last["step"] == STEPS[-1]:
+            self.run = uuid.uuid4().hex[:12]
+            return {}
+        self.run = last["run"]
+        return {r["step"]: json.loads(r["report"]) for r in rows.where(F.col("run") == self.run).collect()}
 
 
 def seed_warehouse(spark: SparkSession, source, warehouse: str, tables: list[str]) -> None:
     """Copy currently loaded tables into the warehouse layout, for example
-    when a warehouse takes over tables kept elsewhere."""
+    when a warehouse takes over tables kept elsewhere.  Tables that the
+    warehouse already holds stay as they are."""
     for table in tables:
+        if storage.exists(spark, f"{warehouse}/{table}"):
+            continue
         spec = TABLES[table]
         df = source.read(spark, table)
         if spec.date_column:
@@ -75,27 +99,25 @@ def seed_warehouse(spark: SparkSession, source, warehouse: str, tables: list[str
 def refresh_warehouse(spark: SparkSession, facts, feed_lines: DataFrame, warehouse: str,
                       window_start=DEFAULT_WINDOW_START, window_end=DEFAULT_WINDOW_END,
                       period_start=DEFAULT_PERIOD_START, period_end=DEFAULT_PERIOD_END,
-                      run_id: str | None = None, stop_after: str | None = None,
-                      reject_limit: int = 10) -> RefreshReport:
+                      stop_after: str | None = None, reject_limit: int = 10,
+                      bounds: tuple[str, str] | None = None) -> RefreshReport:
     """Run (or resume) the refresh into ``warehouse``.
 
     ``facts`` reads the remote fact tables (``read(spark, table)``);
-    ``feed_lines`` holds the delivered files.  ``run_id`` names the run whose
-    finished steps a rerun may skip; by default it is derived from the
-    window and period.
+    ``feed_lines`` holds the delivered files.  ``bounds`` is the half-open range
+    of months that the tables may hold, by default that of each table.
     """
     ws, we = as_date(window_start), as_date(window_end)
     ps, pe = as_date(period_start), as_date(period_end)
-    run_id = run_id or f"{ws:%Y%m%d}-{we:%Y%m%d}-{ps:%Y%m%d}-{pe:%Y%m%d}"
-    run_folder = f"{warehouse}/_runs/{run_id}"
+    log = RunLog(spark, f"{warehouse}/_runs", f"{ws:%Y%m%d}-{we:%Y%m%d}-{ps:%Y%m%d}-{pe:%Y%m%d}")
+    finished = log.open()
     report = RefreshReport()
-    finished = _finished_steps(spark, run_folder)
 
     def step(name, work):
         done = finished.get(name)
         if done is None:
             done = work()
-            _log_step(spark, run_folder, name, done)
+            log.add(name, done)
         else:
             report.skipped.append(name)
         if "count" in done:
@@ -107,12 +129,13 @@ def refresh_warehouse(spark: SparkSession, facts, feed_lines: DataFrame, warehou
 
     for name, table in MONTH_STEPS:
         step(name, lambda t=table: {"count": loads.load_months(
-            spark, facts.read(spark, t), t, warehouse, ws, we).total_rows})
+            spark, facts.read(spark, t), t, warehouse, ws, we, bounds).total_rows})
 
     for name, file_name in FULL_STEPS:
         def full(f=file_name):
             try:
-                return {"count": loads.load_full(spark, feed_lines, f, warehouse, reject_limit).total_rows}
+                return {"count": loads.load_full(spark, feed_lines, f, warehouse, reject_limit,
+                                                 bounds).total_rows}
             except loads.LoadError as err:
                 table = loads.csvline.FEED_TABLES[f]
                 return {"count": loads.stored(spark, warehouse, table).count(), "failure": str(err)}

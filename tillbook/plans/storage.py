@@ -2,18 +2,19 @@
 
 A table is a folder.  A month-partitioned table has one ``month=yyyy-MM``
 sub-folder per month plus ``month=def`` for everything outside its bounds.
-Jobs never write a published table directly from a source: they stage the
-full result in a fresh folder first, check it there, and only then replace
-the published rows, so a failed check leaves the old contents in place.
+A failed check leaves a table as it was.  Fact loads check each row while
+they write, and Spark puts new months in place only when every task has ended
+well.  Smaller tables are staged in a fresh folder, checked there and then
+published, and the staged copy is removed.
 
 Fact tables are also bucketed by their join key (``billnum`` for receipts
 and coupons, ``frame_id`` for counter readings).  Bucketing lives in the
 session catalog, so such a table is a catalog table over its folder: every
 month holds one file per bucket, and a query that aggregates or joins on
 the key reads the buckets in place instead of shuffling the table.  The
-bucket count is fixed when the table is first registered, from the
-session's ``spark.sql.shuffle.partitions``, so joins and aggregations that
-follow use the same partitioning.
+bucket count is fixed when the table is first made, from the session's
+``spark.sql.shuffle.partitions``, and kept in a file beside the table, so a
+later session with another setting reads the same buckets.
 """
 
 from __future__ import annotations
@@ -47,12 +48,6 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
      .option("partitionOverwriteMode", "dynamic").parquet(path))
 
 
-def clear_partition(spark: SparkSession, path: str, schema: T.StructType, value: str) -> None:
-    """Make one month of a partitioned table empty."""
-    empty = spark.createDataFrame([], schema)
-    _writer(empty, None).mode("overwrite").parquet(f"{path}/{PARTITION_COLUMN}={value}")
-
-
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                partitioned: bool = False) -> DataFrame:
     """The stored rows; a table never written reads as empty.  For a
@@ -77,6 +72,35 @@ def stage(df: DataFrame, warehouse: str, label: str,
     return path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``stage`` made in this run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def _kept_buckets(spark: SparkSession, path: str, wanted: int) -> int:
+    """The bucket count kept for the table at ``path``; ``wanted`` is kept when
+    there is none yet."""
+    folder, _, table = path.rstrip("/").rpartition("/")
+    layout = f"{folder}/_layout/{table}"
+    try:
+        kept = spark.read.schema("buckets int").json(layout).first()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        kept = None
+    if kept:
+        return kept["buckets"]
+    spark.createDataFrame([(wanted,)], "buckets int").coalesce(1).write.mode("overwrite").json(layout)
+    return wanted
+
+
 def catalog_name(path: str, label: str) -> str:
     """Catalog name of the table kept at ``path``: the label and a digest of
     the path, so tables of different warehouses never share a name."""
@@ -87,12 +111,12 @@ def bucketed_table(spark: SparkSession, path: str, label: str, schema: T.StructT
                    bucket_column: str, buckets: int | None = None) -> str:
     """Register (once per catalog) the month-partitioned table at ``path``,
     bucketed and sorted by ``bucket_column``, and return its name.  Months
-    already stored in the folder are picked up.  ``buckets`` defaults to the
-    session's shuffle partition count."""
+    already stored in the folder are picked up.  ``buckets`` counts for a new
+    table only and defaults to the session's shuffle partition count."""
     name = catalog_name(path, label)
     if spark.catalog.tableExists(name):
         return name
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = _kept_buckets(spark, path, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(f"""
         CREATE TABLE IF NOT EXISTS {name} ({cols}, `{PARTITION_COLUMN}` STRING)
@@ -116,16 +140,13 @@ def bucket_count(spark: SparkSession, name: str) -> int:
 
 
 def insert_bucketed(spark: SparkSession, df: DataFrame, name: str, bucket_column: str,
-                    whole_table: bool = False, shuffle: bool = True) -> None:
+                    whole_table: bool = False) -> None:
     """Publish ``df`` into a bucketed table: replace only the months ``df``
     has rows for, or every month when ``whole_table``.  Rows are first
     hash-partitioned into the table's buckets, so each task writes one file
-    per month; rows read from a table with the same buckets are already
-    grouped that way and skip the shuffle (``shuffle=False``)."""
+    per month.  If a task fails, the old rows stay."""
     columns = spark.table(name).columns
-    rows = df.select(*columns)
-    if shuffle:
-        rows = rows.repartition(bucket_count(spark, name), bucket_column)
+    rows = df.select(*columns).repartition(bucket_count(spark, name), bucket_column)
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     spark.conf.set(key, "static" if whole_table else "dynamic")
@@ -146,19 +167,3 @@ def empty_bucketed_partition(spark: SparkSession, name: str, value: str) -> None
                   f"SELECT {', '.join(columns)} FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
-
-
-def stage_bucketed(spark: SparkSession, df: DataFrame, warehouse: str, label: str,
-                   schema: T.StructType, bucket_column: str, buckets: int) -> str:
-    """Write ``df`` to a fresh staging table laid out like its target (month
-    partitions, the same buckets) and return the staging table's name; the
-    target is later filled from it without another shuffle."""
-    path = f"{warehouse}/_staging/{label}-{uuid.uuid4().hex[:12]}"
-    name = bucketed_table(spark, path, f"{label}_staging", schema, bucket_column, buckets)
-    insert_bucketed(spark, df, name, bucket_column, whole_table=True)
-    return name
-
-
-def forget_table(spark: SparkSession, name: str) -> None:
-    """Drop a staging table's catalog entry; its files stay where they are."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")

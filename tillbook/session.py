@@ -39,15 +39,6 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path`` when it is one, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else None
-
-
 def cut_lineage(df):
     """Write ``df`` to the shared checkpoint folder and return a frame that
     reads it back, so later jobs over it do not recompute its plan."""

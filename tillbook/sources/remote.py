@@ -36,41 +36,53 @@ class ParquetSource:
         return read_table(spark, self.folder, table)
 
 
+@dataclass(frozen=True)
+class Split:
+    """How a remote table is read in parallel: ranges of a numeric ``column``
+    between ``bounds``, or ``predicates``, one filter per task."""
+
+    column: str | None = None
+    bounds: tuple[int, int] = (0, 0)
+    partitions: int = 8
+    predicates: tuple[str, ...] = ()
+
+
 @dataclass
 class JdbcSource:
     """A remote database reached over JDBC.
 
-    ``tables`` maps a table name to the remote table.  ``split_column`` with
-    ``bounds`` and ``partitions`` splits the read over executors by ranges
-    of a numeric column; ``predicates`` gives explicit per-split filters
-    instead (for example one per day), which the database evaluates.
+    ``tables`` maps a table name to the remote table, ``splits`` to how it is
+    read in parallel, and ``filters`` to a condition that the database
+    evaluates, so rows it excludes never travel: counter readings hold their
+    date as text, which Spark cannot filter there.
     """
 
     url: str
     properties: dict = field(default_factory=dict, repr=False)
-    tables: dict = field(default_factory=dict)
-    split_column: str | None = None
-    bounds: tuple[int, int] | None = None
-    partitions: int = 8
-    predicates: list[str] | None = None
+    tables: dict[str, str] = field(default_factory=dict)
+    splits: dict[str, Split] = field(default_factory=dict)
+    filters: dict[str, str] = field(default_factory=dict)
     fetch_size: int = 10000
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        schema = SOURCE_SCHEMAS[table]
+    def options(self, table: str) -> dict:
+        """What Spark's JDBC reader is called with for ``table``."""
         remote = self.tables.get(table, table)
-        props = dict(self.properties)
-        props.setdefault("fetchsize", str(self.fetch_size))
-        props["customSchema"] = _ddl(schema)
-        reader = spark.read
-        if self.predicates:
-            df = reader.jdbc(self.url, remote, predicates=self.predicates, properties=props)
-        elif self.split_column and self.bounds:
-            df = reader.jdbc(self.url, remote, column=self.split_column,
-                             lowerBound=self.bounds[0], upperBound=self.bounds[1],
-                             numPartitions=self.partitions, properties=props)
-        else:
-            df = reader.jdbc(self.url, remote, properties=props)
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        if table in self.filters:
+            remote = f"(SELECT * FROM {remote} WHERE {self.filters[table]}) AS {table}"
+        properties = {"fetchsize": str(self.fetch_size), **self.properties,
+                      "customSchema": _ddl(SOURCE_SCHEMAS[table])}
+        options = {"url": self.url, "table": remote, "properties": properties}
+        split = self.splits.get(table, Split())
+        if split.predicates:
+            options["predicates"] = list(split.predicates)
+        elif split.column:
+            options |= {"column": split.column, "lowerBound": split.bounds[0],
+                        "upperBound": split.bounds[1], "numPartitions": split.partitions}
+        return options
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        df = spark.read.jdbc(**self.options(table))
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in SOURCE_SCHEMAS[table].fields])
 
 
 def feed_lines_from_files(spark: SparkSession, paths: list[str]) -> DataFrame:
