@@ -21,16 +21,16 @@ def _whole(numerator: Column, denominator: Column) -> Column:
     return ((numerator - numerator % denominator) / denominator).cast("decimal(38,0)")
 
 
-def ratio(numerator: Column, denominator: Column, places: int) -> Column:
+def ratio(numerator: Column, denominator: Column, places: int, kind: str = MONEY) -> Column:
     """``numerator / denominator`` rounded half away from zero to ``places``
-    and stored as ``decimal(17,2)``; NULL when either is NULL or the
-    denominator is zero.  Division of wide decimals would keep six places, so
-    the remainder decides the last one."""
+    and stored as ``kind``; NULL when either is NULL or the denominator is
+    zero.  Division of wide decimals would keep six places, so the remainder
+    decides the last one."""
     size, by = F.abs(numerator) * F.lit(10 ** places), F.abs(denominator)
     up = F.when(size % by * 2 >= by, 1).otherwise(0)
     sign = F.when((numerator < 0) == (denominator < 0), 1).otherwise(-1)
     value = (_whole(size, by) + up).cast("decimal(28,0)") * sign
-    return F.when(denominator != 0, (value * F.lit(Decimal(1).scaleb(-places))).cast(MONEY))
+    return F.when(denominator != 0, (value * F.lit(Decimal(1).scaleb(-places))).cast(kind))
 
 
 def percent_change(now: Column, before: Column) -> Column:

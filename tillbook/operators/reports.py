@@ -305,6 +305,31 @@ def coupon_receipt_uplift(items, heads, coupons, start, end) -> DataFrame:
                       uplift.alias("uplift_pct"))
 
 
+def _hour(time, pattern: str):
+    """Hour of a time of day written as digits; NULL where it is none."""
+    hour = F.substring(F.lpad(time, 6, "0"), 1, 2).cast("int")
+    return F.when(time.rlike(pattern), F.when(F.substring(F.lpad(time, 6, "0"), 1, 2) < "24", hour))
+
+
+def store_hour_conversion(stores, items, heads, times, traffic, start, end) -> DataFrame:
+    """Receipts per hundred visitors of known stores by hour of day.
+
+    A receipt counts at its earliest till time; one without a time is left
+    out.  Hours with receipts or readings have a row."""
+    hours = (times.select("billnum", _hour(F.col("time"), "^[0-9]{5,6}$").alias("hour"))
+             .where(F.col("hour").isNotNull()).groupBy("billnum").agg(F.min("hour").alias("hour")))
+    receipts = receipt_totals(items, start, end).select("billnum").join(hours, "billnum")
+    bills = (receipts.join(heads.select("billnum", "plant").distinct(), "billnum")
+             .groupBy("plant", "hour").agg(F.count(F.lit(1)).alias("bills_num")))
+    visits = (period_readings(traffic, start, end)
+              .withColumn("hour", _hour(F.col("time"), "^[0-9]{6}$")).where(F.col("hour").isNotNull())
+              .groupBy("plant", "hour").agg(F.sum("quantity").alias("traffic")))
+    both = bills.join(visits, ["plant", "hour"], "full").join(_known_plants(stores), "plant")
+    count = F.coalesce("bills_num", F.lit(0)).cast("bigint")
+    return both.select("plant", "hour", count.alias("bills_num"), "traffic",
+                       ratio(count_dec(count * 100), count_dec(F.col("traffic")), 2).alias("plant_cr"))
+
+
 def _known_plants(stores) -> DataFrame:
     return stores.where(F.col("plant").isNotNull()).select("plant").distinct()
 
@@ -527,3 +552,16 @@ SELECT plant, nw AS receipts_with_coupon, nwo AS receipts_without_coupon,
                     cents('swo') + ' * nw', 1)}::DECIMAL(17,2) AS uplift_pct
 FROM a
 """
+
+STORE_HOUR_CONVERSION_SQL = f"""
+WITH h AS (SELECT billnum, MIN(lpad(time, 6, '0')[1:2]::INT) AS hour FROM bills_time
+           WHERE regexp_full_match(time, '[0-9]{{5,6}}') AND lpad(time, 6, '0')[1:2] < '24' GROUP BY 1),
+b AS (SELECT plant, hour, COUNT(DISTINCT billnum) AS bills
+      FROM bills_item i JOIN bills_head USING (billnum) JOIN h USING (billnum)
+      WHERE i.calday {PERIOD} GROUP BY 1, 2),
+v AS (SELECT plant, time[1:2]::INT AS hour, SUM(quantity) AS visits FROM ({readings_sql()})
+      WHERE day {PERIOD} AND regexp_full_match(time, '[0-9]{{6}}') AND time[1:2] < '24' GROUP BY 1, 2)
+SELECT plant, hour, COALESCE(bills, 0) AS bills_num, visits::BIGINT AS traffic,
+       {div_half_up('COALESCE(bills, 0) * 100', 'visits', 2)}::DECIMAL(17,2) AS plant_cr
+FROM b FULL JOIN v USING (plant, hour) WHERE plant IN (SELECT plant FROM stores)
+"""

@@ -20,7 +20,7 @@ from tillbook.functions import csvline
 from tillbook.functions.dates import month_key
 from tillbook.operators import approx, baskets, coupons, quality, reports, sales, traffic
 from tillbook.operators.forecast import weekday_forecast
-from tillbook.plans import loads, mart, refresh, storage
+from tillbook.plans import loads, mart, refresh, storage, yearly
 from tillbook.session import new_run_folder
 from tillbook.sources.remote import ParquetSource
 from tillbook.sources.tables import Tables
@@ -61,6 +61,36 @@ def store_mart_history_upsert(spark, folder, periods=(("2021-01-01", "2021-01-31
     return mart.read_history(spark, history)
 
 
+# ------------------------------------------------- against the year before
+
+def _with_archive(t: Tables, name: str) -> DataFrame:
+    """A fact table together with its rows of the year before."""
+    return getattr(t, name).unionByName(getattr(t, f"{name}_archive"))
+
+
+def _all_years(spark, folder) -> mart.MartInputs:
+    t = Tables(spark, folder)
+    facts = [_with_archive(t, name) for name in ("bills_item", "bills_head", "traffic", "coupons")]
+    return mart.MartInputs(*facts, t.promos, t.stores)
+
+
+def store_mart_year_over_year(spark, folder, start=S, end=E) -> DataFrame:
+    return yearly.mart_year_over_year(_all_years(spark, folder), start, end)
+
+
+def turnover_change_drivers(spark, folder, start=S, end=E) -> DataFrame:
+    return yearly.turnover_drivers(_all_years(spark, folder), start, end)
+
+
+def assortment_changes(spark, folder, start=S, end=E) -> DataFrame:
+    return yearly.assortment_changes(_with_archive(Tables(spark, folder), "bills_item"), start, end)
+
+
+def store_hour_conversion(spark, folder, start=S, end=E) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.store_hour_conversion(t.stores, t.bills_item, t.bills_head, t.bills_time, t.traffic, start, end)
+
+
 # ------------------------------------------------------------ mart branches
 
 def sales_by_store(spark, folder, start=S, end=E) -> DataFrame:

@@ -108,6 +108,12 @@ SOURCE_SCHEMAS = {
     "promos": PROMOS,
     "promo_types": PROMO_TYPES,
     "feed_lines": FEED_LINES,
+    "bills_time": T.StructType([T.StructField("billnum", T.LongType()), T.StructField("time", T.StringType())]),
+    # The year before, in tables of its own.
+    "bills_item_archive": BILLS_ITEM,
+    "bills_head_archive": BILLS_HEAD,
+    "traffic_archive": TRAFFIC_SOURCE,
+    "coupons_archive": COUPONS,
 }
 
 
