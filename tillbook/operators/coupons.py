@@ -127,6 +127,20 @@ def match_audit(coupons, promos, items, start, end) -> DataFrame:
                   F.count_distinct("coupon_num").alias("distinct_numbers")))
 
 
+def overdiscounts(coupons, promos, items, start, end) -> DataFrame:
+    """Surviving coupons that took off more than the highest unit price their
+    product has on their receipt."""
+    s = surviving_coupons(coupons, promos, items, start, end).where(F.col("discount").isNotNull())
+    # The whole of one unit's price is a discount of 100 percent.
+    price = coupon_discount(F.lit("002"), F.lit(100).cast("bigint"), F.col("rpa_sat"), F.col("qty"))
+    prices = (items.where(F.col("qty") > 0).groupBy("billnum", "material")
+              .agg(F.max(price).alias("unit_price")))
+    return (s.join(prices, ["billnum", "material"]).where(F.col("discount") > F.col("unit_price"))
+            .select("coupon_num", "plant", "billnum", "material", round_money(F.col("discount")).alias("discount"),
+                    round_money(F.col("unit_price")).alias("unit_price"),
+                    round_money(F.col("discount") - F.col("unit_price")).alias("excess")))
+
+
 def promo_performance(coupons, promos, items, start, end) -> DataFrame:
     s = surviving_coupons(coupons, promos, items, start, end)
     return (s.groupBy("promo_id")
@@ -289,3 +303,13 @@ SELECT plant, COUNT(*)::BIGINT AS coupons,
        MAX(lag)::INTEGER AS max_lag_days
 FROM c GROUP BY plant
 """
+
+COUPON_OVERDISCOUNTS_SQL = f"""
+WITH s AS ({surviving_coupons_sql()}),
+u AS (SELECT billnum, material, MAX((rpa_sat * 100)::HUGEINT * 10000000000000000 // qty) AS price18
+      FROM bills_item WHERE qty > 0 GROUP BY 1, 2)
+SELECT coupon_num, plant, billnum, material, {discount_cents('disc18')}::DECIMAL(17,2) AS discount,
+       {discount_cents('price18')}::DECIMAL(17,2) AS unit_price,
+       {discount_cents('(disc18 - price18)')}::DECIMAL(17,2) AS excess
+FROM s JOIN u USING (billnum, material) WHERE disc18 > price18
+"""

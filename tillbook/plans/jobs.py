@@ -138,6 +138,11 @@ def coupon_redemption_lag(spark, folder, start=S, end=E) -> DataFrame:
     return coupons.redemption_lag(t.coupons, t.bills_head, start, end)
 
 
+def coupon_overdiscounts(spark, folder, start=S, end=E) -> DataFrame:
+    t = Tables(spark, folder)
+    return coupons.overdiscounts(t.coupons, t.promos, t.bills_item, start, end)
+
+
 def promo_performance(spark, folder, start=S, end=E) -> DataFrame:
     t = Tables(spark, folder)
     return coupons.promo_performance(t.coupons, t.promos, t.bills_item, start, end)
@@ -282,6 +287,16 @@ def csv_reject_report(spark, folder) -> DataFrame:
             .withColumn("passes", F.col("rejected_lines") < 10))
 
 
+def delivery_changes(spark, folder) -> DataFrame:
+    """What the delivered files would change in the loaded tables."""
+    t = Tables(spark, folder)
+    keys = {"stores": "plant", "promo_types": "promo_type", "promos": "promo_id", "coupons": "coupon_num"}
+    parts = [loads.delivery_changes(
+        getattr(t, table), loads.parse_feed(t.feed_lines, f"{table}.csv").where(F.col("reason").isNull()), table, key)
+        for table, key in keys.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def csv_rejected_lines(spark, folder, quarantine: str | None = None) -> DataFrame:
     """Write every malformed delivered line to a quarantine table and return it."""
     quarantine = quarantine or new_run_folder(spark, "quarantine")

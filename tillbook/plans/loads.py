@@ -206,6 +206,23 @@ def parse_feed(feed_lines: DataFrame, file_name: str) -> DataFrame:
     return csvline.parse_lines(feed_file(feed_lines, file_name), csvline.FEED_FIELDS[file_name])
 
 
+def delivery_changes(loaded: DataFrame, delivered: DataFrame, table: str, key: str) -> DataFrame:
+    """Keys whose rows a reload would add, remove or change, with the number of
+    rows before and after.  Equal rows are counted first, so only different ones
+    meet at their key."""
+    columns = [f.name for f in TABLES[table].schema.fields]
+    sides = (loaded.select(*columns, F.lit(1).alias("_old"), F.lit(0).alias("_new"))
+             .unionByName(delivered.select(*columns, F.lit(0).alias("_old"), F.lit(1).alias("_new"))))
+    rows = sides.groupBy(*columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+    return (rows.groupBy(F.col(key).alias("row_key"))
+            .agg(F.sum("_old").alias("loaded_rows"), F.sum("_new").alias("delivered_rows"),
+                 F.bool_or(F.col("_old") != F.col("_new")).alias("_differs"))
+            .where("_differs")
+            .select(F.lit(table).alias("table_name"), "row_key", "loaded_rows", "delivered_rows",
+                    F.when(F.col("loaded_rows") == 0, "added").when(F.col("delivered_rows") == 0, "removed")
+                    .otherwise("changed").alias("change")))
+
+
 def load_full(spark: SparkSession, feed_lines: DataFrame, file_name: str, warehouse: str,
               reject_limit: int = 10, bounds: tuple[str, str] | None = None) -> LoadResult:
     """Reload a table in full from its delivered file; fail, keeping the old
