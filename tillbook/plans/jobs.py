@@ -20,7 +20,7 @@ from tillbook.functions import csvline
 from tillbook.functions.dates import month_key
 from tillbook.operators import approx, baskets, coupons, quality, reports, sales, traffic
 from tillbook.operators.forecast import weekday_forecast
-from tillbook.plans import loads, mart, refresh, storage, yearly
+from tillbook.plans import backfill, loads, mart, refresh, storage, yearly
 from tillbook.session import new_run_folder
 from tillbook.sources.remote import ParquetSource
 from tillbook.sources.tables import Tables
@@ -78,6 +78,14 @@ def store_mart_year_over_year(spark, folder, start=S, end=E) -> DataFrame:
     return yearly.mart_year_over_year(_all_years(spark, folder), start, end)
 
 
+def backfill_warehouse(spark, folder, first="2020-01", last="2021-03", warehouse=None) -> DataFrame:
+    """Load all months of the range, then build the mart of each from what is
+    stored; returns the stored marts."""
+    warehouse = warehouse or new_run_folder(spark, "warehouse")
+    backfill.backfill(spark, _all_years(spark, folder), warehouse, first, last)
+    return backfill.stored_marts(spark, warehouse)
+
+
 def turnover_change_drivers(spark, folder, start=S, end=E) -> DataFrame:
     return yearly.turnover_drivers(_all_years(spark, folder), start, end)
 
