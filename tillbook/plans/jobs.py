@@ -18,7 +18,7 @@ from tillbook import (DEFAULT_PERIOD_END, DEFAULT_PERIOD_START, DEFAULT_WINDOW_E
                       DEFAULT_WINDOW_START)
 from tillbook.functions import csvline
 from tillbook.functions.dates import month_key
-from tillbook.operators import approx, baskets, coupons, quality, reports, sales, traffic
+from tillbook.operators import approx, baskets, cleaning, coupons, demand, quality, reports, sales, traffic
 from tillbook.operators.forecast import weekday_forecast
 from tillbook.plans import backfill, loads, mart, refresh, storage, yearly
 from tillbook.session import new_run_folder
@@ -61,6 +61,30 @@ def store_mart_history_upsert(spark, folder, periods=(("2021-01-01", "2021-01-31
     return mart.read_history(spark, history)
 
 
+CLEANED = ("bills_item", "bills_head", "traffic", "coupons", "promos", "stores")
+
+
+def removed_delivery_rows(spark, folder, warehouse: str | None = None) -> DataFrame:
+    """Set aside repeated rows and counter glitches of the mart's tables under
+    ``<warehouse>/removed``, and count them per table and reason."""
+    warehouse = warehouse or new_run_folder(spark, "cleaning")
+    t = Tables(spark, folder)
+    removed = {}
+    for name in CLEANED:
+        path = f"{warehouse}/removed/{name}"
+        storage.write_table(cleaning.set_aside(getattr(t, name)), path)
+        removed[name] = spark.read.parquet(path)
+    return cleaning.removal_counts(removed)
+
+
+def cleaned_store_mart(spark, folder, start=S, end=E) -> DataFrame:
+    """The store mart from tables without repeated rows and counter glitches,
+    beside the figures that the tables as delivered give."""
+    t = Tables(spark, folder)
+    clean = mart.MartInputs(*[cleaning.cleaned(getattr(t, name)) for name in CLEANED])
+    return cleaning.beside_raw(clean.mart(start, end), t.bills_item, t.bills_head, t.traffic, start, end)
+
+
 # ------------------------------------------------- against the year before
 
 def _with_archive(t: Tables, name: str) -> DataFrame:
@@ -502,3 +526,17 @@ def approx_heavy_materials(spark, folder, start=S, end=E, phi=0.01, eps=0.001) -
 
 def visitor_forecast(spark, folder, start=S, end=E, horizon_days=28, history_weeks=4) -> DataFrame:
     return weekday_forecast(Tables(spark, folder).traffic, start, end, horizon_days, history_weeks)
+
+
+def material_demand_forecast(spark, folder, start="2020-01-01", end=E) -> DataFrame:
+    """Units of each product that each store should sell in the four weeks
+    after the period."""
+    t = Tables(spark, folder)
+    return demand.demand_forecast(_with_archive(t, "bills_item"), _with_archive(t, "bills_head"), start, end)
+
+
+def material_demand_errors(spark, folder, start="2020-01-01", end=E) -> DataFrame:
+    """The demand forecast's error on the period's last four weeks, beside that
+    of each pair's plain mean."""
+    t = Tables(spark, folder)
+    return demand.forecast_errors(_with_archive(t, "bills_item"), _with_archive(t, "bills_head"), start, end)
