@@ -12,7 +12,7 @@ from tillbook.streaming import coupons as stream_coupons
 from tillbook.streaming import receipts as stream_receipts
 from tillbook.streaming import traffic as stream_traffic
 from tillbook.session import session_conf
-from tillbook.streaming.common import drain, stream_table
+from tillbook.streaming.common import drain, start_update_stream, stream_table
 
 FEED = [
     ("stores.csv", 1, "plant;txt"), ("stores.csv", 2, "M001;Central"), ("stores.csv", 3, "M002;North"),
@@ -147,10 +147,10 @@ def test_sales_totals_with_heads_arriving_late(spark, scratch):
     def run():
         q1 = stream_receipts.start_update_stream(
             stream_receipts.line_state(stream_table(spark, lines, BILLS_ITEM, 1), "2021-01-01", "2021-02-28"),
-            None, f"{work}/lines", f"{work}/ck-lines")
+            ["billnum"], f"{work}/lines", f"{work}/ck-lines")
         q2 = stream_receipts.start_update_stream(
             stream_receipts.head_state(stream_table(spark, heads, BILLS_HEAD, 1)),
-            None, f"{work}/heads", f"{work}/ck-heads")
+            ["billnum", "plant"], f"{work}/heads", f"{work}/ck-heads")
         drain(q1)
         drain(q2)
 
@@ -172,7 +172,7 @@ def test_first_redemption_ignores_arrival_order(spark, scratch):
         src = landing(spark, f"{scratch}/{label}", "coupons", COUPONS, [[r] for r in order])
         work = f"{scratch}/{label}/work"
         drain(stream_coupons.start_update_stream(
-            stream_coupons.redemption_state(stream_table(spark, src, COUPONS, 1)), None,
+            stream_coupons.redemption_state(stream_table(spark, src, COUPONS, 1)), ["coupon_num"],
             f"{work}/result", f"{work}/ck"))
         results.append(rows(stream_coupons.read_latest(
             spark, f"{work}/result", ["coupon_num"], stream_coupons.FIRST_ORDER + ["redemptions"])))
@@ -192,3 +192,20 @@ def test_coupon_file_ingest_quarantines_and_skips_header(spark, scratch):
     good, bad = stream_coupons.ingested(spark, work)
     assert [(r["coupon_num"], r["material"]) for r in good.collect()] == [("C1", 7)]
     assert [(r["line_no"], r["reason"]) for r in bad.collect()] == [(3, "bad_date")]
+
+
+def test_log_with_whole_batches_reads_the_same(spark, scratch):
+    readings = [("M001", "05.01.2021", "090000", "F1", n) for n in range(1, 4)]
+    readings += [("M002", "06.01.2021", "090000", "F2", 7), (None, "06.01.2021", "090000", "F3", 1)]
+    src = landing(spark, scratch, "traffic", TRAFFIC_SOURCE, [[r] for r in reversed(readings)])
+    work = f"{scratch}/work"
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "1"}):
+        drain(start_update_stream(
+            stream_traffic.visitors_by_store_day(stream_table(spark, src, TRAFFIC_SOURCE, 1)), stream_traffic.KEYS,
+            f"{work}/result", f"{work}/ck", whole_every=2))
+    assert rows(stream_traffic.result(spark, work)) == [
+        ("M001", dt.date(2021, 1, 5), 3, 6), ("M002", dt.date(2021, 1, 6), 1, 7), (None, dt.date(2021, 1, 6), 1, 1)]
+    # The newest whole batch holds all groups on its own.
+    log = spark.read.parquet(f"{work}/result").where("whole = 1")
+    last = log.agg({"batch_id": "max"}).first()[0]
+    assert last >= 4 and log.where(log["batch_id"] == last).count() == 3

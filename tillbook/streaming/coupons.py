@@ -46,7 +46,7 @@ def first_redemption(spark: SparkSession, folder: str, work: str | None = None)
     redemption per coupon number."""
     work = work_folder(spark, "stream-coupons", work)
     source = table_stream(spark, folder, "coupons", COUPONS)
-    drain(start_update_stream(redemption_state(source), None, f"{work}/result",
+    drain(start_update_stream(redemption_state(source), ["coupon_num"], f"{work}/result",
                               f"{work}/checkpoint"))
     latest = read_latest(spark, f"{work}/result", ["coupon_num"], FIRST_ORDER + ["redemptions"])
     return latest.select("coupon_num", "plant", "calday", "coupon_promo", "material", "billnum",

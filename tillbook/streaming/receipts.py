@@ -82,9 +82,9 @@ def store_sales_totals(spark: SparkSession, folder: str, start=DEFAULT_PERIOD_ST
     work = work_folder(spark, "stream-sales", work)
     q1 = start_update_stream(line_state(table_stream(spark, folder, "bills_item", BILLS_ITEM),
                                         start, end),
-                             None, f"{work}/lines", f"{work}/checkpoint-lines")
+                             ["billnum"], f"{work}/lines", f"{work}/checkpoint-lines")
     q2 = start_update_stream(head_state(table_stream(spark, folder, "bills_head", BILLS_HEAD)),
-                             None, f"{work}/heads", f"{work}/checkpoint-heads")
+                             ["billnum", "plant"], f"{work}/heads", f"{work}/checkpoint-heads")
     drain(q1)
     drain(q2)
     return current_totals(spark, work)

@@ -29,7 +29,7 @@ def visitors_by_store_day(stream: DataFrame) -> DataFrame:
 
 def run(spark: SparkSession, source: DataFrame, work: str):
     """Start (or resume) the stream into ``work``; returns the query."""
-    return start_update_stream(visitors_by_store_day(source), None,
+    return start_update_stream(visitors_by_store_day(source), KEYS,
                                f"{work}/result", f"{work}/checkpoint")
 
 
