@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Day-first dates: day and month of one or two digits, a four-digit year,
-# separated by dots or by dashes (the same separator twice), blanks around.
-DAY_FIRST_PATTERN = r"^(\d{1,2})([.-])(\d{1,2})\2(\d{4})$"
+# Day-first dates: day and month, then a four-digit year. Between dots, day and
+# month may lack their leading zeros; between dashes they may not.
+DAY_FIRST_PATTERN = r"^(\d{1,2}\.\d{1,2}\.\d{4}|\d\d-\d\d-\d{4})$"
 CATCH_ALL = "def"
 
 

@@ -33,7 +33,7 @@ def day_first(text: str) -> str:
     t = f"trim({text})"
     return (f"(CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}\\.[0-9]{{1,2}}\\.[0-9]{{4}}') "
             f"THEN try_strptime({t}, '%d.%m.%Y') "
-            f"WHEN regexp_full_match({t}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}') "
+            f"WHEN regexp_full_match({t}, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') "
             f"THEN try_strptime({t}, '%d-%m-%Y') END)::DATE")
 
 
