@@ -7,6 +7,7 @@ import os
 import duckdb
 import pytest
 
+from tillbook.operators.approx import heavy_materials
 from tillbook.plans import jobs
 
 PERIOD = "calday BETWEEN DATE '2021-01-01' AND DATE '2021-02-28'"
@@ -107,11 +108,12 @@ def test_heavy_materials_bounds(spark, duck, folder, phi, eps):
         assert abs(est - counts[m]) <= eps * total, m
 
 
-def test_heavy_materials_with_many_small_batches(spark, duck, folder):
-    """Pruning between Arrow batches keeps the bounds when every task sees
-    many batches."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "257")
-    try:
-        test_heavy_materials_bounds(spark, duck, folder, 0.01, 0.001)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+def test_heavy_materials_from_many_tasks(spark, duck, folder):
+    """Merged sketches keep the bounds when the lines lie in many tasks."""
+    items = spark.read.parquet(f"{folder}/bills_item.parquet").repartition(40)
+    counts = dict(duck.execute(f"SELECT material, COUNT(*) FROM bills_item WHERE {PERIOD} AND material IS NOT NULL "
+                               "GROUP BY 1").fetchall())
+    total = sum(counts.values())
+    got = {r.material: r.lines_est for r in heavy_materials(items, "2021-01-01", "2021-02-28").collect()}
+    assert {m for m, c in counts.items() if c >= 0.01 * total} <= got.keys()
+    assert all(c >= 0.009 * total and abs(got[m] - c) <= 0.001 * total for m, c in counts.items() if m in got)

@@ -3,12 +3,16 @@
 import datetime as dt
 import os
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import parse_day_first
 from tillbook.functions.money import coupon_discount, percent_change, ratio, round_money
-from tillbook.operators.sales import sales_by_store
+from tillbook.operators.baskets import frequent_itemsets
+from tillbook.operators.reports import exact_quantiles
+from tillbook.operators.sales import sales_by_store, store_daily_sales
 from tillbook.plans import loads, refresh, storage
 from tillbook.schemas import BILLS_HEAD, BILLS_ITEM, COUPONS, FEED_LINES
 from tillbook.session import session_conf
@@ -144,3 +148,41 @@ def test_remote_reads_are_split_per_table():
     assert "column" not in head and "predicates" not in head
     assert traffic["table"] == "(SELECT * FROM std.traffic WHERE date LIKE '%.01.2021') AS traffic"
     assert traffic["predicates"] == ["a", "b"] and "date STRING" in traffic["properties"]["customSchema"]
+
+
+def test_itemsets_of_any_size(spark):
+    day = dt.date(2021, 1, 5)
+    baskets = [(1, 2, 3, 4, 5)] * 3 + [(1, 2, 3)] * 2 + [(4, 6)]
+    items = spark.createDataFrame([(b, 1, m, 1, None, None, Decimal(1), day)
+                                   for b, held in enumerate(baskets) for m in held], BILLS_ITEM)
+    found = frequent_itemsets(items, day, day, min_share=0.5, max_size=9).collect()
+    want = {c: sum(set(c) <= set(b) for b in baskets) for k in range(1, 6) for c in combinations(range(1, 7), k)}
+    assert {tuple(r["items"]): r["support"] for r in found} == {c: n for c, n in want.items() if n >= 3}
+    assert all(r["item_count"] == len(r["items"]) for r in found)
+
+
+def test_quantiles_over_several_stretches(spark):
+    values = {"A": [Decimal(n * 37 % 1000) / 4 - 90 for n in range(500)], "B": [Decimal(5)] * 3}
+    frame = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "k string, v decimal(17,2)")
+    got = {r["k"]: r for r in exact_quantiles(frame, "k", "v", {"low": 0.1, "middle": 0.5}, width=10).collect()}
+    for k, vs in values.items():
+        vs = sorted(vs)
+        assert (got[k]["n"], got[k]["largest"]) == (len(vs), vs[-1])
+        assert (got[k]["low"], got[k]["middle"]) == (vs[-(-len(vs) // 10) - 1], vs[-(-len(vs) // 2) - 1])
+
+
+def test_daily_sales_shuffle_the_lines_once(spark):
+    day = dt.date(2021, 1, 5)
+    heads = spark.createDataFrame([(1, "M001", day)], BILLS_HEAD)
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        daily = store_daily_sales(lines(spark, [(1, "2.50", day)]), heads, day, day)
+        text = daily._jdf.queryExecution().executedPlan().toString()
+    # The lines and the heads, each once.
+    assert text.count("hashpartitioning(billnum") == 2
+
+
+def test_dates_between_dashes_have_two_digits(spark):
+    texts = ["05-01-2021", "5-1-2021", " 5.1.2021", "05.01-2021", "31.02.2021"]
+    frame = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_day_first(F.col("t")).alias("d"))
+    day = dt.date(2021, 1, 5)
+    assert [r["d"] for r in frame.collect()] == [day, None, day, None, None]

@@ -3,18 +3,16 @@
 Distinct counts use mergeable HyperLogLog sketches (``hll_sketch_agg``), so a
 store-day sketch can be stored and rolled up later; groups whose estimate is
 small are recounted exactly, which keeps small counts exact at little cost.
-Quantiles use Spark's rank-bounded ``percentile_approx``.  Heavy products
-are found with lossy counting in every task (bounded memory, counts low by
-at most ``eps`` of the task's lines); only the surviving products of each
-task reach the shuffle, and every merged count is low by at most ``eps`` of
-all lines.
+Quantiles use Spark's rank-bounded ``percentile_approx``.  Heavy products come
+from a frequent-items sketch (``approx_top_k``): every task keeps a bounded
+number of products, and only the sketches reach the shuffle.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.reports import receipt_values_by_store
@@ -65,52 +63,15 @@ def bill_value_quantiles(items, heads, start, end, accuracy: int = 10000) -> Dat
                     F.col("q")[1].cast("double").alias("p90_est")))
 
 
-def _lossy_counts(eps: float):
-    """Lossy counting over one task's Arrow batches.
-
-    Each tracked product keeps its count since it was (last) tracked and
-    ``delta``, a bound on the lines it had before.  After every batch the
-    products with ``count + delta <= eps * n`` are dropped, so a product
-    not tracked has at most ``eps * n`` lines so far and the table holds
-    only O(1/eps * log(eps * n)) products besides the current batch's.  The
-    emitted counts are low by at most ``eps`` of the task's lines.
-    """
-    import pandas as pd
-
-    def run(batches):
-        counts = pd.Series(dtype="float64")
-        deltas = pd.Series(dtype="float64")
-        lines = 0
-        for pdf in batches:
-            vc = pdf["material"].value_counts()
-            untracked_bound = math.floor(eps * lines)
-            counts = counts.add(vc, fill_value=0)
-            deltas = deltas.reindex(counts.index).fillna(untracked_bound)
-            lines += int(len(pdf))
-            keep = (counts + deltas) > eps * lines
-            counts, deltas = counts[keep], deltas[keep]
-        if lines == 0:
-            return
-        yield pd.DataFrame({"material": counts.index.astype("int64"),
-                            "lines": counts.values.astype("int64"),
-                            "partition_lines": 0})
-        yield pd.DataFrame({"material": pd.Series([None], dtype="Int64"),
-                            "lines": pd.Series([0], dtype="int64"),
-                            "partition_lines": lines})
-    return run
-
-
 def heavy_materials(items, start, end, phi: float = 0.01, eps: float = 0.001) -> DataFrame:
     """Products on at least ``phi`` of the period's lines, with line counts
-    low by at most ``eps`` of all lines; none below ``phi - eps`` reported."""
-    lines = period_lines(items, start, end).where(F.col("material").isNotNull()).select("material")
-    summary = lines.mapInPandas(_lossy_counts(eps),
-                                "material long, lines long, partition_lines long")
-    merged = (summary.groupBy("material")
-              .agg(F.sum("lines").alias("lines"), F.sum("partition_lines").alias("all_lines")))
-    total = F.sum("all_lines").over(Window.partitionBy())
-    return (merged.select("material", F.col("lines").cast("double").alias("lines_est"),
-                          total.alias("L"))
-            .where(F.col("material").isNotNull()
-                   & (F.col("lines_est") >= (F.lit(phi) - F.lit(eps)) * F.col("L")))
-            .select("material", "lines_est"))
+    off by less than ``eps`` of all lines; none below ``phi - eps`` reported."""
+    lines = period_lines(items, start, end).where(F.col("material").isNotNull())
+    # A sketch of n items is off by at most 3.5 / n of the lines; half of eps is
+    # kept for the choice.
+    tracked = math.ceil(7 / eps)
+    found = lines.agg(F.count(F.lit(1)).alias("all_lines"),
+                      F.expr(f"approx_top_k(material, {math.ceil(1 / (phi - eps))}, {tracked})").alias("top"))
+    return (found.select("all_lines", F.explode("top").alias("top"))
+            .where(F.col("top.count") >= F.lit(phi - eps / 2) * F.col("all_lines"))
+            .select(F.col("top.item").alias("material"), F.col("top.count").cast("double").alias("lines_est")))

@@ -14,6 +14,7 @@ a skewed partition of the self-join across tasks.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,40 +64,32 @@ def frequent_itemsets(items: DataFrame, start, end, min_share: float = 0.002,
                       max_size: int = 3) -> DataFrame:
     """All product sets of 1 to ``max_size`` items contained in at least
     ``min_share`` of the period's baskets."""
-    if max_size < 1 or max_size > 3:
-        raise ValueError("max_size must be 1, 2 or 3")
     basket_items = cut_lineage(baskets(items, start, end))
     n = basket_items.agg(F.count_distinct("billnum").alias("N")).first()["N"]
     threshold = max(1, math.ceil(min_share * n - 1e-9))
     singles = _item_support(basket_items).where(F.col("support") >= threshold)
-    out = singles.select(F.array("material").alias("items"), F.lit(1).alias("item_count"), "support")
-    if max_size >= 2:
-        pairs = _pairs(basket_items, singles).where(F.col("support") >= threshold)
-        out = out.unionByName(pairs.select(F.array("material_a", "material_b").alias("items"),
-                                           F.lit(2).alias("item_count"), "support"))
-    if max_size >= 3:
-        triples = _triples(basket_items, singles, pairs).where(F.col("support") >= threshold)
-        out = out.unionByName(triples.select(F.array("m1", "m2", "m3").alias("items"),
-                                             F.lit(3).alias("item_count"), "support"))
-    return out.select(F.col("items").cast("array<bigint>"), F.col("item_count").cast("int"),
-                      F.col("support").cast("bigint"))
-
-
-def _triples(basket_items, singles, pairs) -> DataFrame:
-    """Support of triples whose three pairs are all frequent."""
-    kept = basket_items.join(singles.select("material"), "material", "left_semi")
-    ab = (kept.select("billnum", F.col("material").alias("m1"))
-          .join(kept.select("billnum", F.col("material").alias("m2")), "billnum")
-          .where(F.col("m1") < F.col("m2"))
-          .join(pairs.select(F.col("material_a").alias("m1"), F.col("material_b").alias("m2")),
-                ["m1", "m2"], "left_semi"))
-    abc = (ab.join(kept.select("billnum", F.col("material").alias("m3")), "billnum")
-           .where(F.col("m2") < F.col("m3"))
-           .join(pairs.select(F.col("material_a").alias("m2"), F.col("material_b").alias("m3")),
-                 ["m2", "m3"], "left_semi")
-           .join(pairs.select(F.col("material_a").alias("m1"), F.col("material_b").alias("m3")),
-                 ["m1", "m3"], "left_semi"))
-    return abc.groupBy("m1", "m2", "m3").agg(F.count(F.lit(1)).alias("support"))
+    kept = cut_lineage(basket_items.join(singles.select("material"), "material", "left_semi"))
+    found = singles.select(F.array("material").alias("items"), "support")
+    held = kept.select("billnum", F.array("material").alias("items"))
+    levels = [found]
+    for size in range(2, max_size + 1):
+        # A larger set needs a basket that holds a frequent one and a later product.
+        grown = (held.join(kept, "billnum").where(F.col("material") > F.element_at("items", -1))
+                 .select("billnum", "items", "material"))
+        if size > 2:
+            # Its last items must be frequent together, too.
+            grown = grown.withColumn("_last", F.concat(F.slice("items", 2, size - 2), F.array("material")))
+            grown = grown.join(found.select(F.col("items").alias("_last")), "_last", "left_semi")
+        grown = grown.select("billnum", F.concat("items", F.array("material")).alias("items"))
+        found = cut_lineage(grown.groupBy("items").agg(F.count(F.lit(1)).alias("support"))
+                            .where(F.col("support") >= threshold))
+        if found.isEmpty():
+            break
+        levels.append(found)
+        held = grown.join(found.select("items"), "items", "left_semi")
+    return reduce(DataFrame.unionByName, levels).select(
+        F.col("items").cast("array<bigint>"), F.size("items").cast("int").alias("item_count"),
+        F.col("support").cast("bigint"))
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the default period.

@@ -78,55 +78,37 @@ def receipt_values_by_store(items, heads, start, end) -> DataFrame:
 
 
 def exact_quantiles(values: DataFrame, key: str, value: str, quantiles: dict[str, float],
-                    accuracy: int = 10000) -> DataFrame:
-    """Nearest-rank quantiles (the value at rank ``ceil(q*n)``) per group,
-    exactly, without sorting a whole group in one task.
-
-    A rank-bounded sketch (``percentile_approx``, rank error at most
-    ``n/accuracy``) brackets each target rank between two candidate values;
-    the rows below the lower bracket are only counted, and only the narrow
-    band between the brackets is ranked exactly.  A hot group therefore
-    sorts about ``2n/accuracy`` values instead of ``n``.
+                    width: int = 100) -> DataFrame:
+    """Nearest-rank quantiles (the value at rank ``ceil(q*n)``) per group, with
+    ``n`` and ``largest``, exactly and without sorting a whole group in one task.
+
+    Equal values are counted first. The different values are then ranked in
+    stretches of ``width``, and the counts of the lower stretches are added.
+    Amounts in cents have at most ``100 * width`` values in a stretch.
     """
-    eps = 1.0 / accuracy
-    v = F.col(value)
-    qs = sorted(set(quantiles.values()))
-    probes = sorted({max(0.0, q - 2 * eps) for q in qs} | {min(1.0, q + 2 * eps) for q in qs})
-    stats = (values.groupBy(key)
-             .agg(F.count(v).alias("n"),
-                  F.percentile_approx(v, probes, accuracy).alias("probe"),
-                  F.min(v).alias("lo_all"), F.max(v).alias("hi_all")))
-    out = stats.select(key, "n", "hi_all")
-    for name, q in quantiles.items():
-        lo_i = probes.index(max(0.0, q - 2 * eps))
-        hi_i = probes.index(min(1.0, q + 2 * eps))
-        bracket = stats.select(
-            key, "n",
-            F.ceil(F.col("n") * F.lit(q)).cast("bigint").alias("target"),
-            F.when(F.lit(q - 2 * eps) <= 0, F.col("lo_all")).otherwise(F.col("probe")[lo_i]).alias("lo"),
-            F.when(F.lit(q + 2 * eps) >= 1, F.col("hi_all")).otherwise(F.col("probe")[hi_i]).alias("hi"))
-        joined = values.join(bracket, key)
-        below = (joined.groupBy(key)
-                 .agg(F.count_if(v < F.col("lo")).alias("below")))
-        band = joined.where((v >= F.col("lo")) & (v <= F.col("hi")))
-        w = Window.partitionBy(key).orderBy(v)
-        ranked = (band.join(below, key)
-                  .withColumn("rank", F.col("below") + F.row_number().over(w))
-                  .where(F.col("rank") == F.col("target"))
-                  .select(key, v.alias(name)))
-        out = out.join(ranked, key, "left")
-    return out
+    counts = (values.where(F.col(value).isNotNull()).groupBy(key, F.col(value).alias("_value"))
+              .agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_stretch", F.floor(F.col("_value") / width)))
+    lower = Window.partitionBy(key).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = (counts.groupBy(key, "_stretch").agg(F.sum("_n").alias("_n"))
+                 .select(key, "_stretch", F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_lower"),
+                         F.sum("_n").over(Window.partitionBy(key)).alias("n")))
+    upto = F.col("_lower") + F.sum("_n").over(Window.partitionBy(key, "_stretch").orderBy("_value"))
+    return (counts.join(stretches, [key, "_stretch"]).withColumn("_rank", upto)
+            .groupBy(key, "n")
+            .agg(F.max("_value").alias("largest"),
+                 *[F.min(F.when(F.col("_rank") >= F.ceil(F.col("n") * F.lit(q)), F.col("_value"))).alias(name)
+                   for name, q in quantiles.items()]))
 
 
 def bill_value_quantiles(items, heads, start, end) -> DataFrame:
     """Exact median, 90th percentile (nearest rank) and maximum receipt
-    value per store.  The receipt values are written once to the shared
-    checkpoint folder, since the quantile search reads them several times."""
-    values = cut_lineage(receipt_values_by_store(items, heads, start, end))
+    value per store."""
+    values = receipt_values_by_store(items, heads, start, end)
     q = exact_quantiles(values, "plant", "value", {"p50": 0.5, "p90": 0.9})
     return q.select("plant", F.col("n").alias("receipts"),
                     F.col("p50").cast(WIDE_MONEY), F.col("p90").cast(WIDE_MONEY),
-                    F.col("hi_all").cast(WIDE_MONEY).alias("max_value"))
+                    F.col("largest").cast(WIDE_MONEY).alias("max_value"))
 
 
 def _daily_store_turnover(items, heads, start, end) -> DataFrame:

@@ -35,10 +35,15 @@ def lines_with_store(items: DataFrame, heads: DataFrame, start, end) -> DataFram
 
 def receipt_totals(items: DataFrame, start, end, by: tuple[str, ...] = ()) -> DataFrame:
     """Per receipt (and optionally per line day), the exact sum of line
-    totals, the unit sum and the number of lines, over lines in the period."""
-    return (period_lines(items, start, end)
-            .where(F.col("billnum").isNotNull())
-            .groupBy("billnum", *by)
+    totals, the unit sum and the number of lines, over lines in the period.
+
+    With more keys than the receipt, delivered lines are shuffled by receipt
+    first, so the join with the heads needs no second shuffle of the totals. A
+    stored table has that layout already."""
+    lines = period_lines(items, start, end).where(F.col("billnum").isNotNull())
+    if by and "month" not in items.columns:
+        lines = lines.select("billnum", "rpa_sat", "qty", *by).repartition("billnum")
+    return (lines.groupBy("billnum", *by)
             .agg(F.sum("rpa_sat").alias("turnover"),
                  F.sum("qty").alias("sold_materials"),
                  F.count(F.lit(1)).alias("lines")))
@@ -75,15 +80,6 @@ def store_daily_sales(items: DataFrame, heads: DataFrame, start, end) -> DataFra
                  F.count_distinct("billnum").alias("bills_num")))
 
 
-def receipts_by_store(items: DataFrame, heads: DataFrame, start, end) -> DataFrame:
-    """Distinct receipts with a line in the period, per head store."""
-    return (receipt_totals(items, start, end)
-            .select("billnum")
-            .join(heads.select("billnum", "plant"), "billnum")
-            .groupBy("plant")
-            .agg(F.count_distinct("billnum").alias("bills_num")))
-
-
 # Reference SQL (DuckDB, tables as views under their names) for the default period.
 
 SALES_BY_STORE_SQL = f"""
