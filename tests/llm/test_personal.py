@@ -64,9 +64,20 @@ def test_repeated_numbers_get_the_same_label(documents):
     docs = documents(texts)
     without = {r["doc_id"]: r for r in find_personal_data(docs).collect()}
     assert all([s["kind"] for s in without[10 * i]["written"]] == ["phone"] for i in range(60))
+    for i in range(60):
+        start = texts[i].index("(208)")
+        assert [tuple(s) for s in without[10 * i]["inferred"]] == [("phone", start, start + 12)]
     assert not any(without[10 * i]["inferred"] for i in range(60, 120))
 
 
+def test_a_repeat_counts_even_where_its_form_is_mostly_something_else(documents):
+    # Made-up order numbers look just like the phone number without its country code.
+    texts = ["call +12085551177 or, later, 2085551177 then"]
+    texts += [f"order {n} came" for n in range(3000000000, 3000005000)]
+    rows = find_personal_data(documents(texts)).where("size(inferred) > 0").collect()
+    assert [(r["doc_id"], [tuple(s) for s in r["inferred"]]) for r in rows] == [(0, [("phone", 29, 39)])]
+
+
 def test_odd_texts(documents, odd_texts):
     texts = [*odd_texts, f"\U0001f600 {PHONE}, {CARD} a@b.co 1.2.3.4"]
     rows = find_personal_data(documents(texts)).collect()

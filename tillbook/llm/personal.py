@@ -8,8 +8,11 @@ field.  Neighbours are linked, and so are distant tokens that repeat or
 resemble each other.  Loopy message passing then carries a certain label over
 these links, and tokens it convinces become further spans.
 
-The field's potentials are log counts of labels by token shape and by link,
-taken over all documents in one pass; their tables have a fixed size.
+The field's potentials by token shape and for neighbours are log counts of
+labels, taken over all documents in one pass; their tables have a fixed size.
+A token that no pattern takes has no label of its own there: it counts as what
+it repeats, and as nothing personal only if it repeats nothing known.  Tokens
+that repeat each other attract with a fixed strength.
 """
 
 from __future__ import annotations
@@ -41,6 +44,12 @@ SHAPES = 21 * 4 * 16
 #: Least probability that makes a token personal data beside the patterns.
 CERTAIN = 0.9
 ROUNDS = 10
+#: Two unrelated numbers end in the same seven digits once in 10^7 times, so that
+#: much speaks for one label where they do.
+SAME = np.log(1e7) * np.eye(LABELS)
+#: Least share of a label in a shape, and most that a neighbour's label says as a
+#: log ratio. Both keep a repeated number's label from being outvoted.
+RARE, NEAR = 1e-3, 1.5
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -93,10 +102,13 @@ class Graph:
 
     def __init__(self):
         self.spans, self.shapes, self.labels, self.links = [], [], [], ([], [])
+        #: For each node, the first node of its document that it repeats, or itself.
+        self.firsts = []
 
     def add(self, row: int, text: str, found: list[tuple[int, int, int]]) -> None:
         """The tokens of one document; what patterns found is certain."""
         last: dict[str, int] = {}
+        first: dict[str, int] = {}
         known = sorted((a, b, kind) for kind, a, b in found)
         near, before = 0, None
         for m in _TOKEN.finditer(text):
@@ -117,6 +129,7 @@ class Graph:
             before = node
             # Numbers resemble each other by their last seven digits.
             like = bare.lower() if "@" in bare or bare.count(".") == 3 else digits[-7:]
+            self.firsts.append(first.setdefault(like, node) if len(like) >= 7 else node)
             if len(like) >= 7:
                 if like in last:
                     self.links[1].append((last[like], node))
@@ -126,6 +139,13 @@ class Graph:
         return (np.array(self.shapes, np.int64), np.array(self.labels, np.int64),
                 [np.array(x, np.int64).reshape(-1, 2) for x in self.links])
 
+    def carried(self) -> np.ndarray:
+        """The nodes' labels, where those without one take that of what they repeat."""
+        labels, firsts = np.array(self.labels, np.int64), np.array(self.firsts, np.int64)
+        known = np.zeros_like(labels)
+        np.maximum.at(known, firsts, labels)
+        return np.where(labels > 0, labels, known[firsts])
+
     def beliefs(self, nodes: np.ndarray, pairs: list[np.ndarray]) -> np.ndarray:
         """Probability of every label at every node, by loopy message passing.
 
@@ -161,37 +181,38 @@ class Graph:
 
 
 def fit(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, list[np.ndarray]]:
-    """Potentials from all documents: log shares of labels by token shape, and
-    for both kinds of link how much more often than by chance two labels meet."""
+    """Potentials from all documents: log shares of labels by token shape, and for
+    both kinds of link how much speaks for two labels to meet: for neighbours, how
+    much more often than by chance they do."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         nodes = np.zeros(SHAPES * LABELS, np.int64)
-        pairs = np.zeros((2, LABELS * LABELS), np.int64)
+        pairs = np.zeros(LABELS * LABELS, np.int64)
         for batch in batches:
             graph = Graph()
             for content in batch["text"]:
                 if content and ("@" in content or _DIGIT.search(content)):
                     graph.add(0, content, patterns(content))
-            shapes, labels, links = graph.arrays()
+            shapes, _, links = graph.arrays()
+            labels = graph.carried()
             nodes += np.bincount(shapes * LABELS + labels, minlength=len(nodes))
-            for i, ends in enumerate(links):
-                both = labels[ends[:, 0]] * LABELS + labels[ends[:, 1]]
-                pairs[i] += np.bincount(both, minlength=pairs.shape[1])
-        counts = np.concatenate([nodes, pairs.ravel()])
+            ends = labels[links[0]]
+            pairs += np.bincount(ends[:, 0] * LABELS + ends[:, 1], minlength=len(pairs))
+        counts = np.concatenate([nodes, pairs])
         at = np.flatnonzero(counts)
         yield pd.DataFrame({"cell": at, "n": counts[at]})
 
     rows = (docs.select(F.col(text).alias("text")).mapInPandas(count, "cell long, n long")
             .groupBy("cell").agg(F.sum("n").alias("n")).collect())
-    counts = np.zeros(SHAPES * LABELS + 2 * LABELS * LABELS)
+    counts = np.zeros(SHAPES * LABELS + LABELS * LABELS)
     for r in rows:
         counts[r["cell"]] = r["n"]
     nodes = counts[:SHAPES * LABELS].reshape(SHAPES, LABELS) + 0.1
-    tables = []
-    for n in counts[SHAPES * LABELS:].reshape(2, LABELS, LABELS):
-        n = n + n.T + 0.5
-        share = n / n.sum()
-        tables.append(np.log(share / np.outer(share.sum(axis=0), share.sum(axis=0))))
-    return np.log(nodes / nodes.sum(axis=1, keepdims=True)), tables
+    met = counts[SHAPES * LABELS:].reshape(LABELS, LABELS)
+    met = met + met.T + 0.5
+    share = met / met.sum()
+    near = np.log(share / np.outer(share.sum(axis=0), share.sum(axis=0)))
+    return (np.log(np.maximum(nodes / nodes.sum(axis=1, keepdims=True), RARE)),
+            [np.clip(near, -NEAR, NEAR), SAME])
 
 
 _SPANS = "array<struct<kind:string,start:long,end:long>>"
