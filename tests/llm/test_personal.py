@@ -78,6 +78,15 @@ def test_a_repeat_counts_even_where_its_form_is_mostly_something_else(documents)
     assert [(r["doc_id"], [tuple(s) for s in r["inferred"]]) for r in rows] == [(0, [("phone", 29, 39)])]
 
 
+def test_every_repeat_in_a_long_text_is_found(documents):
+    # A made-up number, written in full once and in short form many times.
+    texts = ["call +12085551177 or " + " ".join(f"then 2085551177 and {n} more" for n in range(60))]
+    texts += [f"order {n} came" for n in range(3000000000, 3000005000)]
+    row = find_personal_data(documents(texts)).where("doc_id = 0").first()
+    starts = [m.start() for m in re.finditer(r"\b2085551177", texts[0])]
+    assert [tuple(s) for s in row["inferred"]] == [("phone", a, a + 10) for a in starts]
+
+
 def test_odd_texts(documents, odd_texts):
     texts = [*odd_texts, f"\U0001f600 {PHONE}, {CARD} a@b.co 1.2.3.4"]
     rows = find_personal_data(documents(texts)).collect()

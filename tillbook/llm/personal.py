@@ -4,9 +4,10 @@ Patterns find what is written in full: mail addresses, network addresses,
 payment cards and phone numbers.  The same number often returns in the same
 document in a form that no pattern takes, say without its country code.  So
 every token with a digit or an ``@`` becomes a node of a conditional random
-field.  Neighbours are linked, and so are distant tokens that repeat or
-resemble each other.  Loopy message passing then carries a certain label over
-these links, and tokens it convinces become further spans.
+field.  Neighbours are linked, and distant tokens that repeat or resemble each
+other are all linked to one shared node, so any two are two links apart.  Loopy
+message passing then carries a certain label over these links until messages
+settle, and tokens it convinces become further spans.
 
 The field's potentials by token shape and for neighbours are log counts of
 labels, taken over all documents in one pass; their tables have a fixed size.
@@ -43,7 +44,8 @@ _EDGES = re.compile(r"^[^0-9A-Za-z+(]+|[^0-9A-Za-z)]+$")
 SHAPES = 21 * 4 * 16
 #: Least probability that makes a token personal data beside the patterns.
 CERTAIN = 0.9
-ROUNDS = 10
+#: Messages have settled when none moves by more than this.
+SETTLED = 1e-4
 #: Two unrelated numbers end in the same seven digits once in 10^7 times, so that
 #: much speaks for one label where they do.
 SAME = np.log(1e7) * np.eye(LABELS)
@@ -101,13 +103,12 @@ class Graph:
     """Nodes and links of several documents, side by side."""
 
     def __init__(self):
-        self.spans, self.shapes, self.labels, self.links = [], [], [], ([], [])
+        self.spans, self.shapes, self.labels, self.near = [], [], [], []
         #: For each node, the first node of its document that it repeats, or itself.
         self.firsts = []
 
     def add(self, row: int, text: str, found: list[tuple[int, int, int]]) -> None:
         """The tokens of one document; what patterns found is certain."""
-        last: dict[str, int] = {}
         first: dict[str, int] = {}
         known = sorted((a, b, kind) for kind, a, b in found)
         near, before = 0, None
@@ -125,19 +126,26 @@ class Graph:
             self.shapes.append(_shape(bare, len(digits)))
             self.labels.append(label)
             if before is not None:
-                self.links[0].append((before, node))
+                self.near.append((before, node))
             before = node
             # Numbers resemble each other by their last seven digits.
             like = bare.lower() if "@" in bare or bare.count(".") == 3 else digits[-7:]
             self.firsts.append(first.setdefault(like, node) if len(like) >= 7 else node)
-            if len(like) >= 7:
-                if like in last:
-                    self.links[1].append((last[like], node))
-                last[like] = node
 
     def arrays(self) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Shapes, labels, and links: between neighbours, and from each repeated
+        token to the node it shares with its likes. Shared nodes count on from
+        the last token."""
+        firsts = np.array(self.firsts, np.int64)
+        repeated = np.flatnonzero(self._times() > 1)
+        shared = len(firsts) + np.unique(firsts[repeated], return_inverse=True)[1]
         return (np.array(self.shapes, np.int64), np.array(self.labels, np.int64),
-                [np.array(x, np.int64).reshape(-1, 2) for x in self.links])
+                [np.array(self.near, np.int64).reshape(-1, 2), np.column_stack([repeated, shared])])
+
+    def _times(self) -> np.ndarray:
+        """How often its document has each token or its likes."""
+        firsts = np.array(self.firsts, np.int64)
+        return np.bincount(firsts, minlength=len(firsts))[firsts]
 
     def carried(self) -> np.ndarray:
         """The nodes' labels, where those without one take that of what they repeat."""
@@ -147,35 +155,42 @@ class Graph:
         return np.where(labels > 0, labels, known[firsts])
 
     def beliefs(self, nodes: np.ndarray, pairs: list[np.ndarray]) -> np.ndarray:
-        """Probability of every label at every node, by loopy message passing.
+        """Probability of every label at every token, by loopy message passing.
 
         ``nodes`` has a log potential per shape and label, ``pairs`` one table
-        of log potentials for neighbours and one for distant likes."""
-        shapes, labels, links = self.arrays()
-        own = nodes[shapes]
+        of log potentials for neighbours and one for distant likes. What speaks
+        for a repeated token's label is shared out among its repeats, so that
+        saying it often does not make it surer."""
+        shapes, labels, (near, same) = self.arrays()
+        times = self._times()
+        shared = np.zeros(same[:, 1].max() + 1 - len(shapes) if len(same) else 0, np.int64)
+        np.maximum.at(shared, same[:, 1] - len(shapes), labels[same[:, 0]])
+        own = np.concatenate([nodes[shapes] / times[:, None], np.zeros((len(shared), LABELS))])
+        labels = np.concatenate([labels, shared])
         sure = labels > 0
-        own[sure] = -50.0
+        own[sure] = -1e6
         own[sure, labels[sure]] = 0.0
-        ends = np.concatenate(links)
-        tables = np.concatenate([np.broadcast_to(p, (len(x), LABELS, LABELS))
-                                 for p, x in zip(pairs, links, strict=True)])
+        ends = np.concatenate([near, same])
+        tables = np.concatenate([pairs[0] / times[near].max(axis=1, initial=1)[:, None, None],
+                                 np.broadcast_to(pairs[1], (len(same), LABELS, LABELS))])
         # Messages along every link, first to its second end, then to its first.
         source, target = np.concatenate([ends[:, 0], ends[:, 1]]), np.concatenate([ends[:, 1], ends[:, 0]])
         tables = np.concatenate([tables, tables.transpose(0, 2, 1)])
         back = np.roll(np.arange(len(source)), len(ends))
         messages = np.zeros((len(source), LABELS))
-        total = own
-        for _ in range(ROUNDS if len(ends) else 0):
+        total, step, change = own, 0.5, np.inf
+        # Ever smaller steps settle messages that would swing around a loop.
+        while len(ends) and step * change > SETTLED:
             out = (total[source] - messages[back])[:, :, None] + tables
             top = out.max(axis=1, keepdims=True)
             new = (top + np.log(np.exp(out - top).sum(axis=1, keepdims=True)))[:, 0]
             new -= new.max(axis=1, keepdims=True)
             change = np.abs(new - messages).max()
-            messages = 0.5 * (messages + new)
+            messages += step * (new - messages)
+            step *= 0.99
             total = own.copy()
             np.add.at(total, target, messages)
-            if change < 1e-3:
-                break
+        total = total[:len(shapes)]
         share = np.exp(total - total.max(axis=1, keepdims=True))
         return share / share.sum(axis=1, keepdims=True)
 
