@@ -87,6 +87,16 @@ def test_every_repeat_in_a_long_text_is_found(documents):
     assert [tuple(s) for s in row["inferred"]] == [("phone", a, a + 10) for a in starts]
 
 
+def test_numbers_written_in_groups_are_compared_whole(documents):
+    # Made-up numbers; other digits stand right before and after some repeats.
+    texts = ["call +44 20 7946 0958 or 020 7946 0958 then, since 2019 020 7946 0958 12 times",
+             "call +44 20 7946 0958 12 times or 0044 20 7946 0958 or +12085551177,2085551177",
+             "rows 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15"]
+    rows = find_personal_data(documents(texts)).orderBy("doc_id").collect()
+    assert [[texts[i][s["start"]:s["end"]] for s in r["inferred"]] for i, r in enumerate(rows)] \
+        == [["020 7946 0958"] * 2, ["0044 20 7946 0958", "2085551177"], []]
+
+
 def test_odd_texts(documents, odd_texts):
     texts = [*odd_texts, f"\U0001f600 {PHONE}, {CARD} a@b.co 1.2.3.4"]
     rows = find_personal_data(documents(texts)).collect()

@@ -4,7 +4,7 @@ Patterns find what is written in full: mail addresses, network addresses,
 payment cards and phone numbers.  The same number often returns in the same
 document in a form that no pattern takes, say without its country code.  So
 every token with a digit or an ``@`` becomes a node of a conditional random
-field.  Neighbours are linked, and distant tokens that repeat or resemble each
+field; neighbouring groups of digits that make up a number are one token.  Neighbours are linked, and distant tokens that repeat or resemble each
 other are all linked to one shared node, so any two are two links apart.  Loopy
 message passing then carries a certain label over these links until messages
 settle, and tokens it convinces become further spans.
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -37,8 +38,16 @@ _DIGIT = re.compile(r"[0-9]")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_TOKEN = re.compile(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
-_EDGES = re.compile(r"^[^0-9A-Za-z+(]+|[^0-9A-Za-z)]+$")
+_TOKEN = re.compile(r"[0-9@][^\x20\x09-\x0D]*")
+_BLANK = frozenset(" \t\n\x0b\x0c\r")
+_CLOSES = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789)")
+_OPENS = _CLOSES - {")"} | {"+", "("}
+_ADDRESS = re.compile(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}")
+#: A group of digits, and what may stand between two groups of one number.
+_GROUP = re.compile(r"[0-9+(][^A-Za-z@]*")
+_GAP = re.compile(r"[\x20\x09-\x0D]{1,3}(?:[-/.][\x20\x09-\x0D]{1,3})?")
+#: Digits by which numbers are compared, and most digits of a phone number.
+TAIL, LONGEST = 7, 15
 
 #: Shape of a token: digits (up to 20), dots (up to 3), and four yes-or-no marks.
 SHAPES = 21 * 4 * 16
@@ -94,11 +103,104 @@ def patterns(text: str) -> list[tuple[int, int, int]]:
 
 
 def _shape(token: str, digits: int) -> int:
-    marks = ("@" in token) + 2 * ("-" in token) + 4 * ("+" in token or "(" in token) \
+    marks = ("@" in token) + 2 * ("-" in token or " " in token) + 4 * ("+" in token or "(" in token) \
         + 8 * any(c.isalpha() for c in token)
     return (min(digits, 20) * 4 + min(token.count("."), 3)) * 16 + marks
 
 
+def _digits(token: str) -> str:
+    return "".join(filter(str.isdecimal, token))
+
+
+def _tokens(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """``(start, end, label)`` of what patterns found, and of the tokens between."""
+    at = 0
+    spans = sorted((a, b, kind + 1) for kind, a, b in found)
+    for start, end, label in [*spans, (len(text), len(text), 0)]:
+        for m in _TOKEN.finditer(text, at, max(at, start)):
+            first, last = m.span()
+            while first > at and text[first - 1] not in _BLANK:
+                first -= 1
+            while first < last and text[first] not in _OPENS:
+                first += 1
+            while last > first and text[last - 1] not in _CLOSES:
+                last -= 1
+            if first < last:
+                yield first, last, 0
+        if label:
+            yield start, end, label
+        at = max(at, end)
+
+
+def _likes(token: str, label: int) -> list[str]:
+    """What a token has in common with its repeats, the surest first."""
+    if "@" in token or _ADDRESS.fullmatch(token):
+        return [token.lower()]
+    digits = _digits(token)
+    likes = [digits[-TAIL:]] if len(digits) >= TAIL else []
+    if label == LABELS - 1:
+        # The pattern for phone numbers also takes digits that follow the number.
+        ends = accumulate(len(g) for g in re.findall("[0-9]+", token))
+        likes += [digits[n - TAIL:n] for n in reversed(list(ends)[:-1]) if n >= 9]
+    return likes
+
+
+def _joined(text: str, tokens: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """``tokens`` with neighbouring groups of digits joined to numbers."""
+    known = {}
+    for start, end, label in tokens:
+        if label:
+            digits = _digits(text[start:end])
+            for like in _likes(text[start:end], label):
+                known.setdefault(like, digits[:digits.rfind(like) + TAIL])
+    run: list[tuple[int, int, int]] = []
+    for token in tokens:
+        start, end, label = token
+        group = not label and _GROUP.fullmatch(text, start, end) and not _ADDRESS.fullmatch(text, start, end)
+        if run and not (group and text[start] != "+" and _GAP.fullmatch(text, run[-1][1], start)):
+            yield from _numbers(text, run, known)
+            run = []
+        if group:
+            run.append(token)
+        else:
+            yield token
+    yield from _numbers(text, run, known)
+
+
+def _numbers(text: str, run: list[tuple[int, int, int]], known: dict[str, str]) -> Iterator[tuple[int, int, int]]:
+    """The numbers in a run of groups: first those that end as a known one does,
+    then, from the right, what is left, as long as a phone number can be."""
+    groups = [_digits(text[a:b]) for a, b, _ in run]
+    digits, at = "".join(groups), [0, *accumulate(map(len, groups))]
+
+    def rest(low: int, high: int) -> list[tuple[int, int, int]]:
+        numbers = []
+        while high > low:
+            begin = high - 1
+            while begin > low and at[high] - at[begin - 1] <= LONGEST:
+                begin -= 1
+            if at[high] - at[begin] < TAIL:
+                numbers += reversed(run[begin:high])
+            else:
+                numbers.append((run[begin][0], run[high - 1][1], 0))
+            high = begin
+        return numbers[::-1]
+
+    low = 0
+    for high in range(1, len(run) + 1):
+        whole = known.get(digits[max(at[low], at[high] - TAIL):at[high]])
+        if whole:
+            begin = high - 1
+            # A number may begin with zeros in place of its country code.
+            while begin > low and (at[high] - at[begin] < TAIL or at[high] - at[begin - 1] <= len(whole) + 2
+                                   and whole.endswith(digits[at[begin - 1]:at[high]].lstrip("0"))):
+                begin -= 1
+            yield from rest(low, begin)
+            yield run[begin][0], run[high - 1][1], 0
+            low = high
+    yield from rest(low, len(run))
+
+
 class Graph:
     """Nodes and links of several documents, side by side."""
 
@@ -110,27 +212,19 @@ class Graph:
     def add(self, row: int, text: str, found: list[tuple[int, int, int]]) -> None:
         """The tokens of one document; what patterns found is certain."""
         first: dict[str, int] = {}
-        known = sorted((a, b, kind) for kind, a, b in found)
-        near, before = 0, None
-        for m in _TOKEN.finditer(text):
-            start, end = m.span()
-            while near < len(known) and known[near][1] <= start:
-                near += 1
-            inside = near < len(known) and known[near][0] < end
-            label = known[near][2] + 1 if inside else 0
-            bare = _EDGES.sub("", m[0])
-            start += m[0].find(bare)
-            digits = "".join(filter(str.isdecimal, bare))
-            node = len(self.spans)
-            self.spans.append((row, start, start + len(bare)))
-            self.shapes.append(_shape(bare, len(digits)))
+        before = None
+        for start, end, label in _joined(text, list(_tokens(text, found))):
+            token, node = text[start:end], len(self.spans)
+            self.spans.append((row, start, end))
+            self.shapes.append(_shape(token, len(_digits(token))))
             self.labels.append(label)
             if before is not None:
                 self.near.append((before, node))
             before = node
-            # Numbers resemble each other by their last seven digits.
-            like = bare.lower() if "@" in bare or bare.count(".") == 3 else digits[-7:]
-            self.firsts.append(first.setdefault(like, node) if len(like) >= 7 else node)
+            likes = _likes(token, label)
+            self.firsts.append(next((first[like] for like in likes if like in first), node))
+            for like in likes:
+                first.setdefault(like, self.firsts[-1])
 
     def arrays(self) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """Shapes, labels, and links: between neighbours, and from each repeated
