@@ -97,6 +97,13 @@ def test_numbers_written_in_groups_are_compared_whole(documents):
         == [["020 7946 0958"] * 2, ["0044 20 7946 0958", "2085551177"], []]
 
 
+def test_a_sure_form_is_found_without_other_personal_data(documents):
+    # Made-up numbers, whose short form is a phone number wherever the full one is known.
+    texts = [f"call +1208555{n} or, later, (208)555{n} then" for n in range(1000, 1060)]
+    row = find_personal_data(documents([*texts, "call (208)5559999 then"])).where("doc_id = 600").first()
+    assert [tuple(s) for s in row["inferred"]] == [("phone", 5, 17)]
+
+
 def test_odd_texts(documents, odd_texts):
     texts = [*odd_texts, f"\U0001f600 {PHONE}, {CARD} a@b.co 1.2.3.4"]
     rows = find_personal_data(documents(texts)).collect()

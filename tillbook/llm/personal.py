@@ -53,6 +53,8 @@ TAIL, LONGEST = 7, 15
 SHAPES = 21 * 4 * 16
 #: Least probability that makes a token personal data beside the patterns.
 CERTAIN = 0.9
+#: Tokens, at least, of the documents whose messages are passed at once.
+TOGETHER = 50_000
 #: Messages have settled when none moves by more than this.
 SETTLED = 1e-4
 #: Two unrelated numbers end in the same seven digits once in 10^7 times, so that
@@ -337,6 +339,14 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """
     nodes, pairs = fit(docs, text)
 
+    def infer(graph: Graph, inferred: list[list]) -> None:
+        beliefs = graph.beliefs(nodes, pairs)
+        best = beliefs.argmax(axis=1)
+        free = np.array(graph.labels) == 0
+        for i in np.flatnonzero(free & (best > 0) & (beliefs.max(axis=1) >= CERTAIN)):
+            row, start, end = graph.spans[i]
+            inferred[row].append((KINDS[best[i] - 1], start, end))
+
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             graph = Graph()
@@ -344,15 +354,13 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
             for row, content in enumerate(batch["text"]):
                 found = patterns(content) if content else []
                 written.append([(KINDS[k], a, b) for k, a, b in found])
-                if found:  # without a certain node there is nothing to carry over
+                if content and ("@" in content or _DIGIT.search(content)):
                     graph.add(row, content, found)
+                if len(graph.spans) >= TOGETHER:
+                    infer(graph, inferred)
+                    graph = Graph()
             if graph.spans:
-                beliefs = graph.beliefs(nodes, pairs)
-                labels = np.array(graph.labels)
-                best = beliefs.argmax(axis=1)
-                for i in np.flatnonzero((labels == 0) & (best > 0) & (beliefs.max(axis=1) >= CERTAIN)):
-                    row, start, end = graph.spans[i]
-                    inferred[row].append((KINDS[best[i] - 1], start, end))
+                infer(graph, inferred)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "written": written, "inferred": [
                 sorted(x, key=lambda s: (KINDS.index(s[0]), s[1])) for x in inferred]})
 
