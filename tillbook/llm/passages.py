@@ -1,13 +1,12 @@
-"""Repeated passages, by parsing documents against indexed reference blocks.
+"""Repeated passages, by looking up phrases in indexed reference blocks.
 
 The corpus is its own reference.  It is dealt into blocks, and each block
 indexes its phrases, the runs of ``PHRASE`` words.  Blocks tell each other which
 of their phrases an earlier document of another block holds; phrases that
-only one block has stay there.  Then every document is factored as in
-relative Lempel-Ziv parsing: where the reference has the phrase that starts
-at a word, a factor starts and takes all words for which that goes on, and
-where it ends, the phrases that start in its last words are looked up too, so
-nothing that reaches over a boundary is missed.  Other words stay literal.
+only one block has stay there.  Then the phrase at every word of a document is
+looked up, and neighbouring phrases with the same smallest earlier document
+become one factor.  Positions in that document are not kept, so it may hold the
+phrases of a factor in several places.  Other words stay literal.
 """
 
 from __future__ import annotations
