@@ -13,10 +13,23 @@ from tillbook.llm import mixing, packing, quality, secrets, simhash
 from tillbook.session import new_run_folder
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """``docs``, where rows without ``doc_id`` get one above all others.
+
+    Later stages find documents by their id, and would lose those without one.
+    """
+    ids = docs.agg(F.max("doc_id").alias("last"), F.count_if(F.col("doc_id").isNull()).alias("missing")).first()
+    if not ids["missing"]:
+        return docs
+    following = F.monotonically_increasing_id() + F.lit((ids["last"] or 0) + 1)
+    return docs.withColumn("doc_id", F.coalesce("doc_id", following))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier, fitted on the labels, expects to be good."""
+    """Documents that the classifier, fitted on the labels, expects to be good,
+    all with an id."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return quality.keep_selected(docs, quality.fit(docs, quality.grades_of(labels), top=2))
+    return quality.keep_selected(with_ids(docs), quality.fit(docs, quality.grades_of(labels), top=2))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

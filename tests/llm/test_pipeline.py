@@ -28,6 +28,21 @@ def test_stages_keep_the_columns_and_take_effect(stages):
     assert packed.where("piece = 0").count() == counts[4]
 
 
+def test_documents_without_an_id_stay(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    last = docs.agg({"doc_id": "max"}).first()[0]
+    docs = docs.selectExpr("IF(doc_id % 3 = 0, NULL, doc_id) AS doc_id", *docs.columns[1:])
+    out = [docs]
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        out.append(stage(spark, out[-1], folder).cache())
+    _, good, _, clean, mixed = out
+    assert good.where("doc_id IS NULL").count() == 0
+    assert good.select("doc_id").distinct().count() == good.count()
+    assert clean.where("text RLIKE 'AKIA[A-Z0-9]{12}|[0-9a-f]{32}'").count() == 0
+    assert mixed.where(f"doc_id > {last}").count() > 0
+
+
 def test_an_empty_corpus_passes_through(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)

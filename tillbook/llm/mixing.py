@@ -138,7 +138,8 @@ def repeat_documents(docs: DataFrame, taken: DataFrame, key: str = "doc_id", tex
     """``docs`` as the mix takes them: a row for every copy, with all columns.
 
     Where ``taken`` is no whole number of copies, one copy ends after the words
-    that remain. A document without words has nothing to give and goes.
+    that remain. A document without words has nothing to give and goes. Every
+    row needs an id of its own; one without an id cannot be found and goes too.
     """
     counts = taken.where(F.col("taken") > 0).select(
         F.col("doc_id").alias("_key"),

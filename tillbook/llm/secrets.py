@@ -153,7 +153,8 @@ def redact(docs: DataFrame, found: DataFrame, key: str = "doc_id", text: str = "
     """``docs`` with every found span replaced by ``mark``.
 
     Overlapping spans become one mark. Documents without findings keep their
-    text as it is; all columns stay.
+    text as it is; all columns stay. Every row needs an id of its own, as
+    findings are matched by it.
     """
     some = found.where(F.greatest(*[F.size(r.name) for r in rules]) > 0).select(
         F.col(key).alias("_key"), ordered_spans(rules).alias("_spans"))
