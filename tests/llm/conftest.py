@@ -25,3 +25,13 @@ ODD_TEXTS = [None, "", " \n\t", "one", "One  two\x0bthree four", "One  two\x0bth
 @pytest.fixture(scope="session")
 def odd_texts():
     return ODD_TEXTS
+
+
+@pytest.fixture()
+def folder_of(scratch):
+    """Writes DataFrames as the tables of a folder and returns its path."""
+    def write(**tables):
+        for name, df in tables.items():
+            df.write.parquet(f"{scratch}/{name}.parquet")
+        return scratch
+    return write

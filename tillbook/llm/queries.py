@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import (
     dialogues,
+    filtering,
     fingerprints,
+    importance,
     mixing,
     nearest,
     packing,
@@ -20,6 +22,7 @@ from tillbook.llm import (
     quality,
     secrets,
     simhash,
+    webtext,
 )
 from tillbook.session import new_run_folder
 
@@ -110,3 +113,19 @@ def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation written out for each of its participants."""
     return dialogues.perspectives(_table(spark, folder, "conversations"))
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document resembles the benchmark, and the tenth that is drawn."""
+    return importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, in every order."""
+    return filtering.audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return webtext.extract(_table(spark, folder, "pages"))
