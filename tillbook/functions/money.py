@@ -43,10 +43,16 @@ def count_dec(c: Column) -> Column:
     return c.cast(COUNT)
 
 
-def round_money(c: Column) -> Column:
-    """Round a total of discounts half away from zero to cents.  Each discount
-    ends after 18 places, so a total is first freed from what that cuts off."""
-    return F.round(F.round(c, 9), 2).cast(MONEY)
+def round_money(c: Column, parts: Column | int = 1000) -> Column:
+    """Round a total of at most ``parts`` discounts half away from zero to cents.
+
+    Each discount ends after 18 places, so a total may lie just below the amount it
+    stands for.  Only a total as near to half a cent as that can explain counts as
+    half a cent; every other is rounded once, as it is."""
+    total = c.cast("decimal(36,18)")
+    cut_off = (F.lit(parts) if isinstance(parts, int) else parts).cast("decimal(18,0)") * F.lit(Decimal("1e-18"))
+    near = F.round(total, 3)
+    return F.round(F.when(F.abs(total - near) <= cut_off, near).otherwise(total), 2).cast(MONEY)
 
 
 def coupon_discount(promo_type: Column, promo_size: Column, rpa_sat: Column, qty: Column) -> Column:

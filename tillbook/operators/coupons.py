@@ -90,7 +90,7 @@ def coupons_by_store(coupons, promos, items, start, end, months: list[str] | Non
              .agg(F.count("material").alias("promo_materials"),
                   F.sum("discount").alias("coupon_discount_exact"))
              .select(*by, "plant", "promo_materials", "coupon_discount_exact",
-                     round_money(F.col("coupon_discount_exact")).alias("coupon_discount")))
+                     round_money(F.col("coupon_discount_exact"), F.col("promo_materials")).alias("coupon_discount")))
 
 
 def line_matches(coupons: DataFrame, promos: DataFrame, items: DataFrame, start, end) -> DataFrame:
@@ -146,7 +146,7 @@ def promo_performance(coupons, promos, items, start, end) -> DataFrame:
     return (s.groupBy("promo_id")
              .agg(F.count(F.lit(1)).alias("coupons"),
                   F.count_distinct("plant").alias("stores"),
-                  round_money(F.sum("discount")).alias("coupon_discount")))
+                  round_money(F.sum("discount"), F.count("discount")).alias("coupon_discount")))
 
 
 def promo_type_summary(coupons, promos, items, promo_types, start, end) -> DataFrame:
@@ -155,7 +155,7 @@ def promo_type_summary(coupons, promos, items, promo_types, start, end) -> DataF
              .groupBy("promo_type").agg(F.min("text").alias("type_text")))
     agg = (s.groupBy("promo_type")
              .agg(F.count(F.lit(1)).alias("coupons"),
-                  round_money(F.sum("discount")).alias("coupon_discount")))
+                  round_money(F.sum("discount"), F.count("discount")).alias("coupon_discount")))
     return (agg.join(texts, "promo_type", "left")
                .select("promo_type", "type_text", "coupons", "coupon_discount"))
 

@@ -55,12 +55,13 @@ def store_metrics(stores: DataFrame, sales: DataFrame, visitors: DataFrame,
     bills = F.col("bills_num")
     visits = F.col("traffic")
     promo = F.col("promo_materials")
+    discount = F.col("coupon_discount_exact").cast("decimal(36,18)")
     revenue = F.when(visits == 0, F.lit(0).cast(MONEY)).otherwise(div(turnover, count_dec(visits), 1))
     return j.select(
         *by, "plant", "plant_txt",
         turnover.cast(MONEY).alias("turnover"),
-        round_money(F.col("coupon_discount_exact")).alias("coupon_discount"),
-        round_money(turnover - F.col("coupon_discount_exact")).alias("turnover_after_discount"),
+        round_money(discount, promo).alias("coupon_discount"),
+        round_money(turnover.cast("decimal(35,18)") - discount, promo).alias("turnover_after_discount"),
         sold.cast("int").alias("sold_materials"),
         bills.cast("int").alias("bills_num"),
         visits.cast("int").alias("traffic"),

@@ -146,6 +146,7 @@ def load_months(spark: SparkSession, source: DataFrame, table: str, warehouse: s
     for m, n in loaded.items():
         if n == 0:
             storage.empty_bucketed_partition(spark, name, m)
+    storage.mark_complete(spark, target)
     total = spark.table(name).count()
     return LoadResult(table, target, total, loaded)
 
@@ -188,8 +189,7 @@ def write_partitioned(source: DataFrame, table: str, target: str,
                      .cast("string")).otherwise(key)
     tagged = src.withColumn(storage.PARTITION_COLUMN, key)
     spark = source.sparkSession
-    storage.insert_bucketed(spark, tagged, fact_table(spark, spec, target), spec.bucket_column,
-                            whole_table=True)
+    storage.replace_bucketed(spark, tagged, fact_table(spark, spec, target), target, spec.bucket_column)
 
 
 # ---------------------------------------------------------------- CSV loads
@@ -269,10 +269,10 @@ def _publish_feed(spark: SparkSession, staged_path: str, file_name: str, warehou
     if partitioned:
         good = good.withColumn(storage.PARTITION_COLUMN, month_key(F.col(spec.date_column)))
         name = fact_table(spark, spec, target)
-        storage.insert_bucketed(spark, good, name, spec.bucket_column, whole_table=True)
+        storage.replace_bucketed(spark, good, name, target, spec.bucket_column)
         total = spark.table(name).count()
     else:
-        storage.write_table(good, target)
+        storage.publish(good, target)
         total = storage.read_table(spark, target, spec.schema).count()
     return LoadResult(table, target, total, rejected=rejected)
 

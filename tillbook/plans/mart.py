@@ -1,8 +1,8 @@
 """Jobs that build and store the per-store mart.
 
 ``build_store_mart`` parses the period bounds (``yyyyMMdd`` text or dates),
-computes the whole mart, stages it, and only then replaces the stored mart,
-so a failure never leaves a half-written or empty mart behind.  It returns
+computes the whole mart beside the stored one, which readers leave only when the new
+one is complete, so a failure never leaves a half-written or empty mart behind.  It returns
 the mart's row count.  ``build_monthly_marts`` computes one mart per calendar
 month; ``upsert_mart_history`` keeps marts of many periods in one table and
 replaces one period's rows at a time.
@@ -57,18 +57,14 @@ def build_store_mart(spark: SparkSession, inputs: MartInputs, warehouse: str,
     its row count."""
     lo, hi = as_date(start), as_date(end)
     mart = inputs.mart(lo, hi, strict).select(*MART_COLUMNS)
-    with session_conf(spark, BUCKET_JOINS):
-        staged_path = storage.stage(mart, warehouse, "mart_final")
     target = f"{warehouse}/mart_final"
-    try:
-        storage.write_table(spark.read.schema(MART).parquet(staged_path).repartition(1), target)
-    finally:
-        storage.discard(spark, staged_path)
-    return spark.read.schema(MART).parquet(target).count()
+    with session_conf(spark, BUCKET_JOINS):
+        storage.publish(mart.repartition(1), target)
+    return storage.read_table(spark, target, MART).count()
 
 
 def read_mart(spark: SparkSession, warehouse: str) -> DataFrame:
-    return sorted_mart(spark.read.schema(MART).parquet(f"{warehouse}/mart_final"))
+    return sorted_mart(storage.read_table(spark, f"{warehouse}/mart_final", MART))
 
 
 def monthly_marts(inputs: MartInputs, months: list[str]) -> DataFrame:

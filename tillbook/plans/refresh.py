@@ -84,16 +84,17 @@ class RunLog:
 def seed_warehouse(spark: SparkSession, source, warehouse: str, tables: list[str]) -> None:
     """Copy currently loaded tables into the warehouse layout, for example
     when a warehouse takes over tables kept elsewhere.  Tables that the
-    warehouse already holds stay as they are."""
+    warehouse already holds stay as they are; one that a stopped run left half
+    written is copied again."""
     for table in tables:
-        if storage.exists(spark, f"{warehouse}/{table}"):
+        if storage.is_complete(spark, f"{warehouse}/{table}"):
             continue
         spec = TABLES[table]
         df = source.read(spark, table)
         if spec.date_column:
             loads.write_partitioned(df, table, f"{warehouse}/{table}")
         else:
-            storage.write_table(df, f"{warehouse}/{table}")
+            storage.publish(df, f"{warehouse}/{table}")
 
 
 def refresh_warehouse(spark: SparkSession, facts, feed_lines: DataFrame, warehouse: str,

@@ -4,8 +4,9 @@ A table is a folder.  A month-partitioned table has one ``month=yyyy-MM``
 sub-folder per month plus ``month=def`` for everything outside its bounds.
 A failed check leaves a table as it was.  Fact loads check each row while
 they write, and Spark puts new months in place only when every task has ended
-well.  Smaller tables are staged in a fresh folder, checked there and then
-published, and the staged copy is removed.
+well.  A table that is replaced as a whole has two versions in folders of its
+own: the new one is written over the older, and readers turn to it when Spark has
+marked it as complete, so a write that fails or stops leaves the rows readable.
 
 Fact tables are also bucketed by their join key (``billnum`` for receipts
 and coupons, ``frame_id`` for counter readings).  Bucketing lives in the
@@ -23,10 +24,16 @@ import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillbook.session import session_conf
+
 PARTITION_COLUMN = "month"
+#: Where the two versions of a replaced table lie, and what marks a complete one.
+VERSIONS = ("_versions/a", "_versions/b")
+COMPLETE = "_SUCCESS"
 
 
 def _writer(df: DataFrame, partition_by: list[str] | None):
@@ -42,6 +49,30 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     _writer(df, partition_by).mode("overwrite").parquet(path)
 
 
+def _completed_at(spark: SparkSession, folder: str) -> int | None:
+    """When the table in ``folder`` was completed, or None if it is not."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{COMPLETE}")
+    files = mark.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(mark).getModificationTime() if files.exists(mark) else None
+
+
+def current(spark: SparkSession, path: str) -> str:
+    """The folder that holds the rows of the table at ``path``: its latest complete
+    version, or ``path`` itself where the table has never been published."""
+    times = {f"{path}/{v}": _completed_at(spark, f"{path}/{v}") for v in VERSIONS}
+    done = {folder: at for folder, at in times.items() if at is not None}
+    return max(done, key=done.get) if done else path
+
+
+def publish(df: DataFrame, path: str) -> None:
+    """Replace the whole table at ``path``, which stays readable until the new rows
+    are complete.  ``df`` may read the table itself.  A query that still reads the
+    old rows has until the next but one publication to finish."""
+    spark = df.sparkSession
+    now = current(spark, path)
+    write_table(df, next(f"{path}/{v}" for v in VERSIONS if f"{path}/{v}" != now))
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions that ``df`` has rows for."""
     (_writer(df, partition_by).mode("overwrite")
@@ -50,13 +81,13 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                partitioned: bool = False) -> DataFrame:
-    """The stored rows; a table never written reads as empty.  For a
-    partitioned table the ``month`` column is included."""
+    """The stored rows of the latest complete version; a table never written reads
+    as empty.  For a partitioned table the ``month`` column is included."""
     full = schema
     if partitioned:
         full = T.StructType(list(schema.fields) + [T.StructField(PARTITION_COLUMN, T.StringType())])
     try:
-        return spark.read.schema(full).parquet(path)
+        return spark.read.schema(full).parquet(current(spark, path))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], full)
@@ -72,10 +103,17 @@ def stage(df: DataFrame, warehouse: str, label: str,
     return path
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything is stored at ``path``."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a whole table is stored at ``path``, not one that a stopped job left
+    half written."""
+    return current(spark, path) != path or _completed_at(spark, path) is not None
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Say that the month-partitioned table at ``path`` is complete.  Spark does so
+    itself for tables that it writes as a whole."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{COMPLETE}")
+    mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark, True).close()
 
 
 def discard(spark: SparkSession, path: str) -> None:
@@ -139,21 +177,31 @@ def bucket_count(spark: SparkSession, name: str) -> int:
     return int(row["data_type"])
 
 
-def insert_bucketed(spark: SparkSession, df: DataFrame, name: str, bucket_column: str,
-                    whole_table: bool = False) -> None:
+def insert_bucketed(spark: SparkSession, df: DataFrame, name: str, bucket_column: str) -> None:
     """Publish ``df`` into a bucketed table: replace only the months ``df``
-    has rows for, or every month when ``whole_table``.  Rows are first
-    hash-partitioned into the table's buckets, so each task writes one file
-    per month.  If a task fails, the old rows stay."""
+    has rows for.  Rows are first hash-partitioned into the table's buckets, so each
+    task writes one file per month.  If a task fails, the old rows stay."""
     columns = spark.table(name).columns
     rows = df.select(*columns).repartition(bucket_count(spark, name), bucket_column)
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "static" if whole_table else "dynamic")
-    try:
+    with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         rows.write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
+
+
+def replace_bucketed(spark: SparkSession, df: DataFrame, name: str, path: str, bucket_column: str) -> None:
+    """Replace every month of the bucketed table ``name`` at ``path``.
+
+    New months are put in place when all their tasks have ended well, and the months
+    that ``df`` does not hold are emptied after that.  If the job stops in
+    between, repeating it completes the table."""
+    months = Observation("months")
+    held = df.observe(months, F.collect_set(PARTITION_COLUMN).alias("written"))
+    insert_bucketed(spark, held, name, bucket_column)
+    written = set(months.get["written"] or [])
+    for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
+        month = row["partition"].split("=", 1)[1]
+        if month not in written:
+            empty_bucketed_partition(spark, name, month)
+    mark_complete(spark, path)
 
 
 def empty_bucketed_partition(spark: SparkSession, name: str, value: str) -> None:
