@@ -64,9 +64,11 @@ def failing_rows(docs: DataFrame, folder: str, filters: dict[str, str] | None =
 def failure_classes(rows: DataFrame, failing: dict[str, DataFrame]) -> DataFrame:
     """``rows`` with ``failed``: bit i is set where the row fails the i-th filter."""
     rows = rows.withColumn("failed", F.lit(0))
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for i, table in enumerate(failing.values()):
         removed = rows.join(table, "row", "left_semi").withColumn("failed", F.col("failed") + (1 << i))
-        rows = cut_lineage(removed.unionByName(rows.join(table, "row", "left_anti")))
+        # A union has the partitions of both sides, which would double them each time.
+        rows = cut_lineage(removed.unionByName(rows.join(table, "row", "left_anti")).coalesce(parts))
     return rows
 
 

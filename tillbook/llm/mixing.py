@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.llm.ids import own_ids
 from tillbook.session import cut_lineage
 
 #: A word is a run of anything but these characters.
@@ -138,8 +139,8 @@ def repeat_documents(docs: DataFrame, taken: DataFrame, key: str = "doc_id", tex
     """``docs`` as the mix takes them: a row for every copy, with all columns.
 
     Where ``taken`` is no whole number of copies, one copy ends after the words
-    that remain. A document without words has nothing to give and goes. Every
-    row needs an id of its own; one without an id cannot be found and goes too.
+    that remain. A document without words has nothing to give and goes. Ids must
+    be filled and unique; ``mixed`` sees to that.
     """
     counts = taken.where(F.col("taken") > 0).select(
         F.col("doc_id").alias("_key"),
@@ -151,3 +152,10 @@ def repeat_documents(docs: DataFrame, taken: DataFrame, key: str = "doc_id", tex
     joined = docs.join(counts.hint("shuffle_hash"), docs[key] == counts["_key"])
     return joined.select(*[F.when(rest < counts["_size"], start).otherwise(docs[c]).alias(c)
                            if c == text else docs[c] for c in docs.columns])
+
+
+def mixed(docs: DataFrame, seed: int = 11, key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, ids repeated or missing or not."""
+    columns = docs.columns
+    docs, key = own_ids(docs, key)
+    return repeat_documents(docs, mix(document_sizes(docs, key), seed), key).select(columns)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillbook.llm.batches import with_text_columns
 from tillbook.session import cut_lineage
 
 #: Id that closes every document.
@@ -74,29 +74,28 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048,
     ``capacity``.
 
     Returns ``doc_id, piece, start, length, ids_crc32`` and with ``keep_ids``
-    also ``ids`` (little-endian 32-bit numbers). ``vocabulary`` is the path of
+    also ``ids`` (little-endian 32-bit numbers) and ``row``, a number that tells the
+    rows of ``docs`` apart where ids do not. ``vocabulary`` is the path of
     a tokenizer file that every executor has; its rules must drop white
     space. A NULL or empty text is the closing id alone.
     """
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    if keep_ids:
-        schema += ", ids binary"
+    piece = "struct<piece:int,start:long,length:long,ids_crc32:long" + (",ids:binary>" if keep_ids else ">")
     width = 4 * capacity
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(texts: list[str]) -> list[list]:
         words = _word_ids(vocabulary)
-        for batch in batches:
-            rows = []
-            for doc_id, content in zip(batch["doc_id"].tolist(), batch["text"], strict=True):
-                ids = words.text(content or "") + END.to_bytes(4, "little")
-                for i, at in enumerate(range(0, len(ids), width)):
-                    part = ids[at:at + width]
-                    rows.append((doc_id, i, at // 4, len(part) // 4, zlib.crc32(part), part)
-                                [:6 if keep_ids else 5])
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
-
-    rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInPandas(cut, schema)
+        rows = []
+        for content in texts:
+            ids = words.text(content) + END.to_bytes(4, "little")
+            parts = [ids[at:at + width] for at in range(0, len(ids), width)]
+            rows.append([(i, i * capacity, len(part) // 4, zlib.crc32(part), part)[:5 if keep_ids else 4]
+                         for i, part in enumerate(parts)])
+        return [rows]
+
+    rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"),
+                       *[F.monotonically_increasing_id().alias("row")] * keep_ids)
+    cut_up = with_text_columns(rows, "text", cut, f"pieces array<{piece}>")
+    return cut_up.select("doc_id", *["row"] * keep_ids, F.inline("pieces"))
 
 
 def plan(counts: dict[int, int], capacity: int) -> np.ndarray:

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 PHRASE = 13
 #: Bytes of text in a block: about 100 MB of memory while it is parsed.
 BLOCK = 8 << 20
+#: Stands for a missing id, above all others.
+NO_ID = 2**63 - 1
 #: Words whose hashes a worker remembers.
 REMEMBERED = 1_000_000
 #: Odd constants of the phrase hash.
@@ -131,8 +133,9 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     the text of all other words, joined by one space. "Earlier" means a
     smaller ``doc_id``, so the first holder keeps its words, and repeats within
     one document stay. Texts that are NULL or have fewer words have no factors.
+    A document without an id is later than all others and a reference for none.
     """
-    rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0
     blocks = int(total // block_bytes) + 1
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
@@ -159,7 +162,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                .groupBy("slice").applyInPandas(_answers, "block int, phrases binary, docs binary"))
     return (dealt.groupBy("block").cogroup(answers.groupBy("block"))
             .applyInPandas(parse, "doc_id long, n_words long, kept string, "
-                                  "factors array<struct<start:long,end:long,reference:long>>"))
+                                  "factors array<struct<start:long,end:long,reference:long>>")
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
 
 
 def _kept(words: list[bytes], factors: list[tuple]) -> str:

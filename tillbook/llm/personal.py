@@ -27,6 +27,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.batches import with_text_columns
+
 #: Kinds of personal data; label 0 is anything else, label n the n-th kind.
 KINDS = ("email", "ip", "card", "phone")
 LABELS = len(KINDS) + 1
@@ -347,22 +349,20 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
             row, start, end = graph.spans[i]
             inferred[row].append((KINDS[best[i] - 1], start, end))
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            graph = Graph()
-            written, inferred = [], [[] for _ in range(len(batch))]
-            for row, content in enumerate(batch["text"]):
-                found = patterns(content) if content else []
-                written.append([(KINDS[k], a, b) for k, a, b in found])
-                if content and ("@" in content or _DIGIT.search(content)):
-                    graph.add(row, content, found)
-                if len(graph.spans) >= TOGETHER:
-                    infer(graph, inferred)
-                    graph = Graph()
-            if graph.spans:
+    def find(texts: list[str]) -> tuple[list, list]:
+        graph = Graph()
+        written, inferred = [], [[] for _ in texts]
+        for row, content in enumerate(texts):
+            found = patterns(content)
+            written.append([(KINDS[k], a, b) for k, a, b in found])
+            if "@" in content or _DIGIT.search(content):
+                graph.add(row, content, found)
+            if len(graph.spans) >= TOGETHER:
                 infer(graph, inferred)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "written": written, "inferred": [
-                sorted(x, key=lambda s: (KINDS.index(s[0]), s[1])) for x in inferred]})
+                graph = Graph()
+        if graph.spans:
+            infer(graph, inferred)
+        return written, [sorted(x, key=lambda s: (KINDS.index(s[0]), s[1])) for x in inferred]
 
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInPandas(find, f"doc_id long, written {_SPANS}, inferred {_SPANS}")
+    return with_text_columns(rows, "text", find, f"written {_SPANS}, inferred {_SPANS}")

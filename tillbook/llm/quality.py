@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.batches import with_text_columns
+
 #: Buckets of the hashed words; features of the whole text follow them.
 WORDS = 1 << 18
 #: Whole-text traits, and the bounds that cut the share of words with each
@@ -171,13 +173,11 @@ def grade(docs: DataFrame, model: Model | None, least: float = 0.5,
                            F.lit(None).cast("double").alias("top_chance"), F.lit(True).alias("selected"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            reached = shared.value.reached(batch["text"].tolist())
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "expected_grade": reached.sum(axis=1),
-                                "top_chance": reached[:, -1], "selected": reached[:, -1] >= least})
+    def compute(texts: list[str]) -> tuple[np.ndarray, ...]:
+        reached = shared.value.reached(texts)
+        return reached.sum(axis=1), reached[:, -1], reached[:, -1] >= least
 
-    return rows.mapInPandas(run, "doc_id long, expected_grade double, top_chance double, selected boolean")
+    return with_text_columns(rows, "text", compute, "expected_grade double, top_chance double, selected boolean")
 
 
 def keep_selected(docs: DataFrame, model: Model | None, least: float = 0.5, text: str = "text") -> DataFrame:

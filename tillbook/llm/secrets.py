@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.ids import own_ids
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -86,12 +88,12 @@ def scan(versions: DataFrame, ledger: str, key: str, content: str,
          rules: tuple[Rule, ...] = RULES) -> int:
     """Scan what ``ledger`` does not know yet; returns the number of blobs.
 
-    ``versions`` holds one row per stored version of any path; ``key`` is
-    unique. Each new pair of blob and rule version is scanned once and
+    ``versions`` holds one row per stored version of any path. Each new pair of blob and rule version is scanned once and
     appended to the ledger in one write, so a run that stops leaves the ledger
     as it was and can simply be repeated.
     """
     spark = versions.sparkSession
+    versions, key = own_ids(versions, key)
     rows = versions.select(F.col(key).alias("key"), F.coalesce(F.col(content), F.lit("")).alias("text"))
     known = (read_ledger(spark, ledger).select(F.col("blob").alias("known"), F.explode(F.map_keys("found")))
              .groupBy("known").agg(F.collect_set("col").alias("rules")))
@@ -115,8 +117,9 @@ def scan(versions: DataFrame, ledger: str, key: str, content: str,
 
 def findings(versions: DataFrame, ledger: str, key: str, content: str,
              rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """What the ledger knows of every version: ``key`` and one column of spans
-    per rule, named as the rule. Rules that found nothing give empty arrays."""
+    """What the ledger knows of every version: ``key``, one column of spans per rule,
+    named as the rule, and the address ``blob``. Rules that found nothing give
+    empty arrays."""
     spark = versions.sparkSession
     entries = spark.read.schema(LEDGER).parquet(ledger)
     empty = F.from_json(F.lit("[]"), _SPANS)
@@ -127,7 +130,8 @@ def findings(versions: DataFrame, ledger: str, key: str, content: str,
     paths = versions.select(F.col(key).alias("_key"), blob_of(F.col(content)).alias("_address"))
     return (paths.join(by_blob, F.col("_address") == F.col("_blob"), "left")
             .select(F.col("_key").alias(key),
-                    *[F.coalesce(F.col(r.name), empty).alias(r.name) for r in rules]))
+                    *[F.coalesce(F.col(r.name), empty).alias(r.name) for r in rules],
+                    F.col("_address").alias("blob")))
 
 
 def ordered_spans(rules: tuple[Rule, ...] = RULES) -> Column:
@@ -153,11 +157,12 @@ def redact(docs: DataFrame, found: DataFrame, key: str = "doc_id", text: str = "
     """``docs`` with every found span replaced by ``mark``.
 
     Overlapping spans become one mark. Documents without findings keep their
-    text as it is; all columns stay. Every row needs an id of its own, as
-    findings are matched by it.
+    text as it is; all columns stay. Findings belong to a text; the id beside it
+    only spreads texts with many copies, and may be missing or repeated.
     """
-    some = found.where(F.greatest(*[F.size(r.name) for r in rules]) > 0).select(
-        F.col(key).alias("_key"), ordered_spans(rules).alias("_spans"))
+    some = (found.where(F.greatest(*[F.size(r.name) for r in rules]) > 0)
+            .select(F.col(key).alias("_key"), F.col("blob").alias("_blob"), ordered_spans(rules).alias("_spans"))
+            .dropDuplicates(["_key", "_blob"]))
 
     def step(state: Column, span: Column) -> Column:
         kept = F.substring(docs[text], (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
@@ -170,6 +175,7 @@ def redact(docs: DataFrame, found: DataFrame, key: str = "doc_id", text: str = "
     clean = F.aggregate(some["_spans"], start, step, lambda state: F.concat(
         F.array_join(state["parts"], ""),
         F.substring(docs[text], (state["at"] + 1).cast("int"), F.lit(2**31 - 1))))
-    joined = docs.join(some.hint("shuffle_hash"), docs[key] == some["_key"], "left")
+    joined = docs.join(some.hint("shuffle_hash"), docs[key].eqNullSafe(some["_key"])
+                       & (blob_of(docs[text]) == some["_blob"]), "left")
     return joined.select(*[F.when(some["_spans"].isNull(), docs[c]).otherwise(clean).alias(c)
                            if c == text else docs[c] for c in docs.columns])

@@ -23,7 +23,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.batches import with_text_columns
 from tillbook.llm.components import components
+from tillbook.llm.ids import own_ids
 from tillbook.session import cut_lineage
 
 BITS = 64
@@ -62,13 +64,11 @@ def fingerprint(text: str, words: int = 3, seed: int = 42) -> int:
 def fingerprints(docs: DataFrame, words: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, fingerprint`` (a long holding the 64 bits) of every text; NULL
     counts as empty."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            values = np.array([fingerprint(t or "", words) for t in batch["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": values.view(np.int64)})
+    def compute(texts: list[str]) -> list[np.ndarray]:
+        return [np.array([fingerprint(t, words) for t in texts], np.uint64).view(np.int64)]
 
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInPandas(run, "doc_id long, fingerprint long")
+    return with_text_columns(rows, "text", compute, "fingerprint long")
 
 
 def _syndrome(words: np.ndarray) -> np.ndarray:
@@ -206,10 +206,14 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2,
 
 def keep_first(docs: DataFrame, words: int = 3, distance: int = 2, key: str = "doc_id",
                text: str = "text") -> DataFrame:
-    """``docs`` with the smallest ``doc_id`` of each group of near-duplicates alone."""
+    """``docs`` with the smallest ``doc_id`` of each group of near-duplicates alone.
+
+    Of rows that share an id, one stays for each group; rows without an id come last."""
+    columns = docs.columns
+    docs, key = own_ids(docs, key)
     later = near_duplicates(docs, words, distance, key, text).where("doc_id <> component_id")
     later = later.select(F.col("doc_id").alias("_key"))
-    return docs.join(later.hint("shuffle_hash"), docs[key] == later["_key"], "left_anti")
+    return docs.join(later.hint("shuffle_hash"), docs[key] == later["_key"], "left_anti").select(columns)
 
 
 def written(fingerprint_: str = "fingerprint"):
