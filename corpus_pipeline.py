@@ -10,26 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import mixing, packing, quality, secrets, simhash
+from tillbook.llm.ids import with_unique_ids
 from tillbook.session import new_run_folder
 
 
-def with_ids(docs: DataFrame) -> DataFrame:
-    """``docs``, where rows without ``doc_id`` get one above all others.
-
-    Later stages find documents by their id, and would lose those without one.
-    """
-    ids = docs.agg(F.max("doc_id").alias("last"), F.count_if(F.col("doc_id").isNull()).alias("missing")).first()
-    if not ids["missing"]:
-        return docs
-    following = F.monotonically_increasing_id() + F.lit((ids["last"] or 0) + 1)
-    return docs.withColumn("doc_id", F.coalesce("doc_id", following))
-
-
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, fitted on the labels, expects to be good,
-    all with an id."""
+    all with an id of their own."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return quality.keep_selected(with_ids(docs), quality.fit(docs, quality.grades_of(labels), top=2))
+    return quality.keep_selected(with_unique_ids(docs), quality.fit(docs, quality.grades_of(labels), top=2))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,13 +36,13 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the source weights ask for."""
-    mixed = mixing.repeat_documents(docs, mixing.mix_documents(docs))
-    return mixed.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    return mixing.mixed(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing.pack_documents(docs)
+    """The token ids of every piece of every document, and where it lies in the
+    training sequences. ``row`` tells the copies of a document apart."""
+    return packing.pack_documents(docs, keep_ids=True)
 
 
 STAGES = [
