@@ -9,14 +9,14 @@ import os
 import duckdb
 import pytest
 
-from tillbook.operators import baskets, coupons, mart, quality, reports, sales, traffic
+from tillbook.operators import baskets, coupons, mart, outages, prices, quality, reports, sales, totals, traffic
 from tillbook.plans import jobs, loads
 from tillbook.streaming import coupons as stream_coupons
 from tillbook.streaming import receipts as stream_receipts
 from tillbook.streaming import traffic as stream_traffic
 
 TABLES = ["bills_item", "bills_head", "traffic", "coupons", "promos", "promo_types", "stores",
-          "feed_lines"]
+          "feed_lines", "bills_time", "bills_item_archive", "bills_head_archive"]
 
 CASES = [
     ("store_mart", mart.STORE_MART_SQL),
@@ -59,6 +59,10 @@ CASES = [
     ("returns_by_store", reports.RETURNS_BY_STORE_SQL),
     ("material_return_rate", reports.MATERIAL_RETURN_RATE_SQL),
     ("store_month_over_month", reports.STORE_MONTH_OVER_MONTH_SQL),
+    ("sales_at_every_level", totals.SALES_AT_EVERY_LEVEL_SQL),
+    ("turnover_reconciliation", totals.TURNOVER_RECONCILIATION_SQL),
+    ("returns_with_sale_price", prices.RETURNS_WITH_SALE_PRICE_SQL),
+    ("counter_outages", outages.COUNTER_OUTAGES_SQL),
     ("basket_value_by_weekday", reports.BASKET_VALUE_BY_WEEKDAY_SQL),
     ("store_conversion_ranking", reports.STORE_CONVERSION_RANKING_SQL),
     ("store_daily_conversion", reports.STORE_DAILY_CONVERSION_SQL),
@@ -90,7 +94,7 @@ def normalize(value):
         return round(value, 9)
     if isinstance(value, decimal.Decimal):
         return value.normalize()
-    if isinstance(value, dt.datetime):
+    if isinstance(value, dt.datetime) and value.time() == dt.time():
         return value.date()
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
@@ -128,3 +132,12 @@ def test_job_matches_reference_sql(spark, duck, folder, name, sql):
     want = as_multiset(cur.fetchall())
     assert names == df.columns
     assert got == want
+
+
+def test_price_elasticity_matches_reference_sql(spark, duck, folder):
+    """Slopes come from sums in another order, so they agree to many digits, not all."""
+    found = {r["material"]: tuple(r) for r in jobs.material_price_elasticity(spark, folder).collect()}
+    want = {r[0]: r for r in duck.execute(prices.MATERIAL_PRICE_ELASTICITY_SQL).fetchall()}
+    assert found.keys() == want.keys()
+    for material, row in want.items():
+        assert found[material] == pytest.approx(row, rel=1e-7, abs=1e-12)

@@ -48,10 +48,11 @@ DISCOUNT_E18 = (
 
 
 def discount_cents(total: str) -> str:
-    """A total of such discounts rounded to two places; rounding to nine first
-    takes away what the whole-number division cut off."""
-    nine = f"sign({total}) * ((2 * abs({total}) + 1000000000) // 2000000000)"
-    return div_half_up(nine, "1000000000", 2)
+    """A total of such discounts rounded to two places; one that the cut-off digits may
+    have pulled below half a cent counts as half a cent."""
+    near = f"(sign({total}) * ((2 * abs({total}) + 1000000000000000) // 2000000000000000) * 1000000000000000)"
+    exact = f"(CASE WHEN abs({total} - {near}) <= 1000 THEN {near} ELSE {total} END)"
+    return div_half_up(exact, "1000000000000000000", 2)
 
 
 def surviving_coupons_sql(period: str = PERIOD) -> str:

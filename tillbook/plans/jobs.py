@@ -9,6 +9,7 @@ checkpoint folder unless a ``warehouse`` is given.
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,11 @@ from tillbook import (DEFAULT_PERIOD_END, DEFAULT_PERIOD_START, DEFAULT_WINDOW_E
                       DEFAULT_WINDOW_START)
 from tillbook.functions import csvline
 from tillbook.functions.dates import month_key
-from tillbook.operators import approx, baskets, cleaning, coupons, demand, quality, reports, sales, traffic
+from tillbook.operators import (approx, baskets, breaks, cleaning, coupons, demand, outages, prices, quality,
+                                reports, sales, totals, traffic)
 from tillbook.operators.forecast import weekday_forecast
-from tillbook.plans import backfill, loads, mart, refresh, storage, yearly
+from tillbook.plans import backfill, history, loads, mart, refresh, storage, summaries, yearly
+from tillbook.schemas import PROMOS
 from tillbook.session import new_run_folder
 from tillbook.sources.remote import ParquetSource
 from tillbook.sources.tables import Tables
@@ -540,3 +543,68 @@ def material_demand_errors(spark, folder, start="2020-01-01", end=E) -> DataFram
     of each pair's plain mean."""
     t = Tables(spark, folder)
     return demand.forecast_errors(_with_archive(t, "bills_item"), _with_archive(t, "bills_head"), start, end)
+
+
+def sales_at_every_level(spark, folder, start=S, end=E) -> DataFrame:
+    """Turnover, units and receipts by every choice among store, week and product."""
+    t = Tables(spark, folder)
+    return totals.sales_at_every_level(t.bills_item, t.bills_head, start, end)
+
+
+def turnover_reconciliation(spark, folder, start=S, end=E) -> DataFrame:
+    """What lies between all delivered turnover and the mart's total."""
+    t = Tables(spark, folder)
+    return totals.turnover_reconciliation(t.bills_item, t.bills_head, t.stores, start, end)
+
+
+def returns_with_sale_price(spark, folder, start=S, end=E) -> DataFrame:
+    """Returns beside the price at which the product last sold before."""
+    t = Tables(spark, folder)
+    return prices.returns_with_sale_price(t.bills_item, t.bills_item_archive, start, end)
+
+
+def material_price_elasticity(spark, folder, start=S, end=E) -> DataFrame:
+    """How strongly each product's sales follow its price."""
+    return prices.price_elasticity(Tables(spark, folder).bills_item, start, end)
+
+
+def counter_outages(spark, folder, start=S, end=E, hours=24) -> DataFrame:
+    """When counters fell silent, and how many receipts their stores closed meanwhile."""
+    t = Tables(spark, folder)
+    return outages.counter_outages(t.traffic, t.stores, t.bills_head, t.bills_time, start, end, hours)
+
+
+def store_turnover_breaks(spark, folder, start="2020-01-01", end=E) -> DataFrame:
+    """Days on which a store's turnover moved to a new level."""
+    t = Tables(spark, folder)
+    return breaks.turnover_breaks(_with_archive(t, "bills_item"), _with_archive(t, "bills_head"), t.stores, start, end)
+
+
+def distinct_counts_any_period(spark, folder, periods=(("2021-01-01", "2021-01-31"), ("2021-02-01", "2021-02-28"),
+                                                       ("2021-01-01", "2021-02-28"), ("2020-01-01", "2021-02-28")),
+                               path: str | None = None) -> DataFrame:
+    """Summarize all days that the periods touch, and answer the periods from that."""
+    path = path or new_run_folder(spark, "store-days")
+    t = Tables(spark, folder)
+    summaries.store_days(_with_archive(t, "bills_item"), _with_archive(t, "bills_head"), path,
+                         min(a for a, _ in periods), max(b for _, b in periods))
+    return summaries.distinct_counts(spark, path, list(periods))
+
+
+def promo_terms_history(spark, folder, loads_in_order=("promos", "promos.csv", "promos"), reject_limit=10,
+                        path: str | None = None) -> DataFrame:
+    """Every version of the promotions over several loads of the table or of its
+    delivered file. A refused file changes nothing and is reported as a warning."""
+    path = path or new_run_folder(spark, "promo-terms")
+    t = Tables(spark, folder)
+    for number, name in enumerate(loads_in_order, 1):
+        rows = t.promos
+        if name in csvline.FEED_FIELDS:
+            parsed = loads.parse_feed(t.feed_lines, name)
+            refused = parsed.where(F.col("reason").isNotNull()).count()
+            if refused >= reject_limit:
+                warnings.warn(f"load {number}: {name} refused for {refused} malformed lines", stacklevel=2)
+                continue
+            rows = parsed.where(F.col("reason").isNull())
+        history.add_load(spark, path, rows, number, PROMOS)
+    return history.read_history(spark, path, PROMOS)
