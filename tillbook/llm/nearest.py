@@ -16,9 +16,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors in a block, the most vectors on a shelf of blocks that one task
-#: searches, and queries that are searched together.
-BLOCK, SHELF, QUERIES = 256, 1 << 16, 1 << 13
+#: Vectors in a block, the most bytes on a shelf of blocks that one task searches,
+#: and queries that are searched together.
+BLOCK, SHELF, QUERIES = 256, 64 << 20, 1 << 13
 #: Sums of whole numbers are exact in a double below this.
 EXACT = 2.0 ** 53
 #: Least and highest score.
@@ -100,8 +100,10 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5, scale: int = 256,
         F.col(key).cast("long").alias("vec_id"),
         F.transform(x, lambda c: F.floor(c.cast("double") * scale).cast("double")).alias("vector"))
     spark = vectors.sparkSession
-    counts = rows.agg(F.count(F.lit(1)).alias("all"), F.count_if(F.expr(is_query)).alias("asked")).first()
-    shelves = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-counts["all"] // SHELF))
+    counts = rows.agg(F.count(F.lit(1)).alias("all"), F.count_if(F.expr(is_query)).alias("asked"),
+                      F.max(F.size("vector")).alias("width")).first()
+    stored = 8 * counts["all"] * (counts["width"] or 0)
+    shelves = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-stored // SHELF))
     batches = max(1, -(-counts["asked"] // QUERIES))
 
     def every(n: int) -> Column:

@@ -7,9 +7,10 @@ code serve as anchors: every fingerprint lies within the code's covering radius
 one, so a fingerprint two bits further is within that radius plus two.  Each
 fingerprint goes to all anchors in that reach and is compared there alone.
 
-The code is the binary Golay code (23 bits, radius 3), used on two stretches of
-the fingerprint.  That gives 2**24 anchors and about 61 places per
-fingerprint, so places grow with the data and groups stay small.
+The code is the binary Golay code (23 bits, radius 3), used on three stretches that
+cover the fingerprint.  That gives 2**36 anchors and about 120 places per
+fingerprint, so places grow with the data and groups stay small: 20 billion
+different fingerprints put about 35 into one.
 """
 
 from __future__ import annotations
@@ -32,8 +33,10 @@ BITS = 64
 #: The Golay code: length, covering radius and generator polynomial
 #: x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 LENGTH, RADIUS, GENERATOR = 23, 3, 0b110001110101
-#: Where the two stretches of the fingerprint begin.
-STRETCHES = (0, LENGTH)
+#: Bits that tell code words apart: the highest ones.
+MESSAGE = 12
+#: Where the stretches of the fingerprint begin; the last one ends in zeros.
+STRETCHES = (0, LENGTH, 2 * LENGTH)
 #: Shingles hashed at a time, which bounds memory on very long texts.
 BLOCK = 1 << 16
 
@@ -105,15 +108,18 @@ class Anchors:
 def places(values: np.ndarray, anchors: Anchors, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """``(row, anchor)`` of all anchors in reach of 64-bit ``values``.
 
-    Two bits that differ may lie in either stretch, so the distances beyond
-    the radius add up over both."""
-    mask = (1 << LENGTH) - 1
-    words = [(values >> np.uint64(s)).astype(np.int64) & mask for s in STRETCHES]
-    rows, high, spent = anchors.near(words[0])
-    again, low, more = anchors.near(words[1][rows])
-    fits = spent[again] + more <= distance
-    again = again[fits]
-    return rows[again], high[again] << LENGTH | low[fits]
+    Bits that differ may lie in any stretch, so the distances beyond the radius
+    add up over all of them."""
+    rows = np.arange(len(values))
+    anchor, spent = np.zeros((2, len(values)), np.int64)
+    for start in STRETCHES:
+        words = (values >> np.uint64(start)).astype(np.int64) & ((1 << LENGTH) - 1)
+        held, near, more = anchors.near(words[rows])
+        fits = spent[held] + more <= distance
+        held = held[fits]
+        rows, spent = rows[held], spent[held] + more[fits]
+        anchor = anchor[held] << MESSAGE | near[fits] >> (LENGTH - MESSAGE)
+    return rows, anchor
 
 
 def near_in_group(values: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
