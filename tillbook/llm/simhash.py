@@ -37,6 +37,8 @@ LENGTH, RADIUS, GENERATOR = 23, 3, 0b110001110101
 MESSAGE = 12
 #: Where the stretches of the fingerprint begin; the last one ends in zeros.
 STRETCHES = (0, LENGTH, 2 * LENGTH)
+#: Fingerprints sent to their anchors at a time; each tries over a thousand.
+TOGETHER = 1 << 10
 #: Shingles hashed at a time, which bounds memory on very long texts.
 BLOCK = 1 << 16
 
@@ -150,9 +152,11 @@ def links(prints: DataFrame, distance: int = 2) -> DataFrame:
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         anchors = Anchors(distance)
         for batch in batches:
-            values = batch["fingerprint"].to_numpy(np.int64)
-            rows, anchor = places(values.view(np.uint64), anchors, distance)
-            yield pd.DataFrame({"anchor": anchor, "fingerprint": values[rows]})
+            every = batch["fingerprint"].to_numpy(np.int64)
+            for at in range(0, len(every), TOGETHER):
+                values = every[at:at + TOGETHER]
+                rows, anchor = places(values.view(np.uint64), anchors, distance)
+                yield pd.DataFrame({"anchor": anchor, "fingerprint": values[rows]})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held_anchor, held = np.empty(0, np.int64), np.empty(0, np.int64)
