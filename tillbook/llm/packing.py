@@ -9,6 +9,7 @@ its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 
 import numpy as np
@@ -40,7 +41,8 @@ class _WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
         ids = self.encode(word)
