@@ -47,10 +47,12 @@ def test_plan_over_counts_equals_best_fit_over_pieces(lengths):
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.text(max_size=80) | st.text("aB'sΣ́ẛ\x1c\x85  <|endoftext|>", max_size=40))
-def test_ids_of_words_are_ids_of_the_text(text):
-    want = Tokenizer.from_file(VOCABULARY).encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(_word_ids(VOCABULARY).text(text), "<u4").tolist() == want
+@given(st.lists(st.text(max_size=80) | st.text("aB'sΣ́ẛ\x1c\x85  <|endoftext|>", max_size=40)
+                | st.sampled_from(["a<|startoftext|>b", "<|endoftext|> <|startoftext|>"]), max_size=5))
+def test_ids_of_words_are_ids_of_the_text(texts):
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    want = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in _word_ids(VOCABULARY).texts(texts)] == want
 
 
 def test_pieces_hold_whole_documents(documents, odd_texts):

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,16 +19,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 SLICE = 4 << 20
 
 
-def slices(texts: list[str]) -> Iterator[slice]:
-    """Stretches of ``texts`` of at most ``SLICE`` characters, or of one text."""
+def slices(lengths: Sequence[int], most: int = SLICE) -> Iterator[slice]:
+    """Stretches of texts of these ``lengths`` that sum to at most ``most``, or of one text."""
     start = held = 0
-    for i, text in enumerate(texts):
-        if i > start and held + len(text) > SLICE:
+    for i, length in enumerate(lengths):
+        if i > start and held + length > most:
             yield slice(start, i)
             start, held = i, 0
-        held += len(text)
-    if start < len(texts):
-        yield slice(start, len(texts))
+        held += length
+    if start < len(lengths):
+        yield slice(start, len(lengths))
 
 
 def with_text_columns(df: DataFrame, text: str, compute: Callable[[list[str]], Sequence],
@@ -44,11 +45,13 @@ def with_text_columns(df: DataFrame, text: str, compute: Callable[[list[str]], S
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch.column(text).to_pylist()]
-            for part in slices(texts):
+            lengths = pc.fill_null(pc.utf8_length(batch.column(text)), 0).to_pylist()
+            for part in slices(lengths):
+                rows = batch.slice(part.start, part.stop - part.start)
+                texts = [t or "" for t in rows.column(text).to_pylist()]
                 columns = [pa.array(values, field.type) for values, field in
-                           zip(compute(texts[part]), types, strict=True)]
-                rest = batch.select(names).slice(part.start, part.stop - part.start)
+                           zip(compute(texts), types, strict=True)]
+                rest = rows.select(names)
                 yield pa.RecordBatch.from_arrays([*rest.columns, *columns], [*names, *types.names])
 
     return df.mapInArrow(run, T.StructType([*kept, *new.fields]))

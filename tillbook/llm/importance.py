@@ -96,7 +96,7 @@ def bucket_counts(docs: DataFrame, text: str = "text", longest: int = RUN, bucke
         total = np.zeros(buckets, np.int64)
         for batch in batches:
             texts = [t or "" for t in batch["text"]]
-            for part in slices(texts):
+            for part in slices([len(t) for t in texts]):
                 total += np.bincount(run_hashes(texts[part], longest)[2] % buckets, minlength=buckets)
         some = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": some, "n": total[some]})

@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillbook.llm.batches import with_text_columns
+from tillbook.llm.batches import slices, with_text_columns
 from tillbook.session import cut_lineage
 
 #: Id that closes every document.
 END = 0
-#: Words whose ids a worker remembers (about 200 MB at most).
-REMEMBERED = 1_000_000
+#: Words whose ids a worker remembers (about 100 MB at most).
+REMEMBERED = 500_000
+#: Characters of text whose unseen words are encoded together.
+TOGETHER = 1 << 20
 #: Separators that ``str.split`` takes as white space but the vocabulary's
 #: own rules take as characters.
 _INFORMATION_SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -39,21 +41,39 @@ class _WordIds(dict):
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        # A special token between words keeps them apart in one call for many.
+        marks = self.tokenizer.get_added_tokens_decoder().items()
+        self.mark, self.mark_text = next(
+            ((i, t.content) for i, t in marks if t.special and not (t.lstrip or t.rstrip or t.single_word)),
+            (None, None))
 
     def encode(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
-        if len(self) < REMEMBERED:
-            self[word] = ids
-        return ids
-
-    def text(self, text: str) -> bytes:
-        if any(c in text for c in _INFORMATION_SEPARATORS):
-            return self.encode(text)
-        return b"".join(map(self.__getitem__, text.split()))
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each of ``words``."""
+        if self.mark is not None:
+            line = self.mark_text.join(words)
+            ids = np.array(self.tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(ids == self.mark)
+            # A word may hold the mark itself.
+            if len(ends) == len(words) - 1:
+                packed, ends = ids.tobytes(), (4 * ends).tolist()
+                return [packed[a:b] for a, b in zip([0, *[e + 4 for e in ends]], [*ends, len(packed)], strict=True)]
+        return [self.encode(word) for word in words]
+
+    def texts(self, texts: list[str]) -> list[bytes]:
+        """The ids of each of ``texts``."""
+        words = [[] if any(c in t for c in _INFORMATION_SEPARATORS) else t.split() for t in texts]
+        ids = [list(map(self.get, w)) for w in words]
+        unseen = list({word for w, found in zip(words, ids, strict=True)
+                       for word, known in zip(w, found, strict=True) if known is None})
+        fresh = dict(zip(unseen, self.encode_words(unseen), strict=True)) if unseen else {}
+        for word in unseen[:max(0, REMEMBERED - len(self))]:
+            self[word] = fresh[word]
+        return [b"".join([fresh[word] if known is None else known for word, known in zip(w, found, strict=True)])
+                if w else self.encode(text) for text, w, found in zip(texts, words, ids, strict=True)]
 
 
 _LOADED: dict[str, _WordIds] = {}
@@ -87,8 +107,9 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048,
     def cut(texts: list[str]) -> list[list]:
         words = _word_ids(vocabulary)
         rows = []
-        for content in texts:
-            ids = words.text(content) + END.to_bytes(4, "little")
+        encoded = (ids for part in slices([len(t) for t in texts], TOGETHER) for ids in words.texts(texts[part]))
+        for content in encoded:
+            ids = content + END.to_bytes(4, "little")
             parts = [ids[at:at + width] for at in range(0, len(ids), width)]
             rows.append([(i, i * capacity, len(part) // 4, zlib.crc32(part), part)[:5 if keep_ids else 4]
                          for i, part in enumerate(parts)])
@@ -178,4 +199,10 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
                    keep_ids: bool = False) -> DataFrame:
     """All documents as token pieces with their places in packed sequences."""
     pieces = token_pieces(docs, vocabulary or default_vocabulary(), capacity, keep_ids=keep_ids)
-    return pack(pieces, capacity)
+    if not keep_ids:
+        return pack(pieces, capacity)
+    # Places are found without the ids, which then need no sorting.
+    pieces = cut_lineage(pieces)
+    places = pack(pieces.select("doc_id", "row", "piece", "length"), capacity)
+    return pieces.join(places.select("row", "piece", "sequence_id", "offset").hint("shuffle_hash"),
+                       ["row", "piece"]).select(*pieces.columns, "sequence_id", "offset")
