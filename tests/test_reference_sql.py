@@ -9,7 +9,19 @@ import os
 import duckdb
 import pytest
 
-from tillbook.operators import baskets, coupons, mart, outages, prices, quality, reports, sales, totals, traffic
+from tillbook.operators import (
+    baskets,
+    coupons,
+    mart,
+    outages,
+    prices,
+    promo_effect,
+    quality,
+    reports,
+    sales,
+    totals,
+    traffic,
+)
 from tillbook.plans import jobs, loads
 from tillbook.streaming import coupons as stream_coupons
 from tillbook.streaming import receipts as stream_receipts
@@ -61,6 +73,7 @@ CASES = [
     ("store_month_over_month", reports.STORE_MONTH_OVER_MONTH_SQL),
     ("sales_at_every_level", totals.SALES_AT_EVERY_LEVEL_SQL),
     ("turnover_reconciliation", totals.TURNOVER_RECONCILIATION_SQL),
+    ("promo_store_effect", promo_effect.PROMO_STORE_EFFECT_SQL),
     ("returns_with_sale_price", prices.RETURNS_WITH_SALE_PRICE_SQL),
     ("counter_outages", outages.COUNTER_OUTAGES_SQL),
     ("basket_value_by_weekday", reports.BASKET_VALUE_BY_WEEKDAY_SQL),

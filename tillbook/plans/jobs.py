@@ -19,7 +19,7 @@ from tillbook import (DEFAULT_PERIOD_END, DEFAULT_PERIOD_START, DEFAULT_WINDOW_E
                       DEFAULT_WINDOW_START)
 from tillbook.functions import csvline
 from tillbook.functions.dates import month_key
-from tillbook.operators import (approx, baskets, breaks, cleaning, coupons, demand, outages, prices, quality,
+from tillbook.operators import (approx, baskets, breaks, cleaning, coupons, demand, outages, prices, promo_effect, quality,
                                 reports, sales, totals, traffic)
 from tillbook.operators.forecast import weekday_forecast
 from tillbook.plans import backfill, history, loads, mart, refresh, storage, summaries, yearly
@@ -563,6 +563,12 @@ def returns_with_sale_price(spark, folder, start=S, end=E) -> DataFrame:
     return prices.returns_with_sale_price(t.bills_item, t.bills_item_archive, start, end)
 
 
+def promo_store_effect(spark, folder, start="2021-02-15", end="2021-02-28") -> DataFrame:
+    """What promotions sold more in the stores that used them than in similar ones."""
+    t = Tables(spark, folder)
+    return promo_effect.promo_store_effect(t.bills_item, t.bills_head, t.coupons, t.promos, t.stores, start, end)
+
+
 def material_price_elasticity(spark, folder, start=S, end=E) -> DataFrame:
     """How strongly each product's sales follow its price."""
     return prices.price_elasticity(Tables(spark, folder).bills_item, start, end)
