@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tillbook.llm import packing
 from tillbook.llm.packing import _word_ids, default_vocabulary, pack_documents, plan
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -78,3 +79,10 @@ def test_pieces_hold_whole_documents(documents, odd_texts):
 
 def test_no_documents_need_no_sequences(documents):
     assert pack_documents(documents([])).count() == 0
+
+
+def test_long_texts_are_encoded_in_parts(monkeypatch):
+    monkeypatch.setattr(packing, "TOGETHER", 20)
+    words = packing._WordIds(VOCABULARY)
+    texts = ["Don't stop, ÉTÉ (no. 12)!\n" * 9, "a" * 90, "", "one\x1ctwo three " * 9, "Été, don't \t" * 9]
+    assert words.texts(texts) == [words.encode(text) for text in texts]

@@ -8,12 +8,18 @@ its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 import zlib
+from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,16 +29,21 @@ from tillbook.session import cut_lineage
 
 #: Id that closes every document.
 END = 0
-#: Words whose ids a worker remembers (about 100 MB at most).
+#: Runs of letters, numbers and marks whose ids a worker remembers (about 100 MB at most).
 REMEMBERED = 500_000
-#: Characters of text whose unseen words are encoded together.
-TOGETHER = 1 << 20
+#: Characters of text whose words are looked up together.
+TOGETHER = 2 << 20
 #: Separators that ``str.split`` takes as white space but the vocabulary's
 #: own rules take as characters.
 _INFORMATION_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_BLANK = re.compile("[ \\t\\n]")
+#: Splitting rules that take each run of letters alone, whatever stands around it.
+_LETTER_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: A run of letters, and the punctuation that may end it.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 
-class _WordIds(dict):
+class _WordIds:
     """Ids of a word as little-endian 32-bit numbers, encoded on first use.
 
     The vocabulary drops white space before it merges characters, so a text's
@@ -46,13 +57,42 @@ class _WordIds(dict):
         self.mark, self.mark_text = next(
             ((i, t.content) for i, t in marks if t.special and not (t.lstrip or t.rstrip or t.single_word)),
             (None, None))
+        self.known = {"": b""}
+        self.letters, self.closes = self._for_letters()
+
+    def _for_letters(self) -> tuple[Tokenizer | None, np.ndarray | None]:
+        """The vocabulary without its rules, for runs of small letters between
+        blanks, and which ids end a run; nothing where its rules may cut them."""
+        rules = json.loads(self.tokenizer.to_str())
+        suffix = rules["model"].get("end_of_word_suffix")
+        lower = any(n["type"] == "Lowercase" for n in (rules["normalizer"] or {}).get("normalizers", []))
+        splits = (rules["pre_tokenizer"] or {}).get("pretokenizers", [])
+        if not (suffix and lower and [s["type"] for s in splits] == ["Split", "ByteLevel"]
+                and splits[0]["pattern"] == {"Regex": _LETTER_RUNS}):
+            return None, None
+        rules |= {"added_tokens": [], "normalizer": None,
+                  "pre_tokenizer": {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, splits[1]]}}
+        vocabulary = rules["model"]["vocab"]
+        closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        closes[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        return Tokenizer.from_str(json.dumps(rules)), closes
 
     def encode(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each of ``words``."""
+    def encode_runs(self, runs: list[str]) -> list[bytes]:
+        """The ids of each of ``runs`` of small letters."""
+        if not runs:
+            return []
+        ids = np.array(self.letters.encode_batch_fast([" ".join(runs)], add_special_tokens=False)[0].ids, "<u4")
+        packed, ends = ids.tobytes(), (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+
+    def encode_marked(self, words: list[str]) -> list[bytes]:
+        """The ids of each of ``words``, by all rules of the vocabulary."""
+        if not words:
+            return []
         if self.mark is not None:
             line = self.mark_text.join(words)
             ids = np.array(self.tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids, "<u4")
@@ -64,16 +104,62 @@ class _WordIds(dict):
         return [self.encode(word) for word in words]
 
     def texts(self, texts: list[str]) -> list[bytes]:
-        """The ids of each of ``texts``."""
-        words = [[] if any(c in t for c in _INFORMATION_SEPARATORS) else t.split() for t in texts]
-        ids = [list(map(self.get, w)) for w in words]
-        unseen = list({word for w, found in zip(words, ids, strict=True)
-                       for word, known in zip(w, found, strict=True) if known is None})
-        fresh = dict(zip(unseen, self.encode_words(unseen), strict=True)) if unseen else {}
-        for word in unseen[:max(0, REMEMBERED - len(self))]:
-            self[word] = fresh[word]
-        return [b"".join([fresh[word] if known is None else known for word, known in zip(w, found, strict=True)])
-                if w else self.encode(text) for text, w, found in zip(texts, words, ids, strict=True)]
+        """The ids of each of ``texts``, a bounded stretch of text at a time."""
+        parts = [list(_parts(text)) for text in texts]
+        flat = list(chain.from_iterable(parts))
+        encoded = chain.from_iterable(self.together(flat[part]) for part in slices([len(t) for t in flat], TOGETHER))
+        return [b"".join(islice(encoded, len(p))) for p in parts]
+
+    def word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each of ``words``. What is remembered are runs of letters and
+        what follows them, as the same run comes in capitals or before a comma too."""
+        known = self.known
+        ids = list(map(known.get, words))
+        runs, rest, cut = set(), set(), []
+        for i, found in enumerate(ids):
+            if found is None:
+                plain = self.letters and _PLAIN.fullmatch(words[i])
+                run, tail = (plain[1].lower(), plain[2]) if plain else (words[i], "")
+                (runs if plain else rest).add(run)
+                rest.add(tail)
+                cut.append((i, run, tail))
+        new = [list(rest.difference(known)), list(runs.difference(known))]
+        room = max(0, REMEMBERED - len(known))
+        known.update(zip(new[0], self.encode_marked(new[0]), strict=True))
+        known.update(zip(new[1], self.encode_runs(new[1]), strict=True))
+        for i, run, tail in cut:
+            ids[i] = known[run] + known[tail]
+        for word in [*new[0], *new[1]][room:]:
+            del known[word]
+        return ids
+
+    def together(self, texts: list[str]) -> list[bytes]:
+        """The ids of each of ``texts``: every different word is looked up once,
+        then its ids are copied to wherever it stands."""
+        odd = {i for i, text in enumerate(texts) if any(c in text for c in _INFORMATION_SEPARATORS)}
+        words = pc.utf8_split_whitespace(pa.array(["" if i in odd else t for i, t in enumerate(texts)], pa.string()))
+        coded = words.values.dictionary_encode()
+        different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = self.word_ids(different)
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        places = coded.indices.to_numpy()
+        each = lengths[places]
+        ends = np.cumsum(each)
+        source = np.repeat((np.cumsum(lengths) - lengths)[places] - ends + each, each)
+        source += np.arange(len(source))
+        copied = np.frombuffer(b"".join(ids), "<u4")[source]
+        bounds = np.concatenate([[0], ends])[words.offsets.to_numpy()].tolist()
+        return [self.encode(text) if i in odd else copied[bounds[i]:bounds[i + 1]].tobytes()
+                for i, text in enumerate(texts)]
+
+
+def _parts(text: str) -> Iterator[str]:
+    """``text``, cut at white space into stretches of about ``TOGETHER`` characters."""
+    start = 0
+    while len(text) - start > TOGETHER and (blank := _BLANK.search(text, start + TOGETHER)):
+        yield text[start:blank.start()]
+        start = blank.start()
+    yield text[start:]
 
 
 _LOADED: dict[str, _WordIds] = {}
@@ -107,8 +193,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048,
     def cut(texts: list[str]) -> list[list]:
         words = _word_ids(vocabulary)
         rows = []
-        encoded = (ids for part in slices([len(t) for t in texts], TOGETHER) for ids in words.texts(texts[part]))
-        for content in encoded:
+        for content in words.texts(texts):
             ids = content + END.to_bytes(4, "little")
             parts = [ids[at:at + width] for at in range(0, len(ids), width)]
             rows.append([(i, i * capacity, len(part) // 4, zlib.crc32(part), part)[:5 if keep_ids else 4]
