@@ -53,5 +53,8 @@ def with_text_columns(df: DataFrame, text: str, compute: Callable[[list[str]], S
                            zip(compute(texts), types, strict=True)]
                 rest = rows.select(names)
                 yield pa.RecordBatch.from_arrays([*rest.columns, *columns], [*names, *types.names])
+                # A worker lives on between tasks, and what it holds is missing elsewhere.
+                del rows, texts, columns, rest
+                pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, T.StructType([*kept, *new.fields]))

@@ -14,11 +14,12 @@ from string import punctuation
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import with_text_columns
+from tillbook.llm.batches import slices, with_text_columns
 
 #: Buckets of the hashed words; features of the whole text follow them.
 WORDS = 1 << 18
@@ -188,7 +189,10 @@ def keep_selected(docs: DataFrame, model: Model | None, least: float = 0.5, text
 
     @F.pandas_udf("boolean")
     def good(texts: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.reached(texts.tolist())[:, -1] >= least)
+        rows = texts.tolist()
+        found = [shared.value.reached(rows[part])[:, -1] >= least for part in slices([len(t or "") for t in rows])]
+        pa.default_memory_pool().release_unused()
+        return pd.Series(np.concatenate([np.zeros(0, bool), *found]))
 
     return docs.where(good(F.col(text)))
 
