@@ -2,15 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import in_period
 from tillbook.functions.money import WIDE_MONEY
 from tillbook.functions.sqltext import PERIOD
 from tillbook.operators.sales import period_lines
+from tillbook.session import spread
 
 LEVELS = ("plant", "week", "material")
+# Every choice of LEVELS by the sort order of a receipt's rows that keeps its values together.
+SORTED_LEVELS = {
+    ("plant", "week", "material"): ("total", "plant", "plant+week", "plant+week+material"),
+    ("week", "material", "plant"): ("week", "week+material"),
+    ("material", "plant", "week"): ("material", "plant+material"),
+}
+
+
+def _mark_first_rows(rows: DataFrame) -> DataFrame:
+    """``rows`` with a column ``first:<level>`` per level: is this the receipt's first
+    row with its values?"""
+    for order, levels in SORTED_LEVELS.items():
+        before = F.lag(F.struct(*LEVELS)).over(Window.partitionBy("billnum").orderBy(*order))
+        rows = rows.withColumn("before", before).withColumns({f"first:{level}": reduce(
+            Column.__or__, [~F.col(n).eqNullSafe(F.col(f"before.{n}")) for n in LEVELS if n in level],
+            F.col("before").isNull()) for level in levels}).drop("before")
+    return rows
 
 
 def sales_at_every_level(items: DataFrame, heads: DataFrame, start, end) -> DataFrame:
@@ -19,22 +39,21 @@ def sales_at_every_level(items: DataFrame, heads: DataFrame, start, end) -> Data
 
     Columns that a level does not use are NULL, and so is a missing store or product
     where it does; ``level`` tells the two apart. All rows of a receipt lie in one
-    partition, so a receipt's part in every level is added up there, and only
-    the levels' own sums are shuffled.
+    partition, where its first row in each combination is marked by sorting. Receipts
+    are then counted by their marks, so no task holds a table of receipts and levels.
     """
     lines = (period_lines(items, start, end).where(F.col("billnum").isNotNull())
              .select("billnum", "material", F.date_trunc("week", "calday").cast("date").alias("week"),
                      "rpa_sat", "qty"))
-    pairs = lines.repartition("billnum").join(heads.select("billnum", "plant"), "billnum")
-    names = ["+".join(n for i, n in enumerate(LEVELS) if mask >> i & 1) or "total" for mask in range(8)]
-    per_receipt = (pairs.withColumn("level", F.explode(F.array(*map(F.lit, names))))
-                   .select("billnum", "level", "rpa_sat", "qty",
-                           *[F.when(F.contains("level", F.lit(n)), F.col(n)).alias(n) for n in LEVELS])
-                   .groupBy("billnum", "level", *LEVELS)
-                   .agg(F.sum("rpa_sat").alias("turnover"), F.sum("qty").alias("sold_materials")))
-    return (per_receipt.groupBy("level", *LEVELS)
-            .agg(F.sum("turnover").cast(WIDE_MONEY).alias("turnover"),
-                 F.sum("sold_materials").alias("sold_materials"), F.count(F.lit(1)).alias("bills_num")))
+    rows = _mark_first_rows(spread(lines, "billnum").join(heads.select("billnum", "plant"), "billnum"))
+    levels = F.array(*[F.struct(F.lit(level).alias("level"), F.col(f"first:{level}").alias("first"))
+                       for names in SORTED_LEVELS.values() for level in names])
+    return (rows.select("rpa_sat", "qty", *LEVELS, F.inline(levels))
+            .select("level", "first", "rpa_sat", "qty",
+                    *[F.when(F.contains("level", F.lit(n)), F.col(n)).alias(n) for n in LEVELS])
+            .groupBy("level", *LEVELS)
+            .agg(F.sum("rpa_sat").cast(WIDE_MONEY).alias("turnover"),
+                 F.sum("qty").alias("sold_materials"), F.count_if("first").alias("bills_num")))
 
 
 def turnover_reconciliation(items: DataFrame, heads: DataFrame, stores: DataFrame, start, end) -> DataFrame:

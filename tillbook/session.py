@@ -13,7 +13,7 @@ import tempfile
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -48,6 +48,14 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` dealt by ``columns`` over as many partitions as the session's shuffles
+    have.  Adaptive execution merges the small partitions of other shuffles until
+    they hold 64 MB of packed rows, of which sorts and groups need many times the
+    memory; these it leaves as they are."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 @contextmanager
 def session_conf(spark: SparkSession, settings: dict[str, str]):
     """Apply SQL settings for the actions run inside the block and restore
