@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal as D
 
-from tillbook.operators import totals
+from tillbook.operators import baskets, totals
 from tillbook.schemas import BILLS_HEAD, BILLS_ITEM
 
 d = dt.date
@@ -38,3 +38,12 @@ def test_levels_count_receipts_without_a_table_of_receipts(spark):
     assert got["plant+material", "A", None, 7] == (D("14.00"), 6, 2)
     assert got["week+material", None, first, 7] == (D("14.00"), 6, 2)
     assert got["plant+week+material", "A", first, 7] == (D("10.00"), 4, 2)
+
+
+def test_pairs_of_a_long_receipt_are_formed_in_portions(spark):
+    items = spark.createDataFrame([line(1, i, i) for i in range(250)] + [line(2, 1, 3), line(2, 2, 240)], BILLS_ITEM)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert baskets.baskets(items, START, END).rdd.getNumPartitions() == parts
+    got = {(r.material_a, r.material_b): r.support
+           for r in baskets.pair_cooccurrence(items, START, END, min_support=1).collect()}
+    assert got == {(a, b): 1 + ((a, b) == (3, 240)) for b in range(250) for a in range(b)}

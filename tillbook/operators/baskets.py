@@ -7,8 +7,8 @@ products (or pairs) that already passed, and candidate sets are formed
 inside each receipt by a join on the receipt number and counted with a
 partially pre-aggregated ``groupBy``.  The baskets are written once to the
 shared checkpoint folder, as every level reads them again.  A receipt with
-very many products makes one join key heavy; adaptive execution splits such
-a skewed partition of the self-join across tasks.
+very many products makes one join key heavy: pairs are formed by portions of
+a receipt, and adaptive execution splits the skewed partitions of larger sets.
 """
 
 from __future__ import annotations
@@ -16,19 +16,24 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.sqltext import PERIOD
 from tillbook.operators.sales import period_lines
-from tillbook.session import cut_lineage
+from tillbook.session import cut_lineage, spread
+
+
+# Products of a receipt that meet its later products in one join key.
+PORTION = 100
 
 
 def baskets(items: DataFrame, start, end) -> DataFrame:
     """Distinct (billnum, material) of the period's lines."""
-    return (period_lines(items, start, end)
-            .where(F.col("billnum").isNotNull() & F.col("material").isNotNull())
-            .select("billnum", "material").distinct())
+    lines = (period_lines(items, start, end)
+             .where(F.col("billnum").isNotNull() & F.col("material").isNotNull())
+             .select("billnum", "material"))
+    return spread(lines, "billnum", "material").distinct()
 
 
 def _item_support(basket_items: DataFrame) -> DataFrame:
@@ -36,11 +41,18 @@ def _item_support(basket_items: DataFrame) -> DataFrame:
 
 
 def _pairs(basket_items: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Support of every pair of frequent products sharing a receipt."""
-    kept = basket_items.join(frequent.select("material"), "material", "left_semi")
-    a = kept.select("billnum", F.col("material").alias("material_a"))
-    b = kept.select("billnum", F.col("material").alias("material_b"))
-    return (a.join(b, "billnum").where(F.col("material_a") < F.col("material_b"))
+    """Support of every pair of frequent products sharing a receipt.
+
+    A receipt's products are cut into portions in their order; each portion meets the
+    products of its own and of all later portions, so every pair is formed once."""
+    kept = spread(basket_items.join(frequent.select("material"), "material", "left_semi"), "billnum")
+    place = F.row_number().over(Window.partitionBy("billnum").orderBy("material"))
+    placed = kept.withColumn("portion", F.floor((place - 1) / PORTION).cast("int"))
+    a = placed.select("billnum", "portion", F.col("material").alias("material_a"))
+    b = placed.select("billnum", F.explode(F.sequence(F.lit(0), "portion")).alias("portion"),
+                      F.col("material").alias("material_b"))
+    key = ["billnum", "portion"]
+    return (spread(a, *key).join(spread(b, *key), key).where(F.col("material_a") < F.col("material_b"))
             .groupBy("material_a", "material_b").agg(F.count(F.lit(1)).alias("support")))
 
 
