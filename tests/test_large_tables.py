@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal as D
 
-from tillbook.operators import baskets, totals
+from tillbook.operators import baskets, quality, totals
 from tillbook.schemas import BILLS_HEAD, BILLS_ITEM
 
 d = dt.date
@@ -47,3 +47,10 @@ def test_pairs_of_a_long_receipt_are_formed_in_portions(spark):
     got = {(r.material_a, r.material_b): r.support
            for r in baskets.pair_cooccurrence(items, START, END, min_support=1).collect()}
     assert got == {(a, b): 1 + ((a, b) == (3, 240)) for b in range(250) for a in range(b)}
+
+
+def test_repeated_lines_are_counted_in_small_partitions(spark):
+    items = spark.createDataFrame([line(1, 1, None), line(1, 1, None), line(1, 1, 5), line(2, 1, 5)], BILLS_ITEM)
+    repeated = quality.repeated_lines(items)
+    assert repeated.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [tuple(r) for r in repeated.collect()] == [(*line(1, 1, None), 2)]

@@ -18,6 +18,7 @@ from tillbook.functions.dates import in_period, month_key, parse_day_first
 from tillbook.functions.money import WIDE_MONEY
 from tillbook.functions.sqltext import PERIOD, day_first, readings_sql
 from tillbook.operators.traffic import readings
+from tillbook.session import spread
 
 ITEM_COLUMNS = ["billnum", "billitem", "material", "qty", "netval", "tax", "rpa_sat", "calday"]
 
@@ -58,8 +59,11 @@ def heads_without_lines(heads: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def repeated_lines(items: DataFrame) -> DataFrame:
-    """Line contents delivered two or more times, with their copy count."""
-    return (items.groupBy(*ITEM_COLUMNS)
+    """Line contents delivered two or more times, with their copy count.
+
+    Most lines occur once, so counting them before they are dealt out would only
+    fill a task's memory with everything it reads."""
+    return (spread(items.select(*ITEM_COLUMNS), *ITEM_COLUMNS).groupBy(*ITEM_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
