@@ -3,8 +3,8 @@
 import datetime as dt
 from decimal import Decimal as D
 
-from tillbook.operators import baskets, quality, totals
-from tillbook.schemas import BILLS_HEAD, BILLS_ITEM
+from tillbook.operators import baskets, coupons, quality, totals
+from tillbook.schemas import BILLS_HEAD, BILLS_ITEM, COUPONS, PROMOS
 
 d = dt.date
 START, END = d(2021, 1, 1), d(2021, 2, 28)
@@ -54,3 +54,16 @@ def test_repeated_lines_are_counted_in_small_partitions(spark):
     repeated = quality.repeated_lines(items)
     assert repeated.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert [tuple(r) for r in repeated.collect()] == [(*line(1, 1, None), 2)]
+
+
+def test_overdiscounts_read_the_lines_once(spark, scratch):
+    spark.createDataFrame([
+        line(1, 1, 7, qty=2, amount=D("8.00")), line(1, 2, 7, amount=D("5.00"), day=d(2020, 12, 30)),
+        line(1, 3, 7, qty=-1, amount=D("-9.00")), line(2, 1, 7, amount=D("6.00")),
+        line(3, 1, 7, qty=0, amount=D("1.00"))], BILLS_ITEM).write.parquet(f"{scratch}/lines")
+    items = spark.read.schema(BILLS_ITEM).parquet(f"{scratch}/lines")
+    promos = spark.createDataFrame([("P", None, "001", None, 6)], PROMOS)
+    given = spark.createDataFrame([("A", d(2021, 1, 4), f"K{bill}", "P", 7, bill) for bill in (1, 2, 3)], COUPONS)
+    over = coupons.overdiscounts(given, promos, items, START, END)
+    assert plan(over).count("FileScan parquet") == 1
+    assert [tuple(r) for r in over.collect()] == [("K1", "A", 1, 7, D("6.00"), D("5.00"), D("1.00"))]

@@ -13,7 +13,7 @@ numbers form one group) never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import in_period, month_group, prune_partitions, tag_months
@@ -129,13 +129,18 @@ def match_audit(coupons, promos, items, start, end) -> DataFrame:
 
 def overdiscounts(coupons, promos, items, start, end) -> DataFrame:
     """Surviving coupons that took off more than the highest unit price their
-    product has on their receipt."""
-    s = surviving_coupons(coupons, promos, items, start, end).where(F.col("discount").isNotNull())
+    product has on their receipt.
+
+    A coupon is matched to every line of its product on its receipt, so the matched
+    rows hold all prices that count, and no other line needs one."""
     # The whole of one unit's price is a discount of 100 percent.
     price = coupon_discount(F.lit("002"), F.lit(100).cast("bigint"), F.col("rpa_sat"), F.col("qty"))
-    prices = (items.where(F.col("qty") > 0).groupBy("billnum", "material")
-              .agg(F.max(price).alias("unit_price")))
-    return (s.join(prices, ["billnum", "material"]).where(F.col("discount") > F.col("unit_price"))
+    price = F.when(F.col("qty") > 0, price)
+    rows = (matched_rows(coupons, promos, items, start, end)
+            .withColumn("unit_price", F.max(price).over(Window.partitionBy("billnum", "material"))))
+    s = first_per_group(rows, ["coupon_num"], SURVIVOR_ORDER,
+                        ["plant", "billnum", "material", "discount", "unit_price"])
+    return (s.where(F.col("discount") > F.col("unit_price"))
             .select("coupon_num", "plant", "billnum", "material", round_money(F.col("discount")).alias("discount"),
                     round_money(F.col("unit_price")).alias("unit_price"),
                     round_money(F.col("discount") - F.col("unit_price")).alias("excess")))
