@@ -74,6 +74,24 @@ def test_month_without_source_rows_becomes_empty(spark, scratch):
     assert stored_by_month(spark, scratch)["2021-03"] == 1
 
 
+def test_a_write_counts_its_rows(spark, scratch):
+    """The size of a loaded table needs no second look at the rows just written."""
+    spec, source = TABLES["bills_item"], fresh(spark).where("calday < '2021-04-01'")
+    name = loads.fact_table(spark, spec, f"{scratch}/bills_item")
+    tagged = source.withColumn("month", F.date_format("calday", "yyyy-MM"))
+    assert storage.insert_bucketed(spark, tagged, name, spec.bucket_column) == 4
+    assert storage.insert_bucketed(spark, tagged.where("billnum = 10"), name, spec.bucket_column) == 2
+    assert storage.insert_bucketed(spark, tagged.where("billnum < 0"), name, spec.bucket_column) == 0
+    assert spark.table(name).count() == 4
+
+
+def test_load_without_source_rows_counts_the_other_months(spark, scratch):
+    seeded(spark, scratch)
+    for source in (items(spark, []), items(spark, [line(1, None)])):
+        result = loads.load_months(spark, source, "bills_item", scratch, "2021-01-01", "2021-03-01", bounds=JAN_MAR)
+        assert (result.total_rows, result.rows_by_month) == (2, {"2021-01": 0, "2021-02": 0})
+
+
 def test_empty_window_changes_nothing(spark, scratch):
     seeded(spark, scratch)
     result = loads.load_months(spark, fresh(spark), "bills_item", scratch, "2021-03-01",

@@ -137,7 +137,7 @@ def load_months(spark: SparkSession, source: DataFrame, table: str, warehouse: s
     obs = Observation(f"{table}_load")
     counted = rows.observe(obs, *[F.count_if(F.col(storage.PARTITION_COLUMN) == m).alias(m) for m in months])
     try:
-        storage.insert_bucketed(spark, checked(counted, spec), name, spec.bucket_column)
+        written = storage.insert_bucketed(spark, checked(counted, spec), name, spec.bucket_column)
     except PySparkException as err:
         if REFUSED in str(err):
             raise LoadError(f"{table}: {REFUSED}; the stored months are unchanged") from err
@@ -147,8 +147,9 @@ def load_months(spark: SparkSession, source: DataFrame, table: str, warehouse: s
         if n == 0:
             storage.empty_bucketed_partition(spark, name, m)
     storage.mark_complete(spark, target)
-    total = spark.table(name).count()
-    return LoadResult(table, target, total, loaded)
+    # The loaded months hold what was just written, so only the others are counted.
+    others = spark.table(name).where(~F.col(storage.PARTITION_COLUMN).isin(months)).count()
+    return LoadResult(table, target, written + others, loaded)
 
 
 def fact_table(spark: SparkSession, spec: TableSpec, target: str) -> str:

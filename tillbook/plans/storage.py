@@ -177,14 +177,20 @@ def bucket_count(spark: SparkSession, name: str) -> int:
     return int(row["data_type"])
 
 
-def insert_bucketed(spark: SparkSession, df: DataFrame, name: str, bucket_column: str) -> None:
+def insert_bucketed(spark: SparkSession, df: DataFrame, name: str, bucket_column: str) -> int:
     """Publish ``df`` into a bucketed table: replace only the months ``df``
     has rows for.  Rows are first hash-partitioned into the table's buckets, so each
-    task writes one file per month.  If a task fails, the old rows stay."""
+    task writes one file per month.  If a task fails, the old rows stay.
+
+    Returns the number of rows written.  The writing tasks count them, and Spark takes
+    the count of a task that ran twice only once."""
     columns = spark.table(name).columns
-    rows = df.select(*columns).repartition(bucket_count(spark, name), bucket_column)
+    written = Observation("written")
+    rows = (df.select(*columns).repartition(bucket_count(spark, name), bucket_column)
+            .observe(written, F.count(F.lit(1)).alias("rows")))
     with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         rows.write.insertInto(name, overwrite=True)
+    return written.get["rows"]
 
 
 def replace_bucketed(spark: SparkSession, df: DataFrame, name: str, path: str, bucket_column: str) -> None:
