store_mart_history_upsert: compute the marts of all periods in one job

Symptom: each period merged into the history read all tables again, and a period named twice was computed twice.
Evidence: for four merges over 13.2 million rows' worth of scans each, the job read 52.9 million rows and shuffled the same receipt lines (115 MB) and heads (12 MB) four times.
Fix: one job computes each different period's mart; Spark then shuffles the common lines and heads once. The merges still run one by one, in order, each replacing its period.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1103 -> 804 s, shuffle 6.22 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 1.59 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 4505 -> 3074 s, shuffle 37.28 -> 12.57 GB, spill 0.04 -> 0.04 GB, read 20.13 -> 9.42 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 1611 -> 1611 MB; with hot keys, at 1 GB of input CPU 999 -> 726 s, shuffle 6.04 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 1.59 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -58,9 +58,7 @@ def store_mart_history_upsert(spark, folder, periods=(("2021-01-01", "2021-01-31
                               history: str | None = None) -> DataFrame:
     """Merge the mart of each period into a history table, in order."""
     history = history or new_run_folder(spark, "mart_history")
-    inputs = _inputs(spark, folder)
-    for lo, hi in periods:
-        mart.upsert_mart_history(spark, inputs, history, lo, hi)
+    mart.upsert_mart_history(spark, _inputs(spark, folder), history, list(periods))
     return mart.read_history(spark, history)
 
 

@@ -11,6 +11,7 @@ replaces one period's rows at a time.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,19 +76,24 @@ def monthly_marts(inputs: MartInputs, months: list[str]) -> DataFrame:
 
 
 def upsert_mart_history(spark: SparkSession, inputs: MartInputs, history_path: str,
-                        start, end) -> None:
-    """Merge the mart of ``[start, end]`` into the history table: rows of
-    the same period are replaced, rows of other periods kept.  The history
-    is partitioned by period, so the replacement is a dynamic overwrite of
-    that one partition."""
-    lo, hi = as_date(start), as_date(end)
-    mart = inputs.mart(lo, hi).select(F.lit(lo).alias("period_start"),
-                                      F.lit(hi).alias("period_end"), *MART_COLUMNS)
+                        periods: list[tuple]) -> None:
+    """Merge the marts of closed periods ``(start, end)`` into the history
+    table, in order: rows of the same period are replaced, rows of other
+    periods kept.  The history is partitioned by period, so each replacement
+    is a dynamic overwrite of that one partition.
+
+    One job computes the marts, each period's once, so what they have in common
+    is read and shuffled once: heads, and the lines of any date that coupons match."""
+    periods = [(as_date(start), as_date(end)) for start, end in periods]
+    marts = [inputs.mart(lo, hi).select(F.lit(lo).alias("period_start"), F.lit(hi).alias("period_end"), *MART_COLUMNS)
+             for lo, hi in dict.fromkeys(periods)]
     with session_conf(spark, BUCKET_JOINS):
-        staged_path = storage.stage(mart, history_path + "_work", "period")
+        staged_path = storage.stage(reduce(DataFrame.unionByName, marts), history_path + "_work", "periods")
     try:
         staged = spark.read.parquet(staged_path).select(*HISTORY_KEY, *MART_COLUMNS)
-        storage.replace_partitions(staged.repartition(1), history_path, HISTORY_KEY)
+        for lo, hi in periods:
+            mart = staged.where((F.col("period_start") == F.lit(lo)) & (F.col("period_end") == F.lit(hi)))
+            storage.replace_partitions(mart.repartition(1), history_path, HISTORY_KEY)
     finally:
         storage.discard(spark, staged_path)
 
