@@ -4,7 +4,7 @@ import os
 
 import duckdb
 import pytest
-from retail_cases import frames, write_folder
+from retail_cases import COUPONS_ROWS, EXPECTED_MART, HEADS_ROWS, ITEMS_ROWS, frames, write_folder
 
 from tillbook.operators.cleaning import cleaned, set_aside
 from tillbook.operators.mart import STORE_MART_SQL
@@ -61,6 +61,19 @@ def test_store_with_glitches_alone_has_no_visitors(spark, scratch):
                    "M005": (None, None)}
 
 
+def test_repeated_lines_change_no_coupon_and_are_grouped_once(spark, scratch):
+    coupons = [(*c[:2], None, *c[3:]) if c[2] == "C2" else c for c in COUPONS_ROWS]
+    items = [*ITEMS_ROWS, (2, None, 300, None, None, None, None, None), (None, 1, 300, 1, None, None, None, None)]
+    once = write_folder(spark, f"{scratch}/once", items=items, coupons=coupons)
+    twice = write_folder(spark, f"{scratch}/twice", items=items * 2, coupons=coupons * 2, heads=HEADS_ROWS * 2)
+    marts = [jobs.cleaned_store_mart(spark, folder) for folder in (once, twice)]
+    first, second = ({r.plant: tuple(r)[:14] for r in m.collect()} for m in marts)
+    assert first == second == {r[0]: r for r in EXPECTED_MART}
+    # Lines are dealt by all their columns for the sales alone, not again for the coupons.
+    plan = jobs.cleaned_store_mart(spark, twice)._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning" in text and "billitem" in text for text in plan.splitlines()) == 1
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 def test_demand_forecast_names_every_pair_once(spark, data_dir, size):
     folder = os.path.join(data_dir, size)

cleaned_store_mart: match coupons to lines without grouping them first

Symptom: the job shuffled seven times as much as it read.
Evidence: 631 MB of shuffle over 0.09 GB. Nearly half of it came from matching coupons: all receipt lines were grouped by all their columns (173 MB) and then shuffled again to meet the coupons (120 MB).
Fix: coupons are matched to the lines as delivered. One matched row is kept per coupon, so a repeated line changes nothing there. The sales still count each different line once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1055 -> 877 s, shuffle 6.58 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 1.75 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 671 -> 638 MB; at 6 GB of input CPU 4850 -> 3841 s, shuffle 40.09 -> 29.01 GB, spill 0.00 -> 0.00 GB, read 12.35 -> 10.39 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 1611 -> 1611 MB; with hot keys, at 1 GB of input CPU 987 -> 845 s, shuffle 6.49 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 1.75 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 671 -> 638 MB.

@@ -75,11 +75,15 @@ def store_metrics(stores: DataFrame, sales: DataFrame, visitors: DataFrame,
 
 
 def build_mart(items: DataFrame, heads: DataFrame, traffic: DataFrame, coupons: DataFrame,
-               promos: DataFrame, stores: DataFrame, start, end, strict: bool = False) -> DataFrame:
-    """The 14-column mart for the closed period ``[start, end]``."""
+               promos: DataFrame, stores: DataFrame, start, end, strict: bool = False,
+               coupon_items: DataFrame | None = None) -> DataFrame:
+    """The 14-column mart for the closed period ``[start, end]``.
+
+    Coupons are matched to ``coupon_items`` if given, else to ``items``."""
     sales = sales_by_store(items, heads, start, end)
     visitors = traffic_by_store(traffic, start, end)
-    coupon_totals = coupons_by_store(coupons, promos, items, start, end).select(
+    matched = items if coupon_items is None else coupon_items
+    coupon_totals = coupons_by_store(coupons, promos, matched, start, end).select(
         "plant", "promo_materials", "coupon_discount_exact")
     return store_metrics(stores, sales, visitors, coupon_totals, strict)
 

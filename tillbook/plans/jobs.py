@@ -82,7 +82,9 @@ def cleaned_store_mart(spark, folder, start=S, end=E) -> DataFrame:
     """The store mart from tables without repeated rows and counter glitches,
     beside the figures that the tables as delivered give."""
     t = Tables(spark, folder)
-    clean = mart.MartInputs(*[cleaning.cleaned(getattr(t, name)) for name in CLEANED])
+    # One matched row is kept per coupon, so a repeated line changes nothing there: the lines
+    # need no grouping by all their columns before coupons are matched to them.
+    clean = mart.MartInputs(*[cleaning.cleaned(getattr(t, name)) for name in CLEANED], coupon_items=t.bills_item)
     return cleaning.beside_raw(clean.mart(start, end), t.bills_item, t.bills_head, t.traffic, start, end)
 
 

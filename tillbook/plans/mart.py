@@ -34,7 +34,8 @@ BUCKET_JOINS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 @dataclass
 class MartInputs:
-    """The six tables the mart reads."""
+    """The six tables the mart reads, and the receipt lines to match coupons to
+    where those are not ``items``."""
 
     items: DataFrame
     heads: DataFrame
@@ -42,10 +43,11 @@ class MartInputs:
     coupons: DataFrame
     promos: DataFrame
     stores: DataFrame
+    coupon_items: DataFrame | None = None
 
     def mart(self, start, end, strict: bool = False) -> DataFrame:
         return build_mart(self.items, self.heads, self.traffic, self.coupons,
-                          self.promos, self.stores, start, end, strict)
+                          self.promos, self.stores, start, end, strict, self.coupon_items)
 
 
 def sorted_mart(df: DataFrame) -> DataFrame:
